@@ -112,21 +112,35 @@ def offset_rewinds(offsets: DataFrame, bucket_seconds: int = 86_400) -> DataFram
     )
 
 
-def activity_sessions(raw: DataFrame, gap_ms: int = 300_000) -> DataFrame:
-    """Per host, runs of lines whose collection times are at most
-    ``gap_ms`` apart. Built on Spark's session windows: a session of events
-    [t, t + gap] is the window [t, t + gap + 1 ms), so an exact gap of
-    ``gap_ms`` continues the session. Sessions are merged inside each input
-    partition before the shuffle, so a busy host ships sessions, not lines."""
+def activity_sessions(raw: DataFrame, gap_ms: int = 300_000, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Per host, runs of lines whose collection times are at most ``gap_ms``
+    apart (an exact gap of ``gap_ms`` continues the session).
+
+    Built on Spark's session windows in two levels so that one busy host
+    does not land in one task: first sessions are found inside each (host,
+    hour) bucket, spreading a host over as many tasks as it has hours; then
+    those sub-sessions, far fewer than lines, are merged across bucket
+    edges. In the second level each sub-session [s, e] is a session window
+    starting at s with its own gap (e - s) + ``gap_ms``, so it absorbs any
+    later sub-session starting within ``gap_ms`` of its end. Spark's merge
+    treats a start at exactly the previous window's end as inside it.
+    """
     ms = F.when(F.col("agent_timestamp").rlike(r"^[+-]?[0-9]+$"), F.col("agent_timestamp").try_cast("long"))
     d = raw.select("source_host", ms.alias("ms")).where(
         F.col("source_host").isNotNull() & F.col("ms").isNotNull()
     )
-    d = d.withColumn("event_time", F.timestamp_millis("ms"))
-    sw = F.session_window("event_time", f"{gap_ms + 1} milliseconds")
-    agg = d.groupBy("source_host", sw.alias("s")).agg(
-        F.min("ms").alias("session_start"),
-        F.max("ms").alias("session_end"),
-        F.count(F.lit(1)).alias("lines"),
+    d = d.withColumn("event_time", F.timestamp_millis("ms")).withColumn(
+        "bucket", F.floor(F.col("ms") / bucket_ms)
     )
-    return agg.select("source_host", "session_start", "session_end", "lines")
+    sw = F.session_window("event_time", f"{gap_ms} milliseconds")
+    sub = d.groupBy("source_host", "bucket", sw.alias("w")).agg(
+        F.min("ms").alias("s"), F.max("ms").alias("e"), F.count(F.lit(1)).alias("n")
+    )
+    reach = F.make_interval(secs=((F.col("e") - F.col("s") + F.lit(gap_ms)) / F.lit(1000)).cast("decimal(18,6)"))
+    sub = sub.select("source_host", "s", "e", "n", F.timestamp_millis("s").alias("t"), reach.alias("reach"))
+    merged = sub.groupBy("source_host", F.session_window("t", F.col("reach")).alias("w")).agg(
+        F.min("s").alias("session_start"),
+        F.max("e").alias("session_end"),
+        F.sum("n").alias("lines"),
+    )
+    return merged.select("source_host", "session_start", "session_end", F.col("lines").cast("bigint"))

@@ -93,9 +93,21 @@ def raw_columns(prefix_cols: list[str] | None = None) -> list[Column]:
 
 
 def decode_raw(df, value: str = "value", keep: list[str] | None = None):
-    """Decodable records only, as raw-table rows (plus ``keep`` columns)."""
-    decoded = decode(df, value, keep)
-    return decoded.where(~F.col("is_bad")).select(*raw_columns(keep))
+    """Decodable records only, as raw-table rows (plus ``keep`` columns).
+
+    The envelope is parsed in a projection and bad records are dropped by a
+    generator over that parsed column. A plain filter would be pushed below
+    the projection and parse every message twice.
+    """
+    keep = list(keep or [])
+    parsed = df.select(*keep, F.col(value).alias("_value"), parse_envelope(F.col(value)).alias("_p"))
+    good = is_json_object(F.col("_value"), F.col("_p"))
+    one = parsed.select(*keep, F.explode(F.when(good, F.array(F.col("_p")))).alias("_e"))
+    cols = []
+    for name, key in RAW_COLUMNS:
+        field = F.col("_e").getField(key)
+        cols.append((strict_int(field) if key == "NUM" else field).alias(name))
+    return one.select(*keep, *cols)
 
 
 def quarantine_reason(value: Column) -> Column:

@@ -62,12 +62,18 @@ LINE_RULES = [
 
 # ---------------------------------------------------------------- inputs
 
+def parallelism(spark: SparkSession) -> int:
+    """Thin inputs are spread over at least this many partitions."""
+    return spark.sparkContext.defaultParallelism
+
+
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records_batch(spark, table_path(tables_dir, "gateway_messages"))
+    return records_batch(spark, table_path(tables_dir, "gateway_messages"),
+                         min_partitions=parallelism(spark))
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, table_path(tables_dir, "ods_lines"))
+    return read_table(spark, table_path(tables_dir, "ods_lines"), parallelism(spark))
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,11 +86,13 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_stream(spark, table_path(tables_dir, "ods_lines"), RAW_WITH_COMMIT)
+    return read_stream(spark, table_path(tables_dir, "ods_lines"), RAW_WITH_COMMIT,
+                       min_partitions=parallelism(spark))
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str, start="earliest") -> DataFrame:
-    return records_stream(spark, table_path(tables_dir, "gateway_messages"), start)
+    return records_stream(spark, table_path(tables_dir, "gateway_messages"), start,
+                          min_partitions=parallelism(spark))
 
 
 def _run_to_table(df: DataFrame, name: str, partition_by=None) -> DataFrame:
@@ -429,7 +437,8 @@ def _fresh_store(spark: SparkSession, name: str) -> RawStore:
 def ingest_topic_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic loaded into a new raw table (nine columns)."""
     store = _fresh_store(spark, "ingest")
-    q = ingest.ingest_records(spark, table_path(tables_dir, "gateway_messages"), store, available_now=True)
+    q = ingest.ingest_records(spark, table_path(tables_dir, "gateway_messages"), store, available_now=True,
+                              min_partitions=parallelism(spark))
     q.await_termination()
     return spark.read.parquet(q.generation.table).select(*RAW_NAMES)
 
@@ -437,7 +446,8 @@ def ingest_topic_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine written by a load of the topic."""
     store = _fresh_store(spark, "ingest")
-    q = ingest.ingest_records(spark, table_path(tables_dir, "gateway_messages"), store, available_now=True)
+    q = ingest.ingest_records(spark, table_path(tables_dir, "gateway_messages"), store, available_now=True,
+                              min_partitions=parallelism(spark))
     q.await_termination()
     return spark.read.parquet(q.generation.quarantine)
 
@@ -447,10 +457,10 @@ def checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     from its checkpoint; the raw table after the last run."""
     store = _fresh_store(spark, "checkpoint_resume")
     topic = table_path(tables_dir, "gateway_messages")
-    q = ingest.ingest_records(spark, topic, store, trigger="5 seconds")
+    q = ingest.ingest_records(spark, topic, store, trigger="5 seconds", min_partitions=parallelism(spark))
     q.process_all_available()
     q.stop()
-    q2 = ingest.ingest_records(spark, topic, store, available_now=True)
+    q2 = ingest.ingest_records(spark, topic, store, available_now=True, min_partitions=parallelism(spark))
     q2.await_termination()
     return spark.read.parquet(store.current(spark).table).select(*RAW_NAMES)
 
@@ -459,9 +469,9 @@ def reset_and_reload_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load, reset, load again: the raw table holds only the second load."""
     store = _fresh_store(spark, "reset_and_reload")
     topic = table_path(tables_dir, "gateway_messages")
-    first = ingest.ingest_records(spark, topic, store, available_now=True)
+    first = ingest.ingest_records(spark, topic, store, available_now=True, min_partitions=parallelism(spark))
     first.await_termination()
-    second = ingest.reset_and_reload(spark, topic, store)
+    second = ingest.reset_and_reload(spark, topic, store, min_partitions=parallelism(spark))
     second.await_termination()
     return spark.read.parquet(store.current(spark).table).select(*RAW_NAMES)
 
@@ -473,6 +483,7 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = ingest.resume_from_committed(
         spark, table_path(tables_dir, "gateway_messages"),
         _table(spark, tables_dir, "consumer_offsets"), LOADER_GROUP, gen,
+        min_partitions=parallelism(spark),
     )
     q.await_termination()
     return spark.read.parquet(gen.table).select("kafka_partition", "kafka_offset", *RAW_NAMES)

@@ -34,6 +34,7 @@ def kafka_stream(
     start: Start = "earliest",
     group_id_prefix: str | None = None,
     options: Mapping[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Records of a Kafka topic, in the record layout."""
     if isinstance(start, str):
@@ -49,6 +50,8 @@ def kafka_stream(
     )
     if group_id_prefix:
         reader = reader.option("groupIdPrefix", group_id_prefix)
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     raw = reader.load()
@@ -95,19 +98,25 @@ def resolve_start(spark: SparkSession, location: str, start: Start) -> dict[int,
     return {int(p): int(o) for p, o in start.items()}
 
 
-def records_stream(spark: SparkSession, location: str, start: Start = "earliest") -> DataFrame:
-    """A table of topic records read as a stream, from ``start``."""
+def records_stream(
+    spark: SparkSession, location: str, start: Start = "earliest", min_partitions: int | None = None
+) -> DataFrame:
+    """A table of topic records read as a stream, from ``start``.
+    ``min_partitions`` plays the part of the Kafka source's option of that
+    name for thin record files."""
     starts = resolve_start(spark, location, start)
-    df = read_stream(spark, location, TOPIC_RECORD)
+    df = read_stream(spark, location, TOPIC_RECORD, min_partitions=min_partitions)
     if starts is not None:
         df = df.where(start_filter(starts))
     return df
 
 
-def records_batch(spark: SparkSession, location: str, start: Start = "earliest") -> DataFrame:
+def records_batch(
+    spark: SparkSession, location: str, start: Start = "earliest", min_partitions: int | None = None
+) -> DataFrame:
     """The same records as a bounded table."""
     starts = resolve_start(spark, location, start)
-    df = read_table(spark, location)
+    df = read_table(spark, location, min_partitions)
     if starts is not None:
         df = df.where(start_filter(starts))
     return df

@@ -94,9 +94,18 @@ def on_time_records(decoded: DataFrame, delay: str = WATERMARK_DELAY) -> DataFra
     return d.dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
 
 
+def line_key() -> F.Column:
+    """A line's identity as one value; records with an incomplete identity
+    get a key of their own (their topic coordinates), so they never merge."""
+    ident = [F.col("SOURCE_HOST"), F.col("FILE_PATH"), F.col("POSITION")]
+    complete = ident[0].isNotNull() & ident[1].isNotNull() & ident[2].isNotNull()
+    own = F.array(F.lit("record"), F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string"))
+    return F.to_json(F.when(complete, F.array(F.lit("line"), *ident)).otherwise(own))
+
+
 def dedup_lines_within_watermark(decoded: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Drop repeated lines (same host, file and position) that arrive within
     the watermark of the first copy."""
-    d = with_event_time(decoded.where(~F.col("is_bad")))
+    d = with_event_time(decoded.where(~F.col("is_bad"))).withColumn("_line", line_key())
     d = d.withWatermark("event_time", delay)
-    return d.dropDuplicatesWithinWatermark(["SOURCE_HOST", "FILE_PATH", "POSITION"])
+    return d.dropDuplicatesWithinWatermark(["_line"]).drop("_line")

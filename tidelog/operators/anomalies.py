@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions.times import epoch_ms
+from tidelog.operators.rows import good_records
 
 MINUTE_MS = 60_000
 
 
 def host_minutes(decoded: DataFrame) -> DataFrame:
     """Records per host and collection minute."""
-    d = decoded.where(~F.col("is_bad")).select(
+    d = good_records(decoded).select(
         F.col("SOURCE_HOST").alias("source_host"), epoch_ms(F.col("AGENT_TIMESTAMP")).alias("ms")
     ).where(F.col("source_host").isNotNull() & F.col("ms").isNotNull())
     return d.groupBy("source_host", F.floor(F.col("ms") / MINUTE_MS).alias("minute")).agg(

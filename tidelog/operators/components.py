@@ -28,22 +28,22 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         offers = both.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")
+        )
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        lowered = own.unionByName(offers).groupBy("node").agg(
+            F.min("label").alias("label"), F.min("old").alias("old")
         )
-        lowered = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
         hop = lowered.select(F.col("node").alias("label"), F.col("label").alias("label2"))
         jumped = lowered.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("label2", "label")).alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+            "node",
+            F.least("label", F.coalesce("label2", "label")).alias("label"),
+            "old",
         )
-        labels = jumped
-        if changed == 0:
+        # The round's result is written once; the change count reads it back.
+        jumped = cut_lineage(jumped.withColumn("changed", F.col("label") != F.col("old")))
+        labels = jumped.select("node", "label")
+        if jumped.where("changed").limit(1).count() == 0:
             break
     return labels.withColumnRenamed("label", "component")
 
@@ -80,7 +80,8 @@ def thread_nodes(lines: DataFrame) -> DataFrame:
 def order_threads(lines: DataFrame) -> DataFrame:
     """One row per order-thread node: kind, value, the component's smallest
     ``kind:value`` id and the component's node count."""
-    groups = thread_nodes(lines)
+    # Written once: both the node list and the edges are read from it.
+    groups = cut_lineage(thread_nodes(lines))
     nodes = groups.select(F.explode("nodes").alias("node")).distinct()
     # A star per group connects all its nodes.
     edges = groups.select(F.col("nodes")[0].alias("src"), F.explode("nodes").alias("dst"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidelog.functions import loglines
 from tidelog.functions.envelope import strict_long
 from tidelog.operators.sizing import total_as_scalar
+from tidelog.operators.rows import keep_rows
 
 
 def payload_key_profile(lines: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def time_parse_failures(lines: DataFrame) -> DataFrame:
         strict.isNull(), F.lit("invalid_date")
     )
     out = h.select("source_host", "file_path", "position", "time_text", reason.alias("reason"))
-    return out.where(F.col("reason").isNotNull())
+    return keep_rows(out, F.col("reason").isNotNull())
 
 
 # Masks that reduce a line to its shape: run order matters, longest and

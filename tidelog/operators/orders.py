@@ -105,7 +105,12 @@ def order_lifecycle(lines: DataFrame) -> DataFrame:
             F.max("time_ms").alias("last_fill_ms"),
         )
     )
-    joined = orders.join(fills, orders["suborderno"] == fills["fill_sub"], "left")
+    # Orders without a sub-order number match no fill; keeping them out of
+    # the join stops their NULL keys from piling into one reducer.
+    keyed = orders.where(F.col("suborderno").isNotNull())
+    joined = keyed.join(fills, keyed["suborderno"] == fills["fill_sub"], "left").unionByName(
+        orders.where(F.col("suborderno").isNull()), allowMissingColumns=True
+    )
     return joined.select(
         "message_id",
         "cap_acc",

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tidelog.functions import envelope
 from tidelog.schemas import RAW_NAMES, RAW_RECORD
+from tidelog.operators.rows import good_records
 
 
 def decode_topic(topic: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def decode_topic(topic: DataFrame) -> DataFrame:
 def raw_project(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decodable envelopes renamed and reordered into the raw table's nine
     columns; values are untouched."""
-    good = decoded.where(~F.col("is_bad")) if "is_bad" in decoded.columns else decoded
+    good = good_records(decoded) if "is_bad" in decoded.columns else decoded
     return good.select(*envelope.raw_columns(keep))
 
 

@@ -10,6 +10,7 @@ from tidelog.functions import envelope
 from tidelog.functions.times import epoch_ms
 from tidelog.operators.sizing import total_as_scalar
 from tidelog.schemas import ENVELOPE_KEYS
+from tidelog.operators.rows import good_records
 
 
 def partition_skew(topic: DataFrame) -> DataFrame:
@@ -46,10 +47,11 @@ def unknown_envelope_keys(topic: DataFrame) -> DataFrame:
     """Top-level envelope keys outside the nine declared ones, with the
     number of records carrying each and when they were first and last seen."""
     value = F.col("value")
-    parsed = envelope.parse_envelope(value)
-    objects = topic.where(envelope.is_json_object(value, parsed))
-    keys = objects.select(
-        F.explode(F.array_distinct(F.json_object_keys(value))).alias("envelope_key"), "kafka_ts"
+    as_map = F.from_json(value, "map<string,string>", envelope.JSON_OPTIONS)
+    parsed = topic.select("kafka_ts", value, as_map.alias("_m"))
+    is_object = ~envelope.is_blank(value) & F.col("_m").isNotNull() & value.rlike(r"\}\s*$")
+    keys = parsed.select(
+        F.explode(F.when(is_object, F.map_keys("_m"))).alias("envelope_key"), "kafka_ts"
     )
     unknown = keys.where(~F.col("envelope_key").isin(ENVELOPE_KEYS))
     return unknown.groupBy("envelope_key").agg(
@@ -64,7 +66,7 @@ def late_records(decoded: DataFrame, threshold_ms: int = 5000) -> DataFrame:
     after collection."""
     agent = epoch_ms(F.col("AGENT_TIMESTAMP"))
     kafka_ms = F.unix_millis(F.col("kafka_ts"))
-    d = decoded.where(~F.col("is_bad")).select(
+    d = good_records(decoded).select(
         "kafka_partition", "kafka_offset",
         F.col("SOURCE_HOST").alias("source_host"),
         agent.alias("agent_ms"), kafka_ms.alias("kafka_ms"),
@@ -77,7 +79,7 @@ def late_records(decoded: DataFrame, threshold_ms: int = 5000) -> DataFrame:
 def silent_hosts(decoded: DataFrame, quiet_ms: int = 1_800_000) -> DataFrame:
     """Hosts whose last collection time lies more than ``quiet_ms`` before
     the latest collection time of any host."""
-    d = decoded.where(~F.col("is_bad")).select(
+    d = good_records(decoded).select(
         F.col("SOURCE_HOST").alias("source_host"),
         epoch_ms(F.col("AGENT_TIMESTAMP")).alias("ms"),
         F.col("LOG").alias("log"),
@@ -96,7 +98,7 @@ def silent_hosts(decoded: DataFrame, quiet_ms: int = 1_800_000) -> DataFrame:
 def sliding_rates(decoded: DataFrame, length: str = "5 minutes", slide: str = "1 minute",
                   seconds: int = 300) -> DataFrame:
     """Records per host in sliding event-time windows aligned to UTC minutes."""
-    d = decoded.where(~F.col("is_bad")).select(
+    d = good_records(decoded).select(
         F.col("SOURCE_HOST").alias("source_host"),
         F.timestamp_millis(epoch_ms(F.col("AGENT_TIMESTAMP"))).alias("event_time"),
     ).where(F.col("source_host").isNotNull() & F.col("event_time").isNotNull())
@@ -121,7 +123,7 @@ def dedup_messages(decoded: DataFrame) -> DataFrame:
     map-side, so a host re-sending a line many times sends one partial row
     per map task through the shuffle.
     """
-    good = decoded.where(~F.col("is_bad"))
+    good = good_records(decoded)
     ident = ["SOURCE_HOST", "FILE_PATH", "POSITION"]
     complete = F.col("SOURCE_HOST").isNotNull() & F.col("FILE_PATH").isNotNull() & F.col("POSITION").isNotNull()
     payload_cols = [c for c in ENVELOPE_KEYS if c not in ident]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidelog.functions import loglines
 from tidelog.functions.envelope import strict_long
+from tidelog.operators.rows import keep_rows
 
 RULES = ["null_log", "null_source_host", "bad_agent_timestamp", "no_header", "bad_time", "bad_payload"]
 
@@ -38,7 +39,7 @@ def violations(raw: DataFrame) -> DataFrame:
         F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]), lambda x: x.isNotNull()
     )
     out = flagged.select(*raw.columns, rules.alias("rules"))
-    return out.where(F.size("rules") > 0)
+    return keep_rows(out, F.size("rules") > 0)
 
 
 def rule_counts(raw: DataFrame) -> DataFrame:
@@ -49,6 +50,19 @@ def rule_counts(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_total"),
         *[F.count(F.when(F.col(r), 1)).alias(r) for r in RULES],
     )
+    return _long(agg)
+
+
+def counts_from_violations(violating: DataFrame, total: F.Column) -> DataFrame:
+    """Rule counts from a table of violating rows (with their ``rules``)
+    and the number of all rows, without parsing the lines again."""
+    agg = violating.agg(
+        *[F.count(F.when(F.array_contains("rules", r), 1)).alias(r) for r in RULES]
+    ).withColumn("_total", total)
+    return _long(agg)
+
+
+def _long(agg: DataFrame) -> DataFrame:
     stack = "stack({n}, {pairs}) as (rule, rows)".format(
         n=len(RULES), pairs=", ".join(f"'{r}', `{r}`" for r in RULES)
     )

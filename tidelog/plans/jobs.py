@@ -219,8 +219,11 @@ def raw_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violation counts per rule; the violating rows, with their rules, are
     written to a side table first."""
     raw = raw_lines(spark, tables_dir)
-    validation.violations(raw).write.parquet(f"{job_folder(spark, 'raw_row_violations')}/rows")
-    return validation.rule_counts(raw)
+    side = f"{job_folder(spark, 'raw_row_violations')}/rows"
+    validation.violations(raw).write.parquet(side)
+    # Row count from the table's metadata; no second parse of the lines.
+    total = _table(spark, tables_dir, "ods_lines").agg(F.count(F.lit(1))).scalar()
+    return validation.counts_from_violations(spark.read.parquet(side), total)
 
 
 def raw_table_as_of(spark: SparkSession, tables_dir: str, as_of: str | _dt.datetime = commits.DEFAULT_AS_OF) -> DataFrame:

@@ -14,6 +14,7 @@ from tidelog.sources.tables import read_stream
 from tidelog.streaming.ingest import IngestQuery, commit_stamp, start_ingest
 from tidelog.streaming.lake import Generation
 from tidelog.streaming.runner import DEFAULT_TRIGGER, start_file_sink
+from tidelog.operators.rows import good_records
 
 
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ def declare_topic_source(topic: DataFrame, name: str) -> str:
     """Declare the decoded topic as a named SQL source in the global
     temporary namespace: the nine upper-case envelope columns of every
     decodable record. Returns the qualified name."""
-    decoded = envelope.decode(topic, "value").where(~F.col("is_bad")).select(*ENVELOPE_KEYS)
+    decoded = good_records(envelope.decode(topic, "value")).select(*ENVELOPE_KEYS)
     decoded.createOrReplaceGlobalTempView(name)
     return f"global_temp.{name}"
 

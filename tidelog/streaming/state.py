@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidelog.functions.times import epoch_ms
 from tidelog.sources.tables import read_table
 from tidelog.streaming.runner import DEFAULT_TRIGGER
+from tidelog.operators.rows import good_records
 
 WATERMARK_DELAY = "5 seconds"
 
@@ -59,7 +60,7 @@ def current_state(spark: SparkSession, location: str, keys: Sequence[str]) -> Da
 def host_counts(decoded: DataFrame) -> DataFrame:
     """Running count of decodable records and latest collection time per
     source host (NULL hosts form one key)."""
-    good = decoded.where(~F.col("is_bad"))
+    good = good_records(decoded)
     return good.groupBy(F.col("SOURCE_HOST").alias("source_host")).agg(
         F.count(F.lit(1)).alias("records"),
         F.max(epoch_ms(F.col("AGENT_TIMESTAMP"))).alias("last_seen_ms"),
@@ -70,7 +71,7 @@ def host_minute_counts(decoded: DataFrame, watermark: str | None = None) -> Data
     """Records per host per one-minute event-time window. With no
     watermark, late records still update their window and nothing is
     dropped; the state then keeps one row per host and minute."""
-    d = with_event_time(decoded.where(~F.col("is_bad") & F.col("SOURCE_HOST").isNotNull()))
+    d = with_event_time(good_records(decoded).where(F.col("SOURCE_HOST").isNotNull()))
     if watermark:
         d = d.withWatermark("event_time", watermark)
     agg = d.groupBy(F.col("SOURCE_HOST").alias("source_host"), F.window("event_time", "1 minute").alias("w")).agg(
@@ -89,7 +90,7 @@ def on_time_records(decoded: DataFrame, delay: str = WATERMARK_DELAY) -> DataFra
     of tolerated disorder. The stateful step (a deduplication on the
     record's partition and offset, which are unique) drops rows older than
     the watermark; everything else passes through."""
-    d = with_event_time(decoded.where(~F.col("is_bad")))
+    d = with_event_time(good_records(decoded))
     d = d.withWatermark("event_time", delay)
     return d.dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
 
@@ -106,6 +107,6 @@ def line_key() -> F.Column:
 def dedup_lines_within_watermark(decoded: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Drop repeated lines (same host, file and position) that arrive within
     the watermark of the first copy."""
-    d = with_event_time(decoded.where(~F.col("is_bad"))).withColumn("_line", line_key())
+    d = with_event_time(good_records(decoded)).withColumn("_line", line_key())
     d = d.withWatermark("event_time", delay)
     return d.dropDuplicatesWithinWatermark(["_line"]).drop("_line")

@@ -50,29 +50,30 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
 
 def thread_nodes(lines: DataFrame) -> DataFrame:
     """Order-thread graph of parsed unique lines: per line (or per result
-    row of an acknowledgement), the list of its ``kind:value`` nodes."""
+    row of an acknowledgement), the list of its ``kind:value`` nodes. All
+    groups of a line come from one projection over it."""
     def node(kind: str, value):
         v = F.trim(value)
         return F.when(v.isNotNull() & (v != ""), F.concat(F.lit(kind + ":"), v))
 
     msg = node("msg", F.col("message_id"))
-    recv = lines.where(F.col("log_type") == "recv").select(F.array(msg).alias("nodes"))
-    send_line = lines.where(F.col("log_type") == "send").select(
-        "message_id", F.col("t1")
+    t = F.col("log_type")
+    per_row = F.transform(
+        F.coalesce(F.col("t1"), F.array().cast("array<map<string,string>>")),
+        lambda r: F.array(msg, node("sub", r.getItem("9107")), node("bsn", r.getItem("66"))),
     )
-    send_msg = send_line.select(F.array(msg).alias("nodes"))
-    send_rows = send_line.select("message_id", F.explode("t1").alias("r")).select(
-        F.array(msg, node("sub", F.col("r").getItem("9107")), node("bsn", F.col("r").getItem("66"))).alias("nodes")
+    fields = F.col("fields")
+    groups = (
+        F.when(t == "recv", F.array(F.array(msg)))
+        .when(t == "send", F.concat(F.array(F.array(msg)), per_row))
+        .when((t == "pub1") & fields.isNotNull(), F.array(F.array(
+            node("sub", fields.getItem("SUB_ORDER_SN")),
+            node("bsn", fields.getItem("ORDER_BSN")),
+            node("contract", fields.getItem("ORDER_ID")),
+        )))
     )
-    pub1 = lines.where((F.col("log_type") == "pub1") & F.col("fields").isNotNull()).select(
-        F.array(
-            node("sub", F.col("fields").getItem("SUB_ORDER_SN")),
-            node("bsn", F.col("fields").getItem("ORDER_BSN")),
-            node("contract", F.col("fields").getItem("ORDER_ID")),
-        ).alias("nodes")
-    )
-    groups = recv.unionByName(send_msg).unionByName(send_rows).unionByName(pub1)
-    return groups.select(F.filter("nodes", lambda x: x.isNotNull()).alias("nodes")).where(
+    exploded = lines.select(F.explode(groups).alias("nodes"))
+    return exploded.select(F.filter("nodes", lambda x: x.isNotNull()).alias("nodes")).where(
         F.size("nodes") > 0
     )
 

@@ -124,17 +124,11 @@ def dedup_messages(decoded: DataFrame) -> DataFrame:
     per map task through the shuffle.
     """
     good = good_records(decoded)
-    ident = ["SOURCE_HOST", "FILE_PATH", "POSITION"]
-    complete = F.col("SOURCE_HOST").isNotNull() & F.col("FILE_PATH").isNotNull() & F.col("POSITION").isNotNull()
-    payload_cols = [c for c in ENVELOPE_KEYS if c not in ident]
-    order_key = F.struct("kafka_ts", "kafka_partition", "kafka_offset", *payload_cols)
-    merged = (
-        good.where(complete)
-        .groupBy(*ident)
-        .agg(F.min(order_key).alias("k"))
-        .select(*ident, "k.*")
-    )
-    cols = ["kafka_partition", "kafka_offset"] + ENVELOPE_KEYS
-    singles = good.where(~complete)
-    both = merged.select(*cols).unionByName(singles.select(*cols))
-    return both.select("kafka_partition", "kafka_offset", *envelope.raw_columns())
+    ident = [F.col("SOURCE_HOST"), F.col("FILE_PATH"), F.col("POSITION")]
+    complete = ident[0].isNotNull() & ident[1].isNotNull() & ident[2].isNotNull()
+    # A record with an incomplete identity is a group of its own.
+    own = F.array(F.lit("record"), F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string"))
+    key = F.when(complete, F.array(F.lit("line"), *ident)).otherwise(own)
+    order_key = F.struct("kafka_ts", "kafka_partition", "kafka_offset", *ENVELOPE_KEYS)
+    kept = good.groupBy(key.alias("_line")).agg(F.min(order_key).alias("k")).select("k.*")
+    return kept.select("kafka_partition", "kafka_offset", *envelope.raw_columns())

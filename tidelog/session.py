@@ -44,10 +44,14 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tidelog/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint folder, so iterative
-    jobs keep a short plan and survive lost executors."""
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "lineage") -> DataFrame:
+    """Write ``df`` as a table in the shared checkpoint folder and read it
+    back, so iterative jobs keep a short plan and a lost executor never
+    forces a recomputation from the start. Unlike an RDD checkpoint of an
+    uncached plan, the plan runs once."""
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def apply_recommended(spark: SparkSession) -> None:

@@ -57,9 +57,11 @@ def latency_quantiles(latency: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def order_lifecycle(lines: DataFrame) -> DataFrame:
+def order_lifecycle(lines: DataFrame, requested_qty: bool = False) -> DataFrame:
     """Each order (message id of a request) with its earliest request,
-    earliest acknowledgement and the fills of its sub-order number."""
+    earliest acknowledgement and the fills of its sub-order number. With
+    ``requested_qty`` the request's quantity (key 38, as a decimal) is
+    added."""
     tie = ("source_host", "file_path", "position")
     typed = lines.where(F.col("log_type").isin("recv", "send"))
     is_recv = F.col("log_type") == "recv"
@@ -68,6 +70,7 @@ def order_lifecycle(lines: DataFrame) -> DataFrame:
         F.col("time_ms").alias("ms"),
         F.col("fields").getItem("8920").alias("cap_acc"),
         F.col("fields").getItem("625").alias("market"),
+        loglines.decimal_text(F.col("fields").getItem("38"), 38, 3).alias("qty"),
     )
     ack = F.struct(
         _earliest(F.col("time_ms"), *tie).alias("k"),
@@ -87,6 +90,7 @@ def order_lifecycle(lines: DataFrame) -> DataFrame:
             F.col("a.ms").alias("ack_ms"),
             F.col("a.return_code").alias("return_code"),
             F.col("a.suborderno").alias("suborderno"),
+            F.col("r.qty").alias("requested_qty"),
         )
     )
     fills = (
@@ -111,7 +115,7 @@ def order_lifecycle(lines: DataFrame) -> DataFrame:
     joined = keyed.join(fills, keyed["suborderno"] == fills["fill_sub"], "left").unionByName(
         orders.where(F.col("suborderno").isNull()), allowMissingColumns=True
     )
-    return joined.select(
+    out = joined.select(
         "message_id",
         "cap_acc",
         "market",
@@ -123,6 +127,37 @@ def order_lifecycle(lines: DataFrame) -> DataFrame:
         F.coalesce("filled_qty", F.lit(0)).cast("decimal(38,3)").alias("filled_qty"),
         "first_fill_ms",
         "last_fill_ms",
+        "requested_qty",
+    )
+    return out if requested_qty else out.drop("requested_qty")
+
+
+def fill_status(lines: DataFrame) -> DataFrame:
+    """Per order: requested and filled quantity, fill ratio, time from the
+    acknowledgement to the first fill, and a status: ``rejected`` (non-zero
+    return code), ``unfilled`` (no fills), ``filled`` (filled at least the
+    requested quantity) or ``partial``."""
+    life = order_lifecycle(lines, requested_qty=True)
+    rejected = F.col("return_code").isNotNull() & (F.trim("return_code") != F.lit("0"))
+    status = (
+        F.when(rejected, F.lit("rejected"))
+        .when(F.col("fill_count") == 0, F.lit("unfilled"))
+        .when(F.col("requested_qty").isNotNull() & (F.col("filled_qty") >= F.col("requested_qty")), F.lit("filled"))
+        .otherwise(F.lit("partial"))
+    )
+    ratio = F.when(
+        F.col("requested_qty") > 0,
+        F.col("filled_qty").cast("double") / F.col("requested_qty").cast("double"),
+    )
+    return life.select(
+        "message_id",
+        "cap_acc",
+        "market",
+        "requested_qty",
+        "filled_qty",
+        ratio.alias("fill_ratio"),
+        (F.col("first_fill_ms") - F.col("ack_ms")).alias("ack_to_first_fill_ms"),
+        status.alias("status"),
     )
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions import envelope
-from tidelog.functions.times import epoch_ms
+from tidelog.functions.times import epoch_ms, format_ms
 from tidelog.operators.sizing import total_as_scalar
 from tidelog.schemas import ENVELOPE_KEYS
-from tidelog.operators.rows import good_records
+from tidelog.operators.rows import good_records, keep_rows
 
 
 def partition_skew(topic: DataFrame) -> DataFrame:
@@ -132,3 +132,13 @@ def dedup_messages(decoded: DataFrame) -> DataFrame:
     order_key = F.struct("kafka_ts", "kafka_partition", "kafka_offset", *ENVELOPE_KEYS)
     kept = good.groupBy(key.alias("_line")).agg(F.min(order_key).alias("k")).select("k.*")
     return kept.select("kafka_partition", "kafka_offset", *envelope.raw_columns())
+
+
+def quarantine_hourly(topic: DataFrame) -> DataFrame:
+    """Undecodable records per broker hour (UTC, ``yyyy-MM-dd HH``) and
+    reason, to watch the load's quarantine."""
+    reason = envelope.quarantine_reason(F.col("value"))
+    hour = format_ms(F.unix_millis(F.col("kafka_ts")), "yyyy-MM-dd HH", "UTC")
+    flagged = topic.select(hour.alias("hour"), reason.alias("reason"))
+    bad = keep_rows(flagged, F.col("reason").isNotNull())
+    return bad.groupBy("hour", "reason").agg(F.count(F.lit(1)).alias("records"))

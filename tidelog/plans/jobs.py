@@ -164,6 +164,11 @@ def envelope_unknown_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_profiles.unknown_envelope_keys(topic_records(spark, tables_dir))
 
 
+def quarantine_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undecodable topic records per broker hour and reason."""
+    return topic_profiles.quarantine_hourly(topic_records(spark, tables_dir))
+
+
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_profiles.late_records(_decoded(spark, tables_dir))
 
@@ -257,6 +262,13 @@ def ack_latency_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
     return orders.latency_quantiles(orders.ack_latency(_parsed_lines(spark, tables_dir)))
 
 
+def order_fill_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order: requested against filled quantity, time from the
+    acknowledgement to the first fill, and whether it was rejected,
+    unfilled, partly filled or filled."""
+    return orders.fill_status(_parsed_lines(spark, tables_dir, non_null_log=False))
+
+
 def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.rejected_requests(_parsed_lines(spark, tables_dir))
 

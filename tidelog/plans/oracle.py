@@ -389,11 +389,16 @@ r AS (SELECT CAST(to_timestamp((time_ms + 28800000) / 1000.0) AT TIME ZONE 'UTC'
 k AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, cap_acc) AS rank FROM r)
 SELECT day, CAST(rank AS INTEGER) AS rank, cap_acc, requests FROM k WHERE rank <= 10"""
 
-ORDER_LIFECYCLE_SQL = f"""
+def lifecycle_sql(requested_qty: bool = False) -> str:
+    """Orders with their earliest request, earliest acknowledgement and
+    fills; optionally with the request's quantity."""
+    qty_field = f", qty := {dec(jstr('pj', '38'), 3)}" if requested_qty else ""
+    qty_col = ", r.qty AS requested_qty" if requested_qty else ""
+    return f"""
 WITH {parsed(LINES_ONCE)},
 recv AS (
   SELECT message_id,
-    arg_min(struct_pack(ms := time_ms, acc := {jstr('pj', '8920')}, mkt := {jstr('pj', '625')}),
+    arg_min(struct_pack(ms := time_ms, acc := {jstr('pj', '8920')}, mkt := {jstr('pj', '625')}{qty_field}),
             (time_ms IS NULL, time_ms, source_host, file_path, "position")) AS r
   FROM parsed WHERE log_type = 'recv' GROUP BY message_id),
 send AS (
@@ -409,9 +414,28 @@ fills AS (
   GROUP BY 1)
 SELECT recv.message_id, r.acc AS cap_acc, r.mkt AS market, r.ms AS request_ms, s.ms AS ack_ms,
   s.rc AS return_code, s.sub AS suborderno, coalesce(f.fill_count, 0) AS fill_count,
-  CAST(coalesce(f.filled_qty, 0) AS DECIMAL(38,3)) AS filled_qty, f.first_fill_ms, f.last_fill_ms
+  CAST(coalesce(f.filled_qty, 0) AS DECIMAL(38,3)) AS filled_qty, f.first_fill_ms, f.last_fill_ms{qty_col}
 FROM recv LEFT JOIN send USING (message_id) LEFT JOIN fills f ON f.sub = s.sub"""
 
+
+ORDER_LIFECYCLE_SQL = lifecycle_sql()
+
+ORDER_FILL_STATUS_SQL = f"""
+WITH life AS ({lifecycle_sql(requested_qty=True)})
+SELECT message_id, cap_acc, market, CAST(requested_qty AS DECIMAL(38,3)) AS requested_qty, filled_qty,
+  CASE WHEN requested_qty > 0 THEN CAST(filled_qty AS DOUBLE) / CAST(requested_qty AS DOUBLE) END AS fill_ratio,
+  first_fill_ms - ack_ms AS ack_to_first_fill_ms,
+  CASE WHEN return_code IS NOT NULL AND trim(return_code) <> '0' THEN 'rejected'
+       WHEN fill_count = 0 THEN 'unfilled'
+       WHEN requested_qty IS NOT NULL AND filled_qty >= requested_qty THEN 'filled'
+       ELSE 'partial' END AS status
+FROM life"""
+
+QUARANTINE_HOURLY_SQL = f"""
+WITH q AS ({DECODE_QUARANTINE_SQL})
+SELECT strftime(kafka_ts AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS hour, reason, count(*) AS records
+FROM q GROUP BY 1, 2"""
+
 LOG_TYPE_HOURLY_SQL = f"""
 WITH {parsed(LINES_ONCE)},
 t AS (SELECT strftime(make_timestamp((time_ms + 28800000) * 1000), '%Y-%m-%d %H') AS hour, log_type
@@ -579,6 +603,8 @@ ORACLE_SQL: dict[str, str] = {
     "fills_by_stock": FILLS_BY_STOCK_SQL,
     "top_accounts_by_requests": TOP_ACCOUNTS_SQL,
     "order_lifecycle": ORDER_LIFECYCLE_SQL,
+    "order_fill_status": ORDER_FILL_STATUS_SQL,
+    "quarantine_hourly": QUARANTINE_HOURLY_SQL,
     "log_type_hourly_counts": LOG_TYPE_HOURLY_SQL,
     "clock_skew_by_host": CLOCK_SKEW_SQL,
     "line_time_parse_failures": LINE_TIME_PARSE_FAILURES_SQL,

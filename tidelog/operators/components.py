@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 from tidelog.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``edges(src, dst)`` and ``nodes(node)`` (string ids) to
     ``(node, component)`` where ``component`` is the smallest node id of the
-    node's connected component."""
+    node's connected component. Rounds run until no label changes; labels
+    only decrease, so this always ends."""
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).where(F.col("src") != F.col("dst")).distinct()
     both = cut_lineage(both)
     labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
             F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")
         )

@@ -33,7 +33,8 @@ def key_share(topic: DataFrame) -> DataFrame:
     """Records per message key (null keys together), share and rank."""
     total = total_as_scalar(topic)
     per = topic.groupBy("msg_key").agg(F.count(F.lit(1)).alias("records"))
-    # One row per distinct key: a small table, ranked in one window.
+    # One row per distinct key (a sending host), ranked in one window: the
+    # fleet of hosts bounds this table, not the record volume.
     w = Window.orderBy(F.col("records").desc(), F.col("msg_key").asc_nulls_last())
     return per.select(
         "msg_key",

@@ -418,20 +418,18 @@ def refine_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_preview(spark: SparkSession, tables_dir: str, host: str | None = None) -> DataFrame:
-    """Line times of one host's rows, previewed in a driver-side memory
-    table (by default the first host in name order)."""
+    """Line times of one host's rows from the raw stream (by default the
+    first host in name order), previewed on the console a few rows per
+    micro-batch and kept whole in a table, which is returned."""
     raw = raw_lines(spark, tables_dir)
     if host is None:
-        first = raw.where(F.col("source_host").isNotNull()).agg(F.min("source_host")).first()[0]
-        host = first
+        host = raw.where(F.col("source_host").isNotNull()).agg(F.min("source_host")).first()[0]
     folder = job_folder(spark, "stream_preview")
-    name = "preview_" + folder.rsplit("-", 1)[-1]
-    q = refine.start_log_times(
-        refine.filter_host(_raw_stream(spark, tables_dir), host),
-        f"{folder}/checkpoint", sink="memory", available_now=True, query_name=name,
+    table, console = refine.start_preview(
+        _raw_stream(spark, tables_dir), host, f"{folder}/times", f"{folder}/checkpoint", available_now=True
     )
-    finish(q)
-    return spark.table(name)
+    finish(table, console)
+    return spark.read.parquet(f"{folder}/times")
 
 
 def row_process(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ HEADER_PATTERN = (
 )
 HEADER_FIELDS = ["time_text", "peer", "log_type", "function_no", "message_id"]
 
-# The line time as the reference job extracts it: unanchored, first match.
+# The line time as the refine job extracts it: unanchored, first match.
 LINE_TIME_PATTERN = r"\[(\d{8} \d{9,})"
 
 # Line times are written in exchange-local time, UTC+8.

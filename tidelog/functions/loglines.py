@@ -8,8 +8,8 @@ The header is matched once per line with one anchored regular expression;
 its five fields are then cut out of the matched text with ``split``, which
 is exact because no field can contain ``]``. The payload is the text from
 the first ``{`` after the header to the last ``}``, parsed with Spark's JSON
-reader. Everything is a built-in expression, so parsing stays inside
-whole-stage code generation and needs no shuffle.
+reader. Everything is a built-in expression evaluated in the JVM, and
+parsing needs no shuffle.
 """
 
 from __future__ import annotations

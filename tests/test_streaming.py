@@ -168,3 +168,56 @@ def test_watermark_drops_only_rows_too_late(spark, scratch):
     batch(2, [1, 99, 100])
     got = sorted(int(r.AGENT_TIMESTAMP) // 1000 for r in spark.read.parquet(out).collect())
     assert got == [99, 100, 100, 101]
+
+
+def test_order_events_into_catalog_table_and_prune(spark, scratch):
+    src = f"{scratch}/topic"
+    store = RawStore(f"{scratch}/lake")
+    write_records(spark, src, 0, [envelope(i) for i in range(4)])
+    q = ingest.ingest_records(spark, src, store, available_now=True)
+    q.await_termination()
+    gen = q.generation
+    name = "order_events_" + scratch.rsplit("-", 1)[-1].replace("-", "_")
+    ev = refine.start_order_events(read_stream(spark, gen.table), f"{scratch}/events",
+                                   gen.reader_checkpoint("events"), table_name=name, available_now=True)
+    finish(ev)
+    table = spark.read.table(name)
+    assert table.count() == 4
+    assert {r.cap_acc for r in table.collect()} == {f"7000{i}" for i in range(4)}
+    plan = table.where("topic = 'ordgw'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "ordgw" in plan
+
+
+def test_named_source_insert_resumes(spark, scratch):
+    from tidelog.streaming import loads
+
+    src = f"{scratch}/topic"
+    write_records(spark, src, 0, [envelope(i) for i in range(3)])
+    suffix = scratch.rsplit("-", 1)[-1].replace("-", "_")
+    target = f"ods_{suffix}.ods_lines"
+
+    def run():
+        q = loads.named_source_insert(spark, records_stream(spark, src), f"topic_{suffix}", target,
+                                      f"{scratch}/ods", f"{scratch}/ck", available_now=True)
+        finish(q)
+        return sorted(int(r["index"]) for r in spark.read.table(target).collect())
+
+    assert run() == [0, 1, 2]
+    write_records(spark, src, 3, [envelope(3), "not json"])
+    assert run() == [0, 1, 2, 3]
+
+
+def test_merge_is_idempotent(spark, scratch):
+    from tidelog.operators.merge import merge_into
+
+    base = spark.createDataFrame(
+        [("gwlog", "1", "1", "h", "t", None, "f", "0", "a")], "source_type string, index string, "
+        "agent_timestamp string, source_host string, topic string, num int, file_path string, position string, log string")
+    base.write.parquet(f"{scratch}/raw")
+    cand = base.union(spark.createDataFrame(
+        [("gwlog", "2", "2", "h", "t", None, "f", "1", "b"), ("gwlog", "3", "3", None, "t", None, "f", "1", "c")],
+        base.schema))
+    merge_into(spark, f"{scratch}/raw", cand)
+    assert spark.read.parquet(f"{scratch}/raw").count() == 3
+    merge_into(spark, f"{scratch}/raw", cand.where("source_host IS NOT NULL"))
+    assert spark.read.parquet(f"{scratch}/raw").count() == 3

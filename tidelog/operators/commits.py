@@ -86,3 +86,25 @@ def ancestry(commits: DataFrame, raw: DataFrame) -> DataFrame:
         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),
         F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added"),
     )
+
+
+def freshness(commits: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per commit of the log: rows it added, distinct hosts, the newest
+    collection time among its rows and how long after that time the commit
+    landed (``freshness_ms``). Rows are counted per commit before they meet
+    the log, so the join sees one row per commit."""
+    agent = F.when(F.col("agent_timestamp").rlike(r"^[+-]?[0-9]+$"), F.col("agent_timestamp").try_cast("long"))
+    per = raw.groupBy("commit_id").agg(
+        F.count(F.lit(1)).alias("rows_added"),
+        F.count_distinct("source_host").alias("hosts"),
+        F.max(agent).alias("newest_agent_ms"),
+    )
+    out = commits.select("commit_id", "committed_at").join(per, "commit_id", "left")
+    return out.select(
+        "commit_id",
+        "committed_at",
+        F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added"),
+        F.coalesce("hosts", F.lit(0)).cast("bigint").alias("hosts"),
+        "newest_agent_ms",
+        (F.unix_millis("committed_at") - F.col("newest_agent_ms")).alias("freshness_ms"),
+    )

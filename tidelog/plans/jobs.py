@@ -246,6 +246,12 @@ def table_tail_from(spark: SparkSession, tables_dir: str, start_commit: int | No
     return commits.appended_after(raw_lines(spark, tables_dir), log, start_commit)
 
 
+def commit_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fresh each raw-table load was: rows, hosts, newest collection
+    time and the delay from it to the commit."""
+    return commits.freshness(_table(spark, tables_dir, "raw_commits"), raw_lines(spark, tables_dir))
+
+
 def commit_ancestry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commits.ancestry(_table(spark, tables_dir, "raw_commits"), raw_lines(spark, tables_dir))
 

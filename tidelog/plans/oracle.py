@@ -324,6 +324,15 @@ SELECT c.commit_id, e.cur AS root_id, CAST(e.depth AS INTEGER) AS depth,
   (SELECT count(*) FROM ods_lines o WHERE o.commit_id = c.commit_id) AS rows_added
 FROM c LEFT JOIN ends e ON e.start = c.commit_id"""
 
+COMMIT_FRESHNESS_SQL = """
+WITH per AS (
+  SELECT commit_id, count(*) AS rows_added, count(DISTINCT source_host) AS hosts,
+    max(CASE WHEN regexp_full_match(agent_timestamp, '[+-]?[0-9]+') THEN try_cast(agent_timestamp AS BIGINT) END) AS newest_agent_ms
+  FROM ods_lines GROUP BY commit_id)
+SELECT c.commit_id, c.committed_at, coalesce(p.rows_added, 0) AS rows_added, coalesce(p.hosts, 0) AS hosts,
+  p.newest_agent_ms, epoch_us(c.committed_at) // 1000 - p.newest_agent_ms AS freshness_ms
+FROM raw_commits c LEFT JOIN per p USING (commit_id)"""
+
 ACK_LATENCY_SQL = f"""
 WITH {parsed(LINES_ONCE_NON_NULL)},
 r AS (SELECT message_id, arg_min(source_host, (time_ms, source_host)) AS source_host, min(time_ms) AS request_ms
@@ -595,6 +604,7 @@ ORACLE_SQL: dict[str, str] = {
     "raw_table_as_of": RAW_TABLE_AS_OF_SQL,
     "table_tail_from": TABLE_TAIL_FROM_SQL,
     "commit_ancestry": COMMIT_ANCESTRY_SQL,
+    "commit_freshness": COMMIT_FRESHNESS_SQL,
     "ack_latency": ACK_LATENCY_SQL,
     "rejected_requests": REJECTED_REQUESTS_SQL,
     "send_result_rows": SEND_RESULT_ROWS_SQL,

@@ -584,6 +584,7 @@ ORACLE_SQL: dict[str, str] = {
     "ingest_topic_to_raw": INGEST_SQL,
     "checkpoint_resume": INGEST_SQL,
     "reset_and_reload_raw": INGEST_SQL,
+    "table_reset": INGEST_SQL,
     "named_source_insert": INGEST_SQL,
     "landing_folder_ingest": INGEST_SQL,
     "resume_ingest_after_stop": RESUME_INGEST_SQL,

@@ -68,11 +68,13 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic's records as a bounded table, spread if thin."""
     return records_batch(spark, table_path(tables_dir, "gateway_messages"),
                          min_partitions=parallelism(spark))
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table as a bounded table, spread if thin."""
     return read_table(spark, table_path(tables_dir, "ods_lines"), parallelism(spark))
 
 
@@ -153,14 +155,17 @@ def raw_merge_new_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: volume, offset and time range, key spread and share, to expose skew."""
     return topic_profiles.partition_skew(topic_records(spark, tables_dir))
 
 
 def host_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sending host's (message key's) share of all records, ranked, to spot hot keys."""
     return topic_profiles.key_share(topic_records(spark, tables_dir))
 
 
 def envelope_unknown_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Envelope keys outside the declared nine, with counts and first/last sight, to catch schema drift."""
     return topic_profiles.unknown_envelope_keys(topic_records(spark, tables_dir))
 
 
@@ -170,32 +175,39 @@ def quarantine_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that reached the broker more than 5 s after they were collected."""
     return topic_profiles.late_records(_decoded(spark, tables_dir))
 
 
 def silent_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts whose collectors went quiet for more than 30 minutes before the end of the topic."""
     return topic_profiles.silent_hosts(_decoded(spark, tables_dir))
 
 
 def host_sliding_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per host in five-minute windows sliding every minute."""
     return topic_profiles.sliding_rates(_decoded(spark, tables_dir))
 
 
 def message_rate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host-minutes whose record rate departs from the host's learned baseline."""
     return anomalies.rate_anomalies(_decoded(spark, tables_dir))
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each consumer group's committed position, end offset and records behind, per partition."""
     return offsets.consumer_lag(_table(spark, tables_dir, "consumer_offsets"), topic_records(spark, tables_dir))
 
 
 def offset_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits where a consumer group moved its offset backwards."""
     return sequence.offset_rewinds(_table(spark, tables_dir, "consumer_offsets"))
 
 
 # ---------------------------------------------------------------- raw table, batch
 
 def schema_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows bound by name to the typed raw record, checked before running."""
     return records.conform(raw_lines(spark, tables_dir))
 
 
@@ -205,18 +217,22 @@ def regex_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_header_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five bracketed header fields of every raw line."""
     return lines.header_columns(raw_lines(spark, tables_dir), ["index"])
 
 
 def log_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON payload of every raw line as a string map plus its t0/t1 rows."""
     return lines.payload_columns(raw_lines(spark, tables_dir), ["index"])
 
 
 def send_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per result row of every acknowledgement line."""
     return oe.send_result_rows(_parsed_lines(spark, tables_dir))
 
 
 def payload_quantity_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity, price and notional of order requests as decimals."""
     return oe.request_notional(_parsed_lines(spark, tables_dir, non_null_log=False))
 
 
@@ -232,6 +248,7 @@ def raw_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_table_as_of(spark: SparkSession, tables_dir: str, as_of: str | _dt.datetime = commits.DEFAULT_AS_OF) -> DataFrame:
+    """The raw table as it stood at a given time, by its commit log."""
     return commits.as_of(raw_lines(spark, tables_dir), _table(spark, tables_dir, "raw_commits"), as_of)
 
 
@@ -253,18 +270,22 @@ def commit_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def commit_ancestry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Root commit, depth and rows added of every raw-table commit."""
     return commits.ancestry(_table(spark, tables_dir, "raw_commits"), raw_lines(spark, tables_dir))
 
 
 def order_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order rebuilt from its request, acknowledgement and fills."""
     return orders.order_lifecycle(_parsed_lines(spark, tables_dir, non_null_log=False))
 
 
 def ack_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acknowledgement latency of every order request."""
     return orders.ack_latency(_parsed_lines(spark, tables_dir))
 
 
 def ack_latency_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile acknowledgement latency per host."""
     return orders.latency_quantiles(orders.ack_latency(_parsed_lines(spark, tables_dir)))
 
 
@@ -276,55 +297,68 @@ def order_fill_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acknowledgements with a non-zero return code and the gateway's message."""
     return orders.rejected_requests(_parsed_lines(spark, tables_dir))
 
 
 def fills_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill count, matched quantity and amount per capital account."""
     return orders.fills_by_account(_parsed_lines(spark, tables_dir))
 
 
 def fills_by_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filled volume, value and volume-weighted price per market and stock."""
     return orders.fills_by_stock(_parsed_lines(spark, tables_dir))
 
 
 def top_accounts_by_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top ten capital accounts by order requests per local trading day."""
     return orders.top_accounts_by_requests(_parsed_lines(spark, tables_dir))
 
 
 def hot_accounts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capital accounts placing at least 1% of all order requests."""
     return orders.hot_accounts(_parsed_lines(spark, tables_dir))
 
 
 def order_events_by_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order events per exchange, board and log type."""
     events = oe.order_events(raw_lines(spark, tables_dir))
     return orders.events_by_board(events, _table(spark, tables_dir, "market_boards"))
 
 
 def distinct_accounts_per_host_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct capital accounts per host and local day."""
     return orders.distinct_accounts_per_host(oe.order_events(raw_lines(spark, tables_dir)))
 
 
 def order_thread_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message ids, sub-order, batch and contract numbers linked into order threads."""
     return components.order_threads(_parsed_lines(spark, tables_dir))
 
 
 def collector_index_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holes in each host's collector counter that point to lost lines."""
     return sequence.collector_index_gaps(raw_lines(spark, tables_dir))
 
 
 def file_position_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breaks in each log file's byte positions between collected lines."""
     return sequence.file_position_gaps(raw_lines(spark, tables_dir))
 
 
 def host_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each host's activity sessions, split by five quiet minutes."""
     return sequence.activity_sessions(raw_lines(spark, tables_dir))
 
 
 def log_type_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per local hour and log type, with an all-types total per hour."""
     return line_stats.hourly_type_counts(_parsed_lines(spark, tables_dir, non_null_log=False))
 
 
 def clock_skew_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host, how far collection time trails the time written in the line."""
     return line_stats.clock_skew(_clock_lines(spark, tables_dir))
 
 
@@ -344,23 +378,28 @@ def _clock_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_time_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines whose header time cannot be read strictly, with the reason."""
     return line_stats.time_parse_failures(_parsed_lines(spark, tables_dir, non_null_log=False))
 
 
 def payload_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which payload keys each log type carries and how often, to spot drift."""
     return line_stats.payload_key_profile(_parsed_lines(spark, tables_dir))
 
 
 def log_template_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines grouped by structural template, with rare shapes flagged."""
     return line_stats.template_clusters(raw_lines(spark, tables_dir))
 
 
 def epoch_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collection time text as a timestamp."""
     raw = raw_lines(spark, tables_dir)
     return raw.select("index", "agent_timestamp", times.epoch_to_timestamp(F.col("agent_timestamp")).alias("agent_ts"))
 
 
 def epoch_to_text(spark: SparkSession, tables_dir: str, zone: str = times.DEFAULT_ZONE) -> DataFrame:
+    """Collection time written with the five date patterns in a zone."""
     raw = raw_lines(spark, tables_dir)
     ms = times.epoch_ms(F.col("agent_timestamp"))
     names = ["t_spaced", "t_compact", "t_dash", "t_iso", "t_seconds"]
@@ -377,6 +416,7 @@ def run_time_stamp(spark: SparkSession, tables_dir: str, clock=FIXED_CLOCK, zone
 
 
 def text_to_epoch(spark: SparkSession, tables_dir: str, zone: str = times.DEFAULT_ZONE) -> DataFrame:
+    """Line-time text parsed strictly to epoch milliseconds, both patterns."""
     lt = refine.log_times(raw_lines(spark, tables_dir))
     compact = F.regexp_replace("log_time", " ", "")
     return lt.select(
@@ -402,6 +442,7 @@ def stream_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table read as a stream of appends, written back whole."""
     return _run_to_table(_raw_stream(spark, tables_dir), "table_tail")
 
 
@@ -444,6 +485,7 @@ def row_process(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_process_rows(raw: DataFrame) -> DataFrame:
+    """The per-row user code applied to raw rows: five rows per header."""
     return row_code.header_rows(raw)
 
 

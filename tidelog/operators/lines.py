@@ -36,17 +36,27 @@ def payload_columns(raw: DataFrame, keep: list[str]) -> DataFrame:
     return parsed.select(*keep, "fields", "t0", "t1")
 
 
-def unique_lines(raw: DataFrame, columns: list[str], non_null_log: bool = True) -> DataFrame:
+def unique_lines(
+    raw: DataFrame,
+    columns: list[str],
+    non_null_log: bool = True,
+    payload_keys: list[str] | None = None,
+) -> DataFrame:
     """Parsed lines taken once per distinct (source_host, file_path,
     position, log).
 
     Lines are parsed before the shuffle and deduplicated on the identity plus
     a SHA-256 digest of the text, so the exchange carries the parsed columns
     instead of whole log lines. ``columns`` are the parsed or raw columns the
-    caller needs (identity columns are always kept).
+    caller needs (identity columns are always kept). With ``payload_keys``
+    the payload map keeps only those keys before the shuffle (a fill line
+    carries 77); a line whose payload did not parse still has no map.
     """
     df = raw.where(F.col("log").isNotNull()) if non_null_log else raw
     df = loglines.parse_lines(df)
+    if payload_keys is not None:
+        wanted = F.array(*[F.lit(k) for k in payload_keys])
+        df = df.withColumn("fields", F.map_filter("fields", lambda k, v: F.array_contains(wanted, k)))
     df = df.withColumn("_line_digest", F.sha2(F.col("log"), 256))
     keep = list(dict.fromkeys(LINE_IDENTITY + columns))
     df = df.select(*keep, "_line_digest")

@@ -108,9 +108,20 @@ def _run_to_table(df: DataFrame, name: str, partition_by=None) -> DataFrame:
     return spark.read.parquet(f"{folder}/out")
 
 
-def _parsed_lines(spark: SparkSession, tables_dir: str, non_null_log: bool = True) -> DataFrame:
+def _parsed_lines(spark: SparkSession, tables_dir: str, non_null_log: bool = True,
+                  keys: list[str] | None = None) -> DataFrame:
+    """Raw lines once per distinct line, parsed; ``keys`` limits the payload
+    map to the keys the job reads."""
     cols = ["log_type", "message_id", "time_ms", "time_text", "fields", "t0", "t1", "agent_timestamp"]
-    return lines.unique_lines(raw_lines(spark, tables_dir), cols, non_null_log=non_null_log)
+    return lines.unique_lines(raw_lines(spark, tables_dir), cols, non_null_log=non_null_log,
+                              payload_keys=keys)
+
+
+# Payload keys each family of jobs reads (request, fill and acknowledgement
+# keys of the gateway's messages).
+REQUEST_KEYS = ["38", "44", "625", "8920"]
+FILL_KEYS = ["CUACCT_CODE", "MATCHED_AMT", "MATCHED_QTY", "ORDER_BSN", "ORDER_ID", "STKBD", "STK_CODE", "SUB_ORDER_SN"]
+ACK_KEYS = ["t0", "t1"]
 
 
 # ---------------------------------------------------------------- topic
@@ -228,12 +239,12 @@ def log_payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def send_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per result row of every acknowledgement line."""
-    return oe.send_result_rows(_parsed_lines(spark, tables_dir))
+    return oe.send_result_rows(_parsed_lines(spark, tables_dir, keys=ACK_KEYS))
 
 
 def payload_quantity_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantity, price and notional of order requests as decimals."""
-    return oe.request_notional(_parsed_lines(spark, tables_dir, non_null_log=False))
+    return oe.request_notional(_parsed_lines(spark, tables_dir, non_null_log=False, keys=REQUEST_KEYS))
 
 
 def raw_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,49 +287,51 @@ def commit_ancestry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order rebuilt from its request, acknowledgement and fills."""
-    return orders.order_lifecycle(_parsed_lines(spark, tables_dir, non_null_log=False))
+    return orders.order_lifecycle(_parsed_lines(spark, tables_dir, non_null_log=False,
+                                                  keys=REQUEST_KEYS + FILL_KEYS + ACK_KEYS))
 
 
 def ack_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Acknowledgement latency of every order request."""
-    return orders.ack_latency(_parsed_lines(spark, tables_dir))
+    return orders.ack_latency(_parsed_lines(spark, tables_dir, keys=[]))
 
 
 def ack_latency_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile acknowledgement latency per host."""
-    return orders.latency_quantiles(orders.ack_latency(_parsed_lines(spark, tables_dir)))
+    return orders.latency_quantiles(orders.ack_latency(_parsed_lines(spark, tables_dir, keys=[])))
 
 
 def order_fill_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order: requested against filled quantity, time from the
     acknowledgement to the first fill, and whether it was rejected,
     unfilled, partly filled or filled."""
-    return orders.fill_status(_parsed_lines(spark, tables_dir, non_null_log=False))
+    return orders.fill_status(_parsed_lines(spark, tables_dir, non_null_log=False,
+                                              keys=REQUEST_KEYS + FILL_KEYS + ACK_KEYS))
 
 
 def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Acknowledgements with a non-zero return code and the gateway's message."""
-    return orders.rejected_requests(_parsed_lines(spark, tables_dir))
+    return orders.rejected_requests(_parsed_lines(spark, tables_dir, keys=ACK_KEYS))
 
 
 def fills_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill count, matched quantity and amount per capital account."""
-    return orders.fills_by_account(_parsed_lines(spark, tables_dir))
+    return orders.fills_by_account(_parsed_lines(spark, tables_dir, keys=FILL_KEYS))
 
 
 def fills_by_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filled volume, value and volume-weighted price per market and stock."""
-    return orders.fills_by_stock(_parsed_lines(spark, tables_dir))
+    return orders.fills_by_stock(_parsed_lines(spark, tables_dir, keys=FILL_KEYS))
 
 
 def top_accounts_by_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten capital accounts by order requests per local trading day."""
-    return orders.top_accounts_by_requests(_parsed_lines(spark, tables_dir))
+    return orders.top_accounts_by_requests(_parsed_lines(spark, tables_dir, keys=REQUEST_KEYS))
 
 
 def hot_accounts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capital accounts placing at least 1% of all order requests."""
-    return orders.hot_accounts(_parsed_lines(spark, tables_dir))
+    return orders.hot_accounts(_parsed_lines(spark, tables_dir, keys=REQUEST_KEYS))
 
 
 def order_events_by_board(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,7 +347,7 @@ def distinct_accounts_per_host_approx(spark: SparkSession, tables_dir: str) -> D
 
 def order_thread_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message ids, sub-order, batch and contract numbers linked into order threads."""
-    return components.order_threads(_parsed_lines(spark, tables_dir))
+    return components.order_threads(_parsed_lines(spark, tables_dir, keys=FILL_KEYS + ACK_KEYS))
 
 
 def collector_index_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,7 +367,7 @@ def host_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_type_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per local hour and log type, with an all-types total per hour."""
-    return line_stats.hourly_type_counts(_parsed_lines(spark, tables_dir, non_null_log=False))
+    return line_stats.hourly_type_counts(_parsed_lines(spark, tables_dir, non_null_log=False, keys=[]))
 
 
 def clock_skew_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,7 +392,7 @@ def _clock_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_time_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose header time cannot be read strictly, with the reason."""
-    return line_stats.time_parse_failures(_parsed_lines(spark, tables_dir, non_null_log=False))
+    return line_stats.time_parse_failures(_parsed_lines(spark, tables_dir, non_null_log=False, keys=[]))
 
 
 def payload_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

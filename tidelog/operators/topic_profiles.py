@@ -65,7 +65,7 @@ def unknown_envelope_keys(topic: DataFrame) -> DataFrame:
 def late_records(decoded: DataFrame, threshold_ms: int = 5000) -> DataFrame:
     """Decodable records that reached the broker more than ``threshold_ms``
     after collection."""
-    agent = epoch_ms(F.col("AGENT_TIMESTAMP"))
+    agent = envelope.strict_long(F.col("AGENT_TIMESTAMP"))
     kafka_ms = F.unix_millis(F.col("kafka_ts"))
     d = good_records(decoded).select(
         "kafka_partition", "kafka_offset",
@@ -82,7 +82,7 @@ def silent_hosts(decoded: DataFrame, quiet_ms: int = 1_800_000) -> DataFrame:
     the latest collection time of any host."""
     d = good_records(decoded).select(
         F.col("SOURCE_HOST").alias("source_host"),
-        epoch_ms(F.col("AGENT_TIMESTAMP")).alias("ms"),
+        envelope.strict_long(F.col("AGENT_TIMESTAMP")).alias("ms"),
         F.col("LOG").alias("log"),
     ).where(F.col("source_host").isNotNull() & F.col("ms").isNotNull())
     per = d.groupBy("source_host").agg(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidelog.functions.envelope import strict_long
 from tidelog.functions.times import epoch_ms
 from tidelog.sources.tables import read_table
 from tidelog.streaming.runner import DEFAULT_TRIGGER
@@ -63,7 +64,7 @@ def host_counts(decoded: DataFrame) -> DataFrame:
     good = good_records(decoded)
     return good.groupBy(F.col("SOURCE_HOST").alias("source_host")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.max(epoch_ms(F.col("AGENT_TIMESTAMP"))).alias("last_seen_ms"),
+        F.max(strict_long(F.col("AGENT_TIMESTAMP"))).alias("last_seen_ms"),
     )
 
 

@@ -221,3 +221,23 @@ def test_merge_is_idempotent(spark, scratch):
     assert spark.read.parquet(f"{scratch}/raw").count() == 3
     merge_into(spark, f"{scratch}/raw", cand.where("source_host IS NOT NULL"))
     assert spark.read.parquet(f"{scratch}/raw").count() == 3
+
+
+def test_commit_log_of_own_loads(spark, scratch):
+    from tidelog.operators import commits
+
+    src = f"{scratch}/topic"
+    store = RawStore(f"{scratch}/lake")
+    write_records(spark, src, 0, [envelope(i, host=f"h{i % 2}") for i in range(4)])
+    ingest.ingest_records(spark, src, store, available_now=True).await_termination()
+    write_records(spark, src, 4, [envelope(i) for i in range(4, 7)])
+    ingest.ingest_records(spark, src, store, available_now=True).await_termination()
+    raw = spark.read.parquet(store.current(spark).table)
+    log = sorted(commits.commit_log(raw).collect(), key=lambda r: r.commit_id)
+    assert len(log) == 2
+    assert log[0].parent_id is None and log[1].parent_id == log[0].commit_id
+    assert [json.loads(r.summary)["added-rows"] for r in log] == [4, 3]
+    assert log[0].committed_at < log[1].committed_at
+    # The derived log drives time travel on the library's own table.
+    assert commits.as_of(raw, commits.commit_log(raw), log[0].committed_at).count() == 4
+    assert commits.ancestry(commits.commit_log(raw), raw).where("depth = 1").count() == 1

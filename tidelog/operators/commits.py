@@ -108,3 +108,27 @@ def freshness(commits: DataFrame, raw: DataFrame) -> DataFrame:
         "newest_agent_ms",
         (F.unix_millis("committed_at") - F.col("newest_agent_ms")).alias("freshness_ms"),
     )
+
+
+def commit_log(raw: DataFrame, day_us: int = 86_400_000_000) -> DataFrame:
+    """The commit log of a raw table loaded by this library, whose
+    ``commit_id`` is each micro-batch's commit time in epoch microseconds:
+    one row per commit with its parent (the previous commit), commit time,
+    operation and a JSON summary of rows and hosts added. Parents are found
+    per day of commits and stitched across days, so no single task sees the
+    whole log."""
+    from tidelog.operators.sequence import with_previous
+
+    per = raw.where(F.col("commit_id").isNotNull()).groupBy("commit_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("source_host").alias("hosts")
+    )
+    per = per.withColumn("c", F.col("commit_id"))
+    linked = with_previous(per, [], ["commit_id"], ["c"], F.floor(F.col("commit_id") / day_us))
+    summary = F.to_json(F.struct(F.col("rows").alias("added-rows"), F.col("hosts").alias("hosts")))
+    return linked.select(
+        "commit_id",
+        F.col("prev_c").alias("parent_id"),
+        F.timestamp_micros("commit_id").alias("committed_at"),
+        F.lit("append").alias("operation"),
+        summary.alias("summary"),
+    )

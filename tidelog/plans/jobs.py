@@ -517,6 +517,17 @@ def ingest_topic_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(q.generation.table).select(*RAW_NAMES)
 
 
+def raw_commit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The commit log of a raw table this library loads: the topic is
+    loaded into a new raw table and its commits are listed with parent,
+    time and a summary of what each added."""
+    store = _fresh_store(spark, "raw_commit_log")
+    q = ingest.ingest_records(spark, table_path(tables_dir, "gateway_messages"), store, available_now=True,
+                              min_partitions=parallelism(spark))
+    q.await_termination()
+    return commits.commit_log(spark.read.parquet(q.generation.table))
+
+
 def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine written by a load of the topic."""
     store = _fresh_store(spark, "ingest")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidelog.functions import envelope
-from tidelog.schemas import RAW_NAMES, RAW_RECORD
+from tidelog.schemas import RAW_RECORD
 from tidelog.operators.rows import good_records
 
 
@@ -59,7 +59,3 @@ def conform(df: DataFrame, record: T.StructType = RAW_RECORD) -> DataFrame:
     if problems:
         raise SchemaMismatch("; ".join(problems))
     return df.select(*[F.col(f.name) for f in record.fields])
-
-
-def raw_nine(df: DataFrame) -> DataFrame:
-    return df.select(*RAW_NAMES)

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions import envelope
 from tidelog.schemas import ENVELOPE_KEYS, RAW, RAW_COLUMNS, RAW_WITH_COMMIT
-from tidelog.sources.tables import read_stream
 from tidelog.streaming.ingest import IngestQuery, commit_stamp, start_ingest
 from tidelog.streaming.lake import Generation
 from tidelog.streaming.runner import DEFAULT_TRIGGER, start_file_sink
@@ -117,7 +116,3 @@ def append_to_existing(
     new = envelope.decode_raw(topic, "value").withColumn("commit_id", commit_stamp())
     return start_file_sink(old.unionByName(new), location, checkpoint, trigger=trigger,
                            available_now=available_now)
-
-
-def existing_stream(spark: SparkSession, location: str) -> DataFrame:
-    return read_stream(spark, location, RAW_WITH_COMMIT)

@@ -241,3 +241,25 @@ def test_commit_log_of_own_loads(spark, scratch):
     # The derived log drives time travel on the library's own table.
     assert commits.as_of(raw, commits.commit_log(raw), log[0].committed_at).count() == 4
     assert commits.ancestry(commits.commit_log(raw), raw).where("depth = 1").count() == 1
+
+
+def test_resume_from_committed_offsets_twice(spark, scratch):
+    import datetime as dt2
+
+    src = f"{scratch}/topic"
+    write_records(spark, src, 0, [envelope(i) for i in range(5)] + ["bad"])
+    # Made-up commit history: the loader had read offsets 0 and 1.
+    offsets = spark.createDataFrame(
+        [("ods_loader", "topic", 0, 2, dt2.datetime(2024, 3, 4), None)],
+        "group_id string, topic string, kafka_partition int, committed_offset long, committed_at timestamp, metadata string")
+    gen = RawStore(f"{scratch}/lake").current(spark)
+    ingest.resume_from_committed(spark, src, offsets, "ods_loader", gen)
+    got = sorted(r.kafka_offset for r in spark.read.parquet(gen.table).collect())
+    assert got == [2, 3, 4]
+    committed = spark.read.parquet(gen.offsets).collect()
+    assert [(r.kafka_partition, r.committed_offset) for r in committed] == [(0, 6)]
+    # A later load with new records starts after the committed position.
+    write_records(spark, src, 6, [envelope(6)])
+    ingest.resume_from_committed(spark, src, offsets, "ods_loader", gen)
+    got = sorted(r.kafka_offset for r in spark.read.parquet(gen.table).collect())
+    assert got == [2, 3, 4, 6]

@@ -534,7 +534,7 @@ def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = ingest.ingest_records(spark, table_path(tables_dir, "gateway_messages"), store, available_now=True,
                               min_partitions=parallelism(spark))
     q.await_termination()
-    return spark.read.parquet(q.generation.quarantine)
+    return spark.read.parquet(q.generation.quarantine).select(*ingest.QUARANTINE_COLUMNS)
 
 
 def checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,16 +61,25 @@ def order_lifecycle(lines: DataFrame, requested_qty: bool = False) -> DataFrame:
     """Each order (message id of a request) with its earliest request,
     earliest acknowledgement and the fills of its sub-order number. With
     ``requested_qty`` the request's quantity (key 38, as a decimal) is
-    added."""
+    added.
+
+    Requests and acknowledgements group by message id, fills by sub-order
+    number; both groupings run as one aggregation over a tagged key, so
+    the lines are read and shuffled once and both halves come from the
+    same aggregate.
+    """
     tie = ("source_host", "file_path", "position")
-    typed = lines.where(F.col("log_type").isin("recv", "send"))
-    is_recv = F.col("log_type") == "recv"
+    t = F.col("log_type")
+    fields = F.col("fields")
+    is_fill = (t == "pub1") & fields.isNotNull() & fields.getItem("SUB_ORDER_SN").isNotNull()
+    tag = F.when(t.isin("recv", "send"), F.lit("msg")).when(is_fill, F.lit("sub"))
+    key = F.when(t.isin("recv", "send"), F.col("message_id")).otherwise(fields.getItem("SUB_ORDER_SN"))
     req = F.struct(
         _earliest(F.col("time_ms"), *tie).alias("k"),
         F.col("time_ms").alias("ms"),
-        F.col("fields").getItem("8920").alias("cap_acc"),
-        F.col("fields").getItem("625").alias("market"),
-        loglines.decimal_text(F.col("fields").getItem("38"), 38, 3).alias("qty"),
+        fields.getItem("8920").alias("cap_acc"),
+        fields.getItem("625").alias("market"),
+        loglines.decimal_text(fields.getItem("38"), 38, 3).alias("qty"),
     )
     ack = F.struct(
         _earliest(F.col("time_ms"), *tie).alias("k"),
@@ -78,42 +87,45 @@ def order_lifecycle(lines: DataFrame, requested_qty: bool = False) -> DataFrame:
         F.get(F.col("t0"), 0).getItem("8817").alias("return_code"),
         F.get(F.col("t1"), 0).getItem("9107").alias("suborderno"),
     )
-    orders = (
-        typed.groupBy("message_id")
-        .agg(F.min(F.when(is_recv, req)).alias("r"), F.min(F.when(~is_recv, ack)).alias("a"))
-        .where(F.col("r").isNotNull())
-        .select(
-            "message_id",
-            F.col("r.cap_acc").alias("cap_acc"),
-            F.col("r.market").alias("market"),
-            F.col("r.ms").alias("request_ms"),
-            F.col("a.ms").alias("ack_ms"),
-            F.col("a.return_code").alias("return_code"),
-            F.col("a.suborderno").alias("suborderno"),
-            F.col("r.qty").alias("requested_qty"),
-        )
+    qty = loglines.decimal_text(fields.getItem("MATCHED_QTY"), 38, 3)
+    tagged = lines.select(tag.alias("_tag"), key.alias("_key"), req.alias("_req"), ack.alias("_ack"),
+                          qty.alias("_qty"), "log_type", "time_ms")
+    both = tagged.where(F.col("_tag").isNotNull()).groupBy("_tag", "_key").agg(
+        F.min(F.when(F.col("log_type") == "recv", F.col("_req"))).alias("r"),
+        F.min(F.when(F.col("log_type") == "send", F.col("_ack"))).alias("a"),
+        F.count(F.when(F.col("_tag") == "sub", 1)).alias("fill_count"),
+        F.sum(F.when(F.col("_tag") == "sub", F.col("_qty"))).alias("filled_qty"),
+        F.min(F.when(F.col("_tag") == "sub", F.col("time_ms"))).alias("first_fill_ms"),
+        F.max(F.when(F.col("_tag") == "sub", F.col("time_ms"))).alias("last_fill_ms"),
     )
-    fills = (
-        lines.where((F.col("log_type") == "pub1") & F.col("fields").isNotNull())
-        .select(
-            F.col("fields").getItem("SUB_ORDER_SN").alias("fill_sub"),
-            F.col("time_ms"),
-            loglines.decimal_text(F.col("fields").getItem("MATCHED_QTY"), 38, 3).alias("qty"),
-        )
-        .where(F.col("fill_sub").isNotNull())
-        .groupBy("fill_sub")
-        .agg(
-            F.count(F.lit(1)).alias("fill_count"),
-            F.sum("qty").alias("filled_qty"),
-            F.min("time_ms").alias("first_fill_ms"),
-            F.max("time_ms").alias("last_fill_ms"),
-        )
+    # Both halves filter on aggregate results (not on the grouping key,
+    # which would be pushed below the aggregation and split the plan), so
+    # they share one aggregation and its shuffle.
+    orders = both.where(F.col("r").isNotNull()).select(
+        F.col("_key").alias("message_id"),
+        F.col("r.cap_acc").alias("cap_acc"),
+        F.col("r.market").alias("market"),
+        F.col("r.ms").alias("request_ms"),
+        F.col("a.ms").alias("ack_ms"),
+        F.col("a.return_code").alias("return_code"),
+        F.col("a.suborderno").alias("suborderno"),
+        F.col("r.qty").alias("requested_qty"),
+    )
+    fills = both.where(F.col("fill_count") > 0).select(
+        F.col("_key").alias("fill_sub"), "fill_count", "filled_qty", "first_fill_ms", "last_fill_ms"
+    )
+    # Orders without a sub-order number match no fill. Their join key is
+    # their own message id, flagged so it can never equal a fill's key;
+    # this spreads them over the shuffle instead of piling NULLs into one
+    # reducer.
+    keyed = orders.withColumn("_k_none", F.col("suborderno").isNull()).withColumn(
+        "_k", F.coalesce(F.col("suborderno"), F.col("message_id"))
     )
-    # Orders without a sub-order number match no fill; keeping them out of
-    # the join stops their NULL keys from piling into one reducer.
-    keyed = orders.where(F.col("suborderno").isNotNull())
-    joined = keyed.join(fills, keyed["suborderno"] == fills["fill_sub"], "left").unionByName(
-        orders.where(F.col("suborderno").isNull()), allowMissingColumns=True
+    fills = fills.withColumn("_k_none", F.lit(False))
+    joined = keyed.join(
+        fills,
+        (keyed["_k_none"] == fills["_k_none"]) & (keyed["_k"] == fills["fill_sub"]),
+        "left",
     )
     out = joined.select(
         "message_id",

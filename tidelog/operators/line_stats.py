@@ -3,7 +3,7 @@ clock skew, unreadable times and line-shape templates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.functions import loglines
@@ -15,7 +15,12 @@ from tidelog.operators.rows import keep_rows
 def payload_key_profile(lines: DataFrame) -> DataFrame:
     """Per log type and payload key: lines carrying the key (once per line)
     and the share of that type's lines with a parsable payload. Keys of an
-    acknowledgement's t0/t1 rows count as ``t0.KEY`` and ``t1.KEY``."""
+    acknowledgement's t0/t1 rows count as ``t0.KEY`` and ``t1.KEY``.
+
+    Each line also yields one NULL key, which counts the type's lines in
+    the same aggregation; a window over the small aggregated table turns it
+    into the denominator, so the lines are parsed once.
+    """
     parsed = lines.where(F.col("fields").isNotNull())
     top = F.map_keys("fields")
 
@@ -26,14 +31,13 @@ def payload_key_profile(lines: DataFrame) -> DataFrame:
     keys = F.when(
         F.col("log_type") == "send", F.concat(top, nested("t0"), nested("t1"))
     ).otherwise(top)
-    per_line = parsed.select(
-        "log_type", F.explode(F.array_distinct(keys)).alias("payload_key")
-    )
+    with_total = F.concat(F.array_distinct(keys), F.array(F.lit(None).cast("string")))
+    per_line = parsed.select("log_type", F.explode(with_total).alias("payload_key"))
     counts = per_line.groupBy("log_type", "payload_key").agg(F.count(F.lit(1)).alias("lines"))
-    totals = parsed.groupBy("log_type").agg(F.count(F.lit(1)).alias("_type_lines"))
-    # One row per log type: a tiny table next to the key counts.
-    out = counts.join(totals, "log_type")
-    return out.select(
+    w = Window.partitionBy("log_type")
+    total = F.max(F.when(F.col("payload_key").isNull(), F.col("lines"))).over(w)
+    out = counts.withColumn("_type_lines", total)
+    return out.where(F.col("payload_key").isNotNull()).select(
         "log_type", "payload_key", "lines", (F.col("lines") / F.col("_type_lines")).alias("coverage")
     )
 
@@ -123,13 +127,15 @@ def template_clusters(raw: DataFrame, rare_share: float = 0.001) -> DataFrame:
         "index", "source_host", "log_type",
         line_shape(F.col("log"), F.col("_header"), F.col("fields")).alias("template"),
     )
-    total = total_as_scalar(shaped)
     agg = shaped.groupBy("template").agg(
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("source_host").alias("hosts"),
         F.min("log_type").alias("log_type"),
         F.min("index").alias("example_index"),
     )
+    # The total comes from the aggregated templates, not a second pass over
+    # the masked lines.
+    total = total_as_scalar(agg, "lines")
     return agg.select(
         F.xxhash64("template").alias("template_id"),
         "template",

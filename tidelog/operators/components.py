@@ -17,16 +17,19 @@ from pyspark.sql import functions as F
 from tidelog.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """``edges(src, dst)`` and ``nodes(node)`` (string ids) to
     ``(node, component)`` where ``component`` is the smallest node id of the
     node's connected component. Rounds run until no label changes; labels
-    only decrease, so this always ends."""
+    only decrease, so this always ends. ``seed(node, label)`` may start
+    nodes at any id of their own component (every node must appear)."""
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).where(F.col("src") != F.col("dst")).distinct()
     both = cut_lineage(both)
-    labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    if seed is None:
+        seed = nodes.select("node").distinct().withColumn("label", F.col("node"))
+    labels = cut_lineage(seed.select("node", "label"))
     while True:
         offers = both.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
             F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")
@@ -82,12 +85,16 @@ def thread_nodes(lines: DataFrame) -> DataFrame:
 def order_threads(lines: DataFrame) -> DataFrame:
     """One row per order-thread node: kind, value, the component's smallest
     ``kind:value`` id and the component's node count."""
-    # Written once: both the node list and the edges are read from it.
+    # Written once: the nodes, the edges and the seed labels are read from it.
     groups = cut_lineage(thread_nodes(lines))
     nodes = groups.select(F.explode("nodes").alias("node")).distinct()
     # A star per group connects all its nodes.
     edges = groups.select(F.col("nodes")[0].alias("src"), F.explode("nodes").alias("dst"))
-    comp = connected_components(edges, nodes)
+    # Every node starts at the smallest node of any group it is in.
+    seed = groups.select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("m")).groupBy(
+        "node"
+    ).agg(F.min("m").alias("label"))
+    comp = connected_components(edges, nodes, seed)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     out = comp.join(sizes, "component")
     kind = F.substring_index("node", ":", 1)

@@ -98,7 +98,7 @@ def _pattern_regex(pattern: str) -> str:
 
 def payload_text(log: Column, header: Column) -> Column:
     """The text from the first '{' after the header to the last '}'."""
-    rest = F.substring(log, F.length(header) + 1, 1 << 30)
+    rest = F.substr(log, F.length(header) + 1)
     first = F.instr(rest, "{")
     last_from_end = F.instr(F.reverse(rest), "}")
     last = F.length(rest) - last_from_end + 1

@@ -43,3 +43,76 @@ def test_order_events_keep_rows(spark, logs):
     out = oe.order_events(df)
     assert out.count() == len(logs)
     assert out.columns[:8] == [c for c in RAW_NAMES if c != "log"]
+
+
+import json as _json
+
+from tidelog.operators import records
+from tidelog.schemas import ENVELOPE_KEYS, TOPIC_RECORD
+
+ENV_KEYS = ENVELOPE_KEYS + [k.lower() for k in ENVELOPE_KEYS] + ["EXTRA"]
+STRING = st.one_of(st.none(), st.text(max_size=12))
+NUM = st.one_of(st.none(), st.integers(-2**40, 2**40), st.integers(-99, 99).map(str),
+                st.floats(allow_nan=False, allow_infinity=False, width=32), st.booleans(), st.text(max_size=3))
+
+
+@st.composite
+def envelope_text(draw):
+    obj = {}
+    for k in draw(st.lists(st.sampled_from(ENV_KEYS), unique=True, max_size=8)):
+        obj[k] = draw(NUM) if k == "NUM" else draw(STRING)
+    text = _json.dumps(obj, ensure_ascii=draw(st.booleans()))
+    change = draw(st.sampled_from(["none", "none", "cut", "array", "tail", "space", "scalar"]))
+    if change == "cut" and len(text) > 2:
+        text = text[: draw(st.integers(1, len(text) - 1))]
+    elif change == "array":
+        text = "[" + text + "]"
+    elif change == "tail":
+        text = text + " x"
+    elif change == "space":
+        text = " \n" + text + "\t "
+    elif change == "scalar":
+        text = _json.dumps(draw(STRING))
+    return text
+
+
+def strict_reading(text):
+    """Expected decoding by a strict JSON reader (made-up inputs only)."""
+    def no_constants(name):
+        raise ValueError(name)
+    try:
+        obj = _json.loads(text, parse_constant=no_constants)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    out = []
+    for k in ENVELOPE_KEYS:
+        v = obj.get(k)
+        if k == "NUM":
+            if isinstance(v, bool) or v is None:
+                v = None
+            elif isinstance(v, int):
+                v = v if -2**31 <= v < 2**31 else None
+            elif isinstance(v, str) and v.strip() == v and v.lstrip("+-").isdigit() and v.count("-") + v.count("+") <= 1 and v[0] in "+-0123456789" and v.isascii():
+                v = int(v) if -2**31 <= int(v) < 2**31 else None
+            else:
+                v = None
+        out.append(v)
+    return tuple(out)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(envelope_text(), min_size=1, max_size=60))
+def test_decoding_matches_a_strict_reader(spark, texts):
+    import datetime as dt
+
+    rows = [("t", 0, i, dt.datetime(2024, 3, 4), None, v) for i, v in enumerate(texts)]
+    got = records.decode_topic(spark.createDataFrame(rows, TOPIC_RECORD)).orderBy("kafka_offset").collect()
+    for text, r in zip(texts, got):
+        want = strict_reading(text)
+        if want is None:
+            assert r.is_bad and r.corrupt == text, text
+        else:
+            assert not r.is_bad, text
+            assert tuple(r[k] for k in ENVELOPE_KEYS) == want, text

@@ -116,3 +116,57 @@ def test_decoding_matches_a_strict_reader(spark, texts):
         else:
             assert not r.is_bad, text
             assert tuple(r[k] for k in ENVELOPE_KEYS) == want, text
+
+
+import re as _re
+
+from tidelog.functions import loglines
+
+_HEADER = _re.compile(r"^\[(\d{8} \d{9,})\] \[ *([^\]]*)\] \[([^\]]*)\] \[([^\]]*)\] \[ *([^\]]*)\]", _re.ASCII)
+FIELD = st.text(alphabet=st.sampled_from(list("ab1 |[{}.:") + ["中"]), max_size=6)
+
+
+@st.composite
+def gateway_line(draw):
+    # Made-up gateway lines: real-looking headers with odd field contents.
+    day = draw(st.sampled_from(["20240304", "20240230", "00000000", "2024030"]))
+    ms = draw(st.sampled_from(["090007179", "090007179575", "0900071", "235959999"]))
+    head = f"[{day} {ms}] [{' ' * draw(st.integers(0, 3))}{draw(FIELD)}] [{draw(FIELD)}] [{draw(FIELD)}] [{' ' * draw(st.integers(0, 3))}{draw(FIELD)}]"
+    # Nested values come back as JSON text; Spark writes characters beyond
+    # the Basic Multilingual Plane there as escape pairs, so stay inside it.
+    bmp = st.text(alphabet=st.characters(max_codepoint=0xFFFF, exclude_categories=("Cs",)), max_size=4)
+    payload = _json.dumps(draw(st.dictionaries(st.sampled_from(["625", "8920", "t1", "x"]),
+                                               st.one_of(bmp, st.lists(st.dictionaries(st.sampled_from(["9107", "66"]), bmp), max_size=2)),
+                                               max_size=3)), ensure_ascii=False)
+    if draw(st.booleans()):
+        payload = payload[: draw(st.integers(0, len(payload)))]
+    prefix = draw(st.sampled_from(["", "", "﻿", "x"]))
+    return prefix + head + "  FR\x00AME" + payload + "\r\r\n"
+
+
+def python_reading(line):
+    m = _HEADER.match(line)
+    if not m:
+        return (None,) * 5 + (None,)
+    rest = line[m.end():]
+    first, last = rest.find("{"), rest.rfind("}")
+    obj = None
+    if first >= 0 and last > first:
+        try:
+            obj = _json.loads(rest[first:last + 1])
+        except ValueError:
+            obj = None
+    flat = None if not isinstance(obj, dict) else tuple(sorted(
+        (k, v if isinstance(v, str) else _json.dumps(v, ensure_ascii=False, separators=(",", ":"))) for k, v in obj.items()))
+    return m.groups() + (flat,)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(gateway_line(), min_size=1, max_size=60))
+def test_line_parsing_agrees_with_python(spark, logs):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(logs)], "i int, log string")
+    got = loglines.parse_lines(df).orderBy("i").collect()
+    for line, r in zip(logs, got):
+        want = python_reading(line)
+        flat = None if r.fields is None else tuple(sorted(r.fields.items()))
+        assert (r.time_text, r.peer, r.log_type, r.function_no, r.message_id, flat) == want, line

@@ -41,6 +41,42 @@ def ack_latency(lines: DataFrame) -> DataFrame:
     )
 
 
+def rejection_rates(lines: DataFrame) -> DataFrame:
+    """Per request host and local (UTC+8) day of the request: order
+    requests, how many were acknowledged, how many acknowledgements carried
+    a non-zero return code, and the rejected share of acknowledged ones.
+    Requests and acknowledgements meet in one aggregation per message id;
+    the earliest of each counts."""
+    t = F.col("log_type")
+    typed = lines.where(t.isin("recv", "send"))
+    code = F.get(F.col("t0"), 0).getItem("8817")
+    per = typed.groupBy("message_id").agg(
+        F.min(F.when(t == "recv", F.struct(
+            F.col("time_ms").isNull(), "time_ms", F.col("source_host").isNull(), "source_host",
+            "file_path", "position"))).alias("req"),
+        F.min(F.when(t == "send", F.struct(
+            F.col("time_ms").isNull(), "time_ms", "source_host", "file_path", "position",
+            code.alias("code")))).alias("ack"),
+    )
+    req = per.where(F.col("req").isNotNull() & F.col("req.time_ms").isNotNull())
+    rejected = F.col("ack.code").isNotNull() & (F.trim(F.col("ack.code")) != F.lit("0"))
+    days = req.select(
+        F.col("req.source_host").alias("source_host"),
+        loglines.local_day(F.col("req.time_ms")).alias("day"),
+        F.col("ack").isNotNull().alias("acked"),
+        rejected.alias("rejected"),
+    )
+    agg = days.groupBy("source_host", "day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(F.col("acked"), 1)).alias("acknowledged"),
+        F.count(F.when(F.col("rejected"), 1)).alias("rejected"),
+    )
+    return agg.withColumn(
+        "reject_rate",
+        F.when(F.col("acknowledged") > 0, F.col("rejected") / F.col("acknowledged")),
+    )
+
+
 def latency_quantiles(latency: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p95/p99 latency per host, with exact order counts.
     The quantile sketch's rank error is 1/accuracy of the host's orders."""

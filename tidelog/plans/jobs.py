@@ -309,6 +309,12 @@ def order_fill_status(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               keys=REQUEST_KEYS + FILL_KEYS + ACK_KEYS))
 
 
+def rejection_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, acknowledgements and rejections per request host and local
+    trading day, with the rejected share."""
+    return orders.rejection_rates(_parsed_lines(spark, tables_dir, keys=ACK_KEYS))
+
+
 def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Acknowledgements with a non-zero return code and the gateway's message."""
     return orders.rejected_requests(_parsed_lines(spark, tables_dir, keys=ACK_KEYS))

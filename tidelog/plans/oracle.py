@@ -342,6 +342,25 @@ s AS (SELECT message_id, min(time_ms) AS ack_ms FROM parsed
 SELECT r.message_id, r.source_host, r.request_ms, s.ack_ms, s.ack_ms - r.request_ms AS latency_ms
 FROM r JOIN s USING (message_id)"""
 
+REJECTION_RATES_SQL = f"""
+WITH {parsed(LINES_ONCE_NON_NULL)},
+r AS (SELECT message_id, arg_min(source_host, (time_ms, source_host IS NULL, source_host, file_path, "position")) AS host,
+        min(time_ms) AS ms
+      FROM parsed WHERE log_type = 'recv' AND time_ms IS NOT NULL GROUP BY message_id),
+s AS (SELECT message_id,
+        arg_min(json_extract_string(pj, '$.t0[0]."8817"'), (time_ms IS NULL, time_ms, source_host, file_path, "position")) AS code
+      FROM parsed WHERE log_type = 'send' GROUP BY message_id),
+sany AS (SELECT DISTINCT message_id FROM parsed WHERE log_type = 'send'),
+d AS (SELECT r.host AS source_host, CAST(to_timestamp((r.ms + 28800000) / 1000.0) AT TIME ZONE 'UTC' AS DATE) AS day,
+        sany.message_id IS NOT NULL AS acked,
+        coalesce(s.code IS NOT NULL AND trim(s.code) <> '0', false) AS rejected
+      FROM r LEFT JOIN sany USING (message_id) LEFT JOIN s USING (message_id))
+SELECT source_host, day, count(*) AS requests, count(*) FILTER (WHERE acked) AS acknowledged,
+  count(*) FILTER (WHERE rejected) AS rejected,
+  CASE WHEN count(*) FILTER (WHERE acked) > 0
+       THEN (count(*) FILTER (WHERE rejected)) / (count(*) FILTER (WHERE acked)) END AS reject_rate
+FROM d GROUP BY source_host, day"""
+
 REJECTED_REQUESTS_SQL = f"""
 WITH {parsed(LINES_ONCE_NON_NULL)}
 SELECT source_host, file_path, "position", message_id, time_ms,
@@ -608,6 +627,7 @@ ORACLE_SQL: dict[str, str] = {
     "commit_freshness": COMMIT_FRESHNESS_SQL,
     "ack_latency": ACK_LATENCY_SQL,
     "rejected_requests": REJECTED_REQUESTS_SQL,
+    "rejection_rates": REJECTION_RATES_SQL,
     "send_result_rows": SEND_RESULT_ROWS_SQL,
     "payload_quantity_decimal": PAYLOAD_QUANTITY_SQL,
     "fills_by_account": FILLS_BY_ACCOUNT_SQL,

@@ -124,3 +124,20 @@ def test_hot_accounts_threshold(spark):
     df = spark.createDataFrame(rows, "log_type string, fields map<string,string>")
     got = {r.cap_acc: (r.requests, r.share) for r in orders.hot_accounts(df).collect()}
     assert got == {"hot": (50, 0.05)}
+
+
+def test_rejection_rates_rules(spark):
+    # Made-up parsed lines: (host, file, position, type, message id, time, t0 rows).
+    day_ms = 1709514007000  # 2024-03-04 09:00:07 in UTC+8
+    rows = [
+        ("h1", "f", "1", "recv", "m1", day_ms, None), ("h1", "f", "2", "recv", "m1", None, None),
+        ("h1", "f", "3", "send", "m1", day_ms + 5, [{"8817": "0"}]),
+        ("h1", "f", "4", "recv", "m2", day_ms, None), ("h1", "f", "5", "send", "m2", day_ms + 9, [{"8817": " 5 "}]),
+        ("h1", "f", "6", "recv", "m3", day_ms, None),
+        ("h2", "f", "7", "recv", "m4", None, None), ("h2", "f", "8", "send", "m4", day_ms, [{"8817": "9"}]),
+    ]
+    df = spark.createDataFrame(rows, "source_host string, file_path string, position string, log_type string, "
+                                     "message_id string, time_ms long, t0 array<map<string,string>>")
+    got = [tuple(r) for r in orders.rejection_rates(df).collect()]
+    import datetime as dt
+    assert got == [("h1", dt.date(2024, 3, 4), 3, 2, 1, 0.5)]

@@ -46,7 +46,8 @@ def ancestry(commits: DataFrame, raw: DataFrame) -> DataFrame:
     resolves in log2(d) rounds. A chain stops at a commit with no parent or
     whose parent is not in the log. Commits that never reach such a root
     lie on or lead into a cycle and get NULLs. Each round's result is
-    checkpointed so the plan does not grow with the rounds.
+    written to a table under the checkpoint folder, so the plan does not
+    grow with the rounds.
     """
     c = commits.select("commit_id", "parent_id").dropDuplicates(["commit_id"])
     ids = c.select(F.col("commit_id").alias("pid"))

@@ -4,9 +4,9 @@ Min-label propagation with pointer jumping: every round each node takes the
 smallest label among itself and its neighbours, then jumps to its label's
 label. Labels only decrease, and jumping halves the distance to the
 component's minimum, so rounds grow with the logarithm of the component
-diameter. Each round is a pair of joins and one aggregation; the state is
-checkpointed every round so the plan stays short and survives lost
-executors.
+diameter. Each round is a pair of joins and one aggregation; the labels are
+written to a table under the checkpoint folder every round, so the plan
+stays short and a lost executor never replays earlier rounds.
 """
 
 from __future__ import annotations

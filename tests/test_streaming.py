@@ -263,3 +263,37 @@ def test_resume_from_committed_offsets_twice(spark, scratch):
     ingest.resume_from_committed(spark, src, offsets, "ods_loader", gen)
     got = sorted(r.kafka_offset for r in spark.read.parquet(gen.table).collect())
     assert got == [2, 3, 4, 6]
+
+
+def test_late_records_still_update_their_minute(spark, scratch):
+    src = f"{scratch}/topic"
+    log, ck = f"{scratch}/changelog", f"{scratch}/ck"
+    minute = 60_000
+
+    def run(offset, times_ms):
+        write_records(spark, src, offset, [envelope(offset + k, agent_ms=t) for k, t in enumerate(times_ms)])
+        decoded = records.decode_topic(records_stream(spark, src))
+        finish(state.start_changelog(state.host_minute_counts(decoded), log, ck, available_now=True))
+        rows = state.current_state(spark, log, ["source_host", "window_start"]).collect()
+        return {r.window_start.minute: r.records for r in rows}
+
+    base = 1709514000000  # 2024-03-04 01:00:00 UTC
+    assert run(0, [base + 10 * minute + 1]) == {10: 1}
+    assert run(1, [base + 20 * minute]) == {10: 1, 20: 1}
+    # A record collected long before the latest one still counts in its minute.
+    assert run(2, [base + 10 * minute + 2]) == {10: 2, 20: 1}
+
+
+def test_topic_start_positions(spark, scratch):
+    from tidelog.sources.topic import records_batch
+
+    src = f"{scratch}/topic"
+    write_records(spark, src, 0, ["a", "b", "c"], partition=0)
+    write_records(spark, src, 0, ["d", "e"], partition=1)
+    got = lambda df: sorted((r.kafka_partition, r.kafka_offset) for r in df.collect())
+    assert got(records_batch(spark, src, {0: 1})) == [(0, 1), (0, 2), (1, 0), (1, 1)]
+    latest = records_stream(spark, src, "latest")
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    write_records(spark, src, 3, ["f"], partition=0)
+    finish(start_file_sink(latest, out, ck, available_now=True))
+    assert got(spark.read.parquet(out)) == [(0, 3)]

@@ -297,3 +297,16 @@ def test_topic_start_positions(spark, scratch):
     write_records(spark, src, 3, ["f"], partition=0)
     finish(start_file_sink(latest, out, ck, available_now=True))
     assert got(spark.read.parquet(out)) == [(0, 3)]
+
+
+def test_kafka_source_layout_or_clear_error(spark):
+    from pyspark.errors import AnalysisException
+
+    from tidelog.sources.topic import kafka_stream
+
+    try:
+        df = kafka_stream(spark, "localhost:9092", "ods_gateway_log", start={0: 5}, min_partitions=8)
+    except AnalysisException as e:
+        assert "kafka" in str(e).lower()
+        return
+    assert df.columns == [f.name for f in TOPIC_RECORD.fields]

@@ -310,3 +310,29 @@ def test_kafka_source_layout_or_clear_error(spark):
         assert "kafka" in str(e).lower()
         return
     assert df.columns == [f.name for f in TOPIC_RECORD.fields]
+
+
+def test_landing_folder_reads_each_file_once(spark, scratch):
+    from tidelog.streaming.loads import ingest_landing_folder
+
+    folder = f"{scratch}/incoming"
+    store = RawStore(f"{scratch}/lake")
+
+    def drop_file(name, lines):
+        import os
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+
+    def load():
+        q = ingest_landing_folder(spark, folder, store.current(spark), available_now=True)
+        q.await_termination()
+        return sorted(int(r["index"]) for r in spark.read.parquet(q.generation.table).collect())
+
+    drop_file("a.json", [envelope(0), envelope(1), "", "not json"])
+    assert load() == [0, 1]
+    assert load() == [0, 1]
+    drop_file("b.json", [envelope(2)])
+    assert load() == [0, 1, 2]
+    reasons = sorted(r.reason for r in spark.read.parquet(store.current(spark).quarantine).collect())
+    assert reasons == ["empty", "not_json"]

@@ -132,11 +132,9 @@ def gateway_line(draw):
     day = draw(st.sampled_from(["20240304", "20240230", "00000000", "2024030"]))
     ms = draw(st.sampled_from(["090007179", "090007179575", "0900071", "235959999"]))
     head = f"[{day} {ms}] [{' ' * draw(st.integers(0, 3))}{draw(FIELD)}] [{draw(FIELD)}] [{draw(FIELD)}] [{' ' * draw(st.integers(0, 3))}{draw(FIELD)}]"
-    # Nested values come back as JSON text; Spark writes characters beyond
-    # the Basic Multilingual Plane there as escape pairs, so stay inside it.
-    bmp = st.text(alphabet=st.characters(max_codepoint=0xFFFF, exclude_categories=("Cs",)), max_size=4)
+    text = st.text(max_size=4)
     payload = _json.dumps(draw(st.dictionaries(st.sampled_from(["625", "8920", "t1", "x"]),
-                                               st.one_of(bmp, st.lists(st.dictionaries(st.sampled_from(["9107", "66"]), bmp), max_size=2)),
+                                               st.one_of(text, st.lists(st.dictionaries(st.sampled_from(["9107", "66"]), text), max_size=2)),
                                                max_size=3)), ensure_ascii=False)
     if draw(st.booleans()):
         payload = payload[: draw(st.integers(0, len(payload)))]
@@ -156,11 +154,19 @@ def python_reading(line):
             obj = _json.loads(rest[first:last + 1])
         except ValueError:
             obj = None
-    flat = None if not isinstance(obj, dict) else tuple(sorted(
-        (k, v if isinstance(v, str) else _json.dumps(v, ensure_ascii=False, separators=(",", ":"))) for k, v in obj.items()))
+    flat = None if not isinstance(obj, dict) else tuple(sorted(obj.items(), key=lambda kv: kv[0]))
     return m.groups() + (flat,)
 
 
+def as_values(fields, nested_keys):
+    """Spark's string map with nested values read back as JSON values:
+    their text may escape characters differently, their value may not."""
+    if fields is None:
+        return None
+    return tuple(sorted(((k, _json.loads(v) if k in nested_keys else v) for k, v in fields.items()),
+                        key=lambda kv: kv[0]))
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(gateway_line(), min_size=1, max_size=60))
 def test_line_parsing_agrees_with_python(spark, logs):
@@ -168,5 +174,6 @@ def test_line_parsing_agrees_with_python(spark, logs):
     got = loglines.parse_lines(df).orderBy("i").collect()
     for line, r in zip(logs, got):
         want = python_reading(line)
-        flat = None if r.fields is None else tuple(sorted(r.fields.items()))
+        nested = {k for k, v in (want[5] or ()) if not isinstance(v, str)}
+        flat = as_values(r.fields, nested)
         assert (r.time_text, r.peer, r.log_type, r.function_no, r.message_id, flat) == want, line

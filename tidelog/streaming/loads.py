@@ -4,6 +4,8 @@ a decoded stream to a table that already has rows."""
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,9 +61,12 @@ def declare_topic_source(topic: DataFrame, name: str) -> str:
 
 
 def create_raw_table(spark: SparkSession, qualified: str, location: str) -> None:
-    """Create the raw table (and its namespace) if absent; never drop it."""
+    """Create the raw table (and its namespace) if absent; never drop it.
+    The namespace lives beside the table's location, on the same storage,
+    not in the session's default warehouse."""
     db = qualified.rsplit(".", 1)[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    db_location = f"{posixpath.dirname(location.rstrip('/'))}/{db.replace('.', '_')}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{db_location}'")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING parquet LOCATION '{location}'")
 

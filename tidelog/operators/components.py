@@ -1,12 +1,13 @@
 """Connected components of a large graph with DataFrames.
 
-Min-label propagation with pointer jumping: every round each node takes the
-smallest label among itself and its neighbours, then jumps to its label's
-label. Labels only decrease, and jumping halves the distance to the
-component's minimum, so rounds grow with the logarithm of the component
-diameter. Each round is a pair of joins and one aggregation; the labels are
-written to a table under the checkpoint folder every round, so the plan
-stays short and a lost executor never replays earlier rounds.
+Each round hooks every node to its smallest neighbour, follows the hooks to
+their ends and contracts the graph to those ends. An end is smaller than all
+its neighbours, so no two ends are linked and every round at least halves the
+nodes that still have links; finished components leave the work. Hooks are
+found by an aggregation that combines before its shuffle. The joins look up a
+table with one row for each node, so a node with very many links is a skewed
+side that adaptive execution can split. Every step is written to a table under
+the checkpoint folder: plans stay short and a lost executor replays no round.
 """
 
 from __future__ import annotations
@@ -17,39 +18,50 @@ from pyspark.sql import functions as F
 from tidelog.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, seed: DataFrame | None = None) -> DataFrame:
-    """``edges(src, dst)`` and ``nodes(node)`` (string ids) to
-    ``(node, component)`` where ``component`` is the smallest node id of the
-    node's connected component. Rounds run until no label changes; labels
-    only decrease, so this always ends. ``seed(node, label)`` may start
-    nodes at any id of their own component (every node must appear)."""
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
-    both = cut_lineage(both)
-    if seed is None:
-        seed = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    labels = cut_lineage(seed.select("node", "label"))
+def _follow(hooks: DataFrame) -> DataFrame:
+    """``hooks(node, up)`` with every node hooked to the end of its chain."""
     while True:
-        offers = both.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")
-        )
-        own = labels.select("node", "label", F.col("label").alias("old"))
-        lowered = own.unionByName(offers).groupBy("node").agg(
-            F.min("label").alias("label"), F.min("old").alias("old")
-        )
-        hop = lowered.select(F.col("node").alias("label"), F.col("label").alias("label2"))
-        jumped = lowered.join(hop, "label", "left").select(
-            "node",
-            F.least("label", F.coalesce("label2", "label")).alias("label"),
-            "old",
-        )
-        # The round's result is written once; the change count reads it back.
-        jumped = cut_lineage(jumped.withColumn("changed", F.col("label") != F.col("old")))
-        labels = jumped.select("node", "label")
-        if jumped.where("changed").limit(1).count() == 0:
+        above = hooks.select(F.col("node").alias("up"), F.col("up").alias("top"))
+        hooks = cut_lineage(hooks.join(above, "up", "left").select(
+            "node", F.coalesce("top", "up").alias("up"), F.col("top").isNotNull().alias("moved")
+        ))
+        if hooks.where("moved").isEmpty():
+            return hooks.select("node", "up")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``edges(src, dst)`` to ``(node, component)`` for every node that isn't
+    the smallest of its component, with the component's smallest node."""
+    links = edges.select("src", "dst").where("src != dst")
+    links = cut_lineage(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    levels = []
+    while True:
+        hooks = links.groupBy("src").agg(F.min("dst").alias("up")).where("up < src")
+        hooks = cut_lineage(hooks.withColumnRenamed("src", "node"))
+        if hooks.isEmpty():
             break
-    return labels.withColumnRenamed("label", "component")
+        hooks = _follow(hooks)
+        levels.append(hooks)
+        for end in ("src", "dst"):
+            links = links.join(hooks.withColumnRenamed("node", end), end, "left").withColumn(
+                end, F.coalesce("up", end)).drop("up")
+        links = cut_lineage(links.where("src != dst").distinct())
+    labels = levels.pop() if levels else hooks
+    while levels:
+        # A node is hooked in one round only; its end may be hooked in a later one.
+        above = labels.select(F.col("node").alias("up"), F.col("up").alias("top"))
+        lower = levels.pop().join(above, "up", "left").select("node", F.coalesce("top", "up").alias("up"))
+        labels = cut_lineage(lower.unionByName(labels))
+    return labels.withColumnRenamed("up", "component")
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``edges(src, dst)`` and ``nodes(node)`` to ``(node, component)`` for
+    every distinct node, where ``component`` is the smallest node id of the
+    node's connected component. Ids are of any type that has an order."""
+    return nodes.select("node").distinct().join(component_labels(edges), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
 
 
 def thread_nodes(lines: DataFrame) -> DataFrame:
@@ -85,16 +97,12 @@ def thread_nodes(lines: DataFrame) -> DataFrame:
 def order_threads(lines: DataFrame) -> DataFrame:
     """One row per order-thread node: kind, value, the component's smallest
     ``kind:value`` id and the component's node count."""
-    # Written once: the nodes, the edges and the seed labels are read from it.
+    # Written once: the nodes and the edges are read from it.
     groups = cut_lineage(thread_nodes(lines))
-    nodes = groups.select(F.explode("nodes").alias("node")).distinct()
+    nodes = groups.select(F.explode("nodes").alias("node"))
     # A star per group connects all its nodes.
-    edges = groups.select(F.col("nodes")[0].alias("src"), F.explode("nodes").alias("dst"))
-    # Every node starts at the smallest node of any group it is in.
-    seed = groups.select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("m")).groupBy(
-        "node"
-    ).agg(F.min("m").alias("label"))
-    comp = connected_components(edges, nodes, seed)
+    edges = groups.select(F.array_min("nodes").alias("src"), F.explode("nodes").alias("dst"))
+    comp = cut_lineage(connected_components(edges, nodes))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     out = comp.join(sizes, "component")
     kind = F.substring_index("node", ":", 1)

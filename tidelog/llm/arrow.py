@@ -2,11 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def map_column(
+    rows: DataFrame, column: str, prepare: Callable[[], Callable[[pa.Array], list]], result: str, keep: bool = True
+) -> DataFrame:
+    """``rows`` with the ``result`` columns (DDL) that a function makes of one
+    column's Arrow batches. ``prepare`` gives that function, once for each
+    task. Other columns stay as they are, whatever their names and types, and
+    the column itself stays if ``keep``; only those with a result's name go."""
+    results = T.StructType.fromDDL(result)
+    taken = {c.lower() for c in results.names} | (set() if keep else {column.lower()})
+    others = [c for c in rows.columns if c.lower() not in taken]
+    row = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
+    packed = rows.select(F.col(f"`{column}`").alias("value"), row.alias("row"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = prepare()
+        for batch in batches:
+            if len(batch):
+                yield pa.RecordBatch.from_arrays([batch["row"], *function(batch["value"])], ["row", *results.names])
+
+    mapped = packed.mapInArrow(run, T.StructType([packed.schema["row"], *results]))
+    return mapped.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(others)], *results.names)
 
 
 def texts(column: pa.Array) -> list[str]:
@@ -24,6 +50,19 @@ def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
+def portions(texts_: list[str], limit: int = 1 << 20) -> Iterator[list[str]]:
+    """The texts in runs of about ``limit`` characters."""
+    run, size = [], 0
+    for text in texts_:
+        run.append(text)
+        size += len(text)
+        if size >= limit:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
 def pieces(data: np.ndarray, offsets: np.ndarray, limit: int, overlap: int) -> Iterator[tuple]:
     """The rows' bytes in portions of about ``limit`` bytes, so that memory
     doesn't depend on the batch. A longer row is cut; its parts share
@@ -45,3 +84,39 @@ def pieces(data: np.ndarray, offsets: np.ndarray, limit: int, overlap: int) -> I
 def _portion(data: np.ndarray, parts: list[tuple]) -> tuple:
     begin, end, row, offset = map(np.array, zip(*parts))
     return np.concatenate([data[a:b] for a, b, *_ in parts]), np.cumsum(end - begin), row, offset
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Runs of rows with equal keys, from batches that are sorted by them.
+    Key columns hold no nulls."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        columns = [batch[k].to_numpy(zero_copy_only=False) for k in keys]
+        cut = np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1
+        if held and any(held[-1][k][-1].as_py() != c[0] for k, c in zip(keys, columns)):
+            yield pa.Table.from_batches(held)
+            held = []
+        bounds = [0, *cut.tolist(), len(batch)]
+        for a, b in zip(bounds, bounds[1:]):
+            held.append(batch.slice(a, b - a))
+            if b < len(batch):
+                yield pa.Table.from_batches(held)
+                held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def smallest_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes 0 to n - 1 with links a-b: the smallest node of each one's
+    connected component."""
+    label = np.arange(n)
+    while True:
+        low = np.minimum(label[a], label[b])
+        before = label.copy()
+        np.minimum.at(label, a, low)
+        np.minimum.at(label, b, low)
+        label = label[label]
+        if (label == before).all():
+            return label

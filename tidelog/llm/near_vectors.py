@@ -3,13 +3,13 @@
 Vectors of length one are rotated and cut into blocks of a few components. If
 two are within a squared distance, then in at least one block they are within
 the block's share of it, in proportion to its components. Each block is
-therefore joined alone, as a range join: a vector lies in one cell of a grid over
-the block's leading components, and visits the cells within the block's radius.
+therefore joined alone, as a range join: a vector lies in one cell of the
+block's leading component and visits the other cell that its radius reaches.
 Pairs within a block's budget are verified with their exact cosine. A pair that
 fits in several blocks counts in the first.
 
 The rotation is that of the principal components of a bounded sample, dealt to
-the blocks in turn, so every grid is over directions in which vectors differ.
+the blocks in turn, so each one leads with a direction in which vectors differ.
 It only steers the work: the join is complete for any rotation. Equal vectors
 are joined as one. Pairs are compared in tiles of bounded size and leave them as
 counts and as at most one link for each vector.
@@ -24,15 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.llm.arrow import smallest_linked, sorted_groups
+from tidelog.llm.arrow import map_column, smallest_linked, sorted_groups
 from tidelog.llm.vectors import matrix, usable_vectors
 from tidelog.operators.components import component_labels
 from tidelog.session import cut_lineage
 
 SAMPLE = 5_000  # vectors that the rotation is fitted on
 BLOCK = 16  # components of a subspace
-GRID = 2  # leading components of a block that have cells
-TILE = 8_192  # vectors of a cell compared with as many others at a time
+TILE = 32_768  # vectors of a cell compared with as many others at a time
 _STRIP = 256  # rows of a tile at a time
 _SLACK = 1 + 1e-9  # for rounding
 
@@ -55,28 +54,12 @@ class _Join:
         self.budgets = (2 - 2 * cosine) * widths / size * _SLACK
         self.ends = self.starts + widths
 
-    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Vectors to their cells: the home cell and those within the radius."""
-        for batch in batches:
-            for part in range(0, len(batch), 4096):
-                some = batch.slice(part, 4096)
-                unit = matrix(some["vector"])
-                unit = unit / np.linalg.norm(unit, axis=1)[:, None] @ self.axes
-                for nth, (start, end, budget) in enumerate(zip(self.starts, self.ends, self.budgets)):
-                    reach = np.sqrt(budget)
-                    lead = unit[:, start : min(end, start + GRID)] / (2 * reach)
-                    home, rows, cells = np.floor(lead), np.arange(len(lead)), np.floor(lead)
-                    for axis in range(lead.shape[1]):
-                        side = np.where(lead[rows, axis] - home[rows, axis] < 0.5, -1, 1)
-                        more = cells.copy()
-                        more[:, axis] += side
-                        rows, cells = np.concatenate([rows, rows]), np.concatenate([cells, more])
-                    cell = (cells + 512).astype(np.int64) @ (1024 ** np.arange(lead.shape[1]))
-                    yield pa.RecordBatch.from_pydict({
-                        "id": some["id"].take(pa.array(rows)), "n": some["n"].take(pa.array(rows)),
-                        "vector": some["vector"].take(pa.array(rows)), "nth": pa.array(np.full(len(rows), nth, np.int32)),
-                        "cell": pa.array(cell), "home": pa.array((cells == home[rows]).all(axis=1)),
-                    })
+    def leads(self, column: pa.Array) -> list[pa.Array]:
+        """Each vector's leading component in every block, in cell widths."""
+        unit = matrix(column)
+        lead = (unit / np.linalg.norm(unit, axis=1)[:, None] @ self.axes)[:, self.starts] / (2 * np.sqrt(self.budgets))
+        offsets = np.arange(len(lead) + 1, dtype=np.int32) * lead.shape[1]
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(lead.ravel()))]
 
     def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tiles to the number of links of each home vector, and a link to the
@@ -138,7 +121,12 @@ def near_duplicate_vectors(
         return ids.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     units = matrix(sample["vector"])
     join = _Join(rotation(units / np.linalg.norm(units, axis=1)[:, None], BLOCK), cosine, BLOCK)
-    dealt = cut_lineage(classes.mapInArrow(join.deal, "id long, n long, vector array<double>, nth int, cell long, home boolean"))
+    led = cut_lineage(map_column(classes, "vector", lambda: join.leads, "leads array<double>"))
+    dealt = led.select("id", "n", "vector", F.posexplode("leads").alias("nth", "lead"))
+    home = F.floor("lead")
+    beside = home + F.when(F.col("lead") - home < 0.5, -1).otherwise(1)
+    cells = F.array(F.struct(home.alias("cell"), F.lit(True).alias("home")), F.struct(beside.alias("cell"), F.lit(False).alias("home")))
+    dealt = dealt.select("id", "n", "vector", "nth", F.explode(cells).alias("in")).select("id", "n", "vector", "nth", "in.*")
     sizes = dealt.groupBy("nth", "cell").agg(F.ceil(F.count("*") / tile).cast("int").alias("parts"))
     mine = F.pmod(F.xxhash64("id"), "parts").cast("int")
     dealt = dealt.join(sizes, ["nth", "cell"]).withColumn("mine", mine).withColumn("each", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -96,7 +96,7 @@ def nearest_neighbours(
     if block > 1 << 15:  # blocks vary a little in size, and ranks have 16 bits
         raise ValueError("a block may have 32768 vectors on average at most")
     index, asked = (usable_vectors(x, id_column, vector_column) for x in (vectors, queries))
-    longest = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    longest = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     n, longest = index.agg(F.count("*"), F.coalesce(F.max(longest), F.lit(1.0))).first()
     blocks, batches = max(1, -(-n // block)), max(1, -(-asked.count() // BATCH))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
@@ -107,7 +107,7 @@ def nearest_neighbours(
         parts = [pd.DataFrame({"query_id": [], "id": [], "score": []}).astype({"query_id": "int64", "id": "int64"})]
         if len(some) and len(ask):
             ids = some["id"].to_numpy()
-            answers = CollisionIndex(np.stack(some["vector"]), longest).nearest(np.stack(ask["vector"]), k + 1)
+            answers = CollisionIndex(np.stack(some["vector"]).astype(float), longest).nearest(np.stack(ask["vector"]).astype(float), k + 1)
             parts += [pd.DataFrame({"query_id": q, "id": ids[found], "score": score}) for q, (found, score) in zip(ask["id"], answers)]
         return pd.concat(parts)
 

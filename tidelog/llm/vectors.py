@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """``(id, vector)`` of the rows that can be compared: not null, not zero,
+    """``(id, vector)``, components in their own type, of the rows that can be compared: not null, not zero,
     no null or non-finite component, and of the length that most have (on a
     tie, the longest)."""
-    vector = F.col(f"`{vector_column}`").cast("array<double>")
+    vector = F.col(f"`{vector_column}`")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
     rows = rows.select(F.col(f"`{id_column}`").cast("long").alias("id"), vector.alias("vector")).where("id is not null")
     rows = rows.where(finite & F.exists("vector", lambda x: x != 0))
@@ -21,7 +21,8 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of vectors of one length as the rows of a matrix."""
+    """A column of vectors of one length as the rows of a matrix, in
+    double precision."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tidelog.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK = 20_000  # documents balanced at a time
+BLOCK = 5_000  # documents balanced at a time
 _NEAR = 1e-9
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from tidelog.llm.arrow import map_column, texts
 
 SPACE = "▁"  # stands for a space in pieces
-REMEMBERED = 400_000  # words that a task remembers at a time
+REMEMBERED = 200_000  # words that a task remembers at a time
 _NEVER = 1 << 60
 
 

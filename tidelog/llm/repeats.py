@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from tidelog.llm.arrow import pieces, raw_bytes
 from tidelog.llm.phrases import GRAM, Spans, gram_hashes, phrases
 
-PORTION = 1 << 21  # bytes that a task parses at a time
+PORTION = 1 << 20  # bytes that a task parses at a time
 _SPREAD = np.int64(0x5851F42D4C957F2D)
 _COUNT, _START = 7, 40  # bits of a place: tag, start in the text, windows
 

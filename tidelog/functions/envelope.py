@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 
 from tidelog.schemas import ENVELOPE_KEYS, ENVELOPE_WIRE, RAW_COLUMNS
 
-_CORRUPT = "_corrupt_value"
 
 # Strict JSON: the reader's lenient extensions would accept text that is
 # not JSON at all.
@@ -24,18 +23,29 @@ JSON_OPTIONS = {
     "allowNumericLeadingZeros": "false",
 }
 
-_WIRE_WITH_CORRUPT = T.StructType(
-    ENVELOPE_WIRE.fields + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
+WHITE_SPACE = " \t\n\r\f\v"
+
+
+def trimmed(text: Column | str) -> Column:
+    """The text without white space at either end."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def sole_object(text: Column, kind: str, options: dict[str, str]) -> Column:
+    """The JSON object that is all of ``text``, as ``kind``; NULL if it isn't
+    valid or more JSON follows. The text is parsed once, as a list's element,
+    because the reader stops after the first value of a plain text."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", options)
+    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0])), 0)
 
 
 def strict_int(text: Column) -> Column:
     """An optionally signed decimal integer with no other characters, else NULL."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
 def strict_long(text: Column) -> Column:
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("long"))
 
 
 def is_blank(value: Column) -> Column:
@@ -43,10 +53,9 @@ def is_blank(value: Column) -> Column:
 
 
 def parse_envelope(value: Column) -> Column:
-    """Parse once into a struct holding the nine keys as text plus the
-    reader's corrupt-record text (set for malformed or non-object JSON)."""
-    opts = dict(JSON_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
-    return F.from_json(value, _WIRE_WITH_CORRUPT, opts)
+    """Parse once into a struct holding the nine keys as text; NULL for
+    malformed or non-object JSON."""
+    return sole_object(value, ENVELOPE_WIRE.simpleString(), JSON_OPTIONS)
 
 
 def is_json_object(value: Column, parsed: Column) -> Column:
@@ -54,7 +63,6 @@ def is_json_object(value: Column, parsed: Column) -> Column:
     return (
         ~is_blank(value)
         & parsed.isNotNull()
-        & parsed.getField(_CORRUPT).isNull()
         & value.rlike(r"\}\s*$")
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelog.functions.envelope import JSON_OPTIONS
+from tidelog.functions.envelope import JSON_OPTIONS, sole_object, trimmed
 
 # The header of a gateway log line: time, peer address (left padding
 # dropped), log type, function number and message id (left padding dropped).
@@ -109,7 +109,7 @@ def payload_text(log: Column, header: Column) -> Column:
 def payload_fields(payload: Column) -> Column:
     """Top-level keys of the payload object as a string map; nested arrays
     and objects are kept as their compact JSON text."""
-    return F.from_json(payload, PAYLOAD_MAP, JSON_OPTIONS)
+    return sole_object(payload, PAYLOAD_MAP.simpleString(), JSON_OPTIONS)
 
 
 def payload_rows(fields: Column, key: str) -> Column:
@@ -149,7 +149,7 @@ def local_wall_clock(ms: Column, offset_ms: int = LINE_TIME_OFFSET_MS) -> Column
 
 def decimal_text(text: Column, precision: int = 18, scale: int = 3) -> Column:
     """Trimmed numeric text as a decimal; blank or non-numeric gives NULL."""
-    t = F.trim(text)
+    t = trimmed(text)
     return F.when(
         t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"),
         t.try_cast(T.DecimalType(precision, scale)),

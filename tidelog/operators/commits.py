@@ -94,7 +94,7 @@ def freshness(commits: DataFrame, raw: DataFrame) -> DataFrame:
     collection time among its rows and how long after that time the commit
     landed (``freshness_ms``). Rows are counted per commit before they meet
     the log, so the join sees one row per commit."""
-    agent = F.when(F.col("agent_timestamp").rlike(r"^[+-]?[0-9]+$"), F.col("agent_timestamp").try_cast("long"))
+    agent = F.when(F.col("agent_timestamp").rlike(r"^[+-]?[0-9]+\z"), F.col("agent_timestamp").try_cast("long"))
     per = raw.groupBy("commit_id").agg(
         F.count(F.lit(1)).alias("rows_added"),
         F.count_distinct("source_host").alias("hosts"),

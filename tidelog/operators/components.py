@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidelog.functions.envelope import trimmed
 from tidelog.session import cut_lineage
 
 
@@ -69,7 +70,7 @@ def thread_nodes(lines: DataFrame) -> DataFrame:
     row of an acknowledgement), the list of its ``kind:value`` nodes. All
     groups of a line come from one projection over it."""
     def node(kind: str, value):
-        v = F.trim(value)
+        v = trimmed(value)
         return F.when(v.isNotNull() & (v != ""), F.concat(F.lit(kind + ":"), v))
 
     msg = node("msg", F.col("message_id"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.functions import loglines
+from tidelog.functions.envelope import trimmed
 from tidelog.operators.ranking import top_k_per_group
 from tidelog.operators.sizing import total_as_scalar
 
@@ -59,7 +60,7 @@ def rejection_rates(lines: DataFrame) -> DataFrame:
             code.alias("code")))).alias("ack"),
     )
     req = per.where(F.col("req").isNotNull() & F.col("req.time_ms").isNotNull())
-    rejected = F.col("ack.code").isNotNull() & (F.trim(F.col("ack.code")) != F.lit("0"))
+    rejected = F.col("ack.code").isNotNull() & (trimmed(F.col("ack.code")) != F.lit("0"))
     days = req.select(
         F.col("req.source_host").alias("source_host"),
         loglines.local_day(F.col("req.time_ms")).alias("day"),
@@ -186,7 +187,7 @@ def fill_status(lines: DataFrame) -> DataFrame:
     return code), ``unfilled`` (no fills), ``filled`` (filled at least the
     requested quantity) or ``partial``."""
     life = order_lifecycle(lines, requested_qty=True)
-    rejected = F.col("return_code").isNotNull() & (F.trim("return_code") != F.lit("0"))
+    rejected = F.col("return_code").isNotNull() & (trimmed("return_code") != F.lit("0"))
     status = (
         F.when(rejected, F.lit("rejected"))
         .when(F.col("fill_count") == 0, F.lit("unfilled"))
@@ -215,7 +216,7 @@ def rejected_requests(lines: DataFrame) -> DataFrame:
     status = F.get(F.col("t0"), 0)
     code = status.getItem("8817")
     sends = lines.where(
-        (F.col("log_type") == "send") & code.isNotNull() & (F.trim(code) != F.lit("0"))
+        (F.col("log_type") == "send") & code.isNotNull() & (trimmed(code) != F.lit("0"))
     )
     return sends.select(
         "source_host",
@@ -255,7 +256,7 @@ def fills_by_account(lines: DataFrame) -> DataFrame:
 def fills_by_stock(lines: DataFrame) -> DataFrame:
     """Filled volume, value and volume-weighted price per market and stock."""
     f = _fills(lines).select(
-        F.trim(F.col("fields").getItem("STKBD")).alias("market"),
+        trimmed(F.col("fields").getItem("STKBD")).alias("market"),
         F.col("fields").getItem("STK_CODE").alias("stk_code"),
         loglines.decimal_text(F.col("fields").getItem("MATCHED_QTY"), 38, 3).alias("q"),
         loglines.decimal_text(F.col("fields").getItem("MATCHED_AMT"), 38, 2).alias("a"),
@@ -331,7 +332,7 @@ def events_by_board(events: DataFrame, boards: DataFrame) -> DataFrame:
     the join never sees event rows.
     """
     counted = (
-        events.select(F.trim("market").alias("market"), "log_type")
+        events.select(trimmed("market").alias("market"), "log_type")
         .groupBy("market", "log_type")
         .agg(F.count(F.lit(1)).alias("events"))
     )

@@ -49,7 +49,7 @@ def with_previous(
 
 
 def _digits_to_long(c: Column) -> Column:
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("long"))
 
 
 def collector_index_gaps(raw: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
@@ -125,7 +125,7 @@ def activity_sessions(raw: DataFrame, gap_ms: int = 300_000, bucket_ms: int = 3_
     later sub-session starting within ``gap_ms`` of its end. Spark's merge
     treats a start at exactly the previous window's end as inside it.
     """
-    ms = F.when(F.col("agent_timestamp").rlike(r"^[+-]?[0-9]+$"), F.col("agent_timestamp").try_cast("long"))
+    ms = F.when(F.col("agent_timestamp").rlike(r"^[+-]?[0-9]+\z"), F.col("agent_timestamp").try_cast("long"))
     d = raw.select("source_host", ms.alias("ms")).where(
         F.col("source_host").isNotNull() & F.col("ms").isNotNull()
     )

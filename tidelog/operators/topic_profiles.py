@@ -52,7 +52,7 @@ def unknown_envelope_keys(topic: DataFrame) -> DataFrame:
     parsed = topic.select("kafka_ts", value, as_map.alias("_m"))
     is_object = ~envelope.is_blank(value) & F.col("_m").isNotNull() & value.rlike(r"\}\s*$")
     keys = parsed.select(
-        F.explode(F.when(is_object, F.map_keys("_m"))).alias("envelope_key"), "kafka_ts"
+        F.explode(F.when(is_object, F.array_distinct(F.map_keys("_m")))).alias("envelope_key"), "kafka_ts"
     )
     unknown = keys.where(~F.col("envelope_key").isin(ENVELOPE_KEYS))
     return unknown.groupBy("envelope_key").agg(

@@ -35,7 +35,7 @@ from tidelog.operators import (
     validation,
 )
 from tidelog.operators.merge import merge_new_lines
-from tidelog.schemas import ORDER_EVENT_NAMES, RAW_NAMES, RAW_WITH_COMMIT
+from tidelog.schemas import ORDER_EVENT, ORDER_EVENT_NAMES, RAW_NAMES, RAW_WITH_COMMIT
 from tidelog.session import job_folder
 from tidelog.sources.tables import read_stream, read_table, table_path
 from tidelog.sources.topic import records_batch, records_stream
@@ -449,7 +449,8 @@ def partitioned_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order events stored partitioned by topic, read back."""
     folder = job_folder(spark, "order_events_by_topic")
     oe.order_events(raw_lines(spark, tables_dir)).write.partitionBy("topic").parquet(folder)
-    return spark.read.parquet(folder)
+    # With the declared schema, topics such as 007 stay text.
+    return spark.read.schema(ORDER_EVENT).parquet(folder)
 
 
 # ---------------------------------------------------------------- raw table, streaming
@@ -480,7 +481,7 @@ def refine_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = refine.start_order_events(_raw_stream(spark, tables_dir), f"{folder}/events",
                                   f"{folder}/checkpoint", available_now=True)
     finish(q)
-    return spark.read.parquet(f"{folder}/events").select(*ORDER_EVENT_NAMES)
+    return spark.read.schema(ORDER_EVENT).parquet(f"{folder}/events").select(*ORDER_EVENT_NAMES)
 
 
 def stream_preview(spark: SparkSession, tables_dir: str, host: str | None = None) -> DataFrame:

@@ -16,7 +16,8 @@ def plan(df) -> str:
 
 def test_load_plan_has_no_shuffle_and_no_python(spark, data_root):
     topic = spark.read.parquet(table_path(f"{data_root}/sf0.001", "gateway_messages"))
-    p = plan(ingest.raw_rows(topic))
+    p = plan(ingest.decoded_records(topic))
+    assert p.count("from_json") == 1
     assert "Exchange" not in p and "Python" not in p
 
 

@@ -4,16 +4,17 @@ files so that loads can stop part-way; their values are made up."""
 
 import datetime as dt
 import json
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidelog.operators import records
-from tidelog.schemas import RAW_NAMES, TOPIC_RECORD
-from tidelog.sources.tables import read_stream
+from tidelog.schemas import CONSUMER_OFFSET, RAW_NAMES, TOPIC_RECORD
 from tidelog.sources.topic import records_stream
 from tidelog.streaming import ingest, refine, state
-from tidelog.streaming.lake import RawStore
+from tidelog.streaming.catalog import reset_raw_table
+from tidelog.streaming.lake import RawStore, merge_into, publish
 from tidelog.streaming.runner import CheckpointMismatch, finish, guard_pair, start_file_sink
 
 
@@ -124,7 +125,7 @@ def test_tail_reads_later_appends_once(spark, scratch):
     out, ck = f"{scratch}/times", gen.reader_checkpoint("times")
 
     def tail():
-        t = refine.start_log_times(read_stream(spark, gen.table), ck, sink=out, available_now=True)
+        t = refine.start_log_times(gen.stream(spark), ck, sink=out, available_now=True)
         finish(t)
         return spark.read.parquet(out).count()
 
@@ -178,7 +179,7 @@ def test_order_events_into_catalog_table_and_prune(spark, scratch):
     q.await_termination()
     gen = q.generation
     name = "order_events_" + scratch.rsplit("-", 1)[-1].replace("-", "_")
-    ev = refine.start_order_events(read_stream(spark, gen.table), f"{scratch}/events",
+    ev = refine.start_order_events(gen.stream(spark), f"{scratch}/events",
                                    gen.reader_checkpoint("events"), table_name=name, available_now=True)
     finish(ev)
     table = spark.read.table(name)
@@ -207,20 +208,123 @@ def test_named_source_insert_resumes(spark, scratch):
     assert run() == [0, 1, 2, 3]
 
 
-def test_merge_is_idempotent(spark, scratch):
-    from tidelog.operators.merge import merge_into
+def test_merge_into_a_loaded_table_is_idempotent(spark, scratch):
+    src = f"{scratch}/topic"
+    write_records(spark, src, 0, [envelope(i) for i in range(3)])
+    store = RawStore(f"{scratch}/lake")
+    gen = store.current(spark)
+    ingest.ingest_records(spark, src, store, available_now=True).await_termination()
+    write_records(spark, f"{scratch}/more", 0, [envelope(i) for i in range(2, 5)])
+    candidates = records.decode_to_raw(spark.read.parquet(f"{scratch}/more"))
+    before = set(data_files(gen.table))
+    assert merge_into(gen, candidates)
+    merged = set(data_files(gen.table))
+    assert before < merged
+    assert not merge_into(gen, candidates)
+    assert set(data_files(gen.table)) == merged
+    assert sorted(r["index"] for r in gen.rows(spark).collect()) == ["0", "1", "2", "3", "4"]
+    # The topic load goes on beside merges.
+    write_records(spark, src, 9, [envelope(9)])
+    ingest.ingest_records(spark, src, store, available_now=True).await_termination()
+    assert gen.rows(spark).count() == 6
+
+
+def data_files(table):
+    """Path and time of every file that readers of the table see."""
+    return {(str(p), p.stat().st_mtime_ns) for p in pathlib.Path(table).glob("load=*/*.parquet")}
+
+
+def test_append_leaves_first_files_alone(spark, scratch):
+    src = f"{scratch}/topic"
+    write_records(spark, src, 0, [envelope(i) for i in range(3)])
+    first = records.decode_to_raw(spark.read.parquet(src)).withColumn("commit_id", F.lit(7).cast("long"))
+    gen = RawStore(f"{scratch}/lake").reset_with(first)
+    before = data_files(gen.table)
+    ingest.start_ingest(records_stream(spark, src), gen, available_now=True).await_termination()
+    assert before and before < data_files(gen.table)
+    assert gen.rows(spark).count() == 6 and gen.rows(spark).where("commit_id = 7").count() == 3
+
+
+@pytest.mark.parametrize("name", [None, "named"])
+def test_crash_after_rows_are_stored_repeats_nothing(spark, scratch, monkeypatch, name):
+    """The first run ends after its rows are in the table, before Spark notes
+    the micro-batch as done; a tail of the table sees each row once."""
+    src = f"{scratch}/topic"
+    write_records(spark, src, 0, [envelope(i) for i in range(3)] + ["bad"])
+    offsets = spark.createDataFrame([], CONSUMER_OFFSET)
+    gen = RawStore(f"{scratch}/lake").current(spark)
+    table = name and "crash_" + scratch.rsplit("-", 1)[-1].replace("-", "_")
+    out, ck = f"{scratch}/times", gen.reader_checkpoint("times")
+
+    def load():
+        q = ingest.start_ingest(records_stream(spark, src), gen, available_now=True, group_id="ods_loader",
+                                keep=["kafka_partition", "kafka_offset"], raw_table_name=table)
+        q.await_termination()
+
+    def tail():
+        finish(refine.start_log_times(gen.stream(spark), ck, sink=out, available_now=True))
+        return sorted(r["index"] for r in spark.read.parquet(out).collect())
+
+    def stored_then_crash(rows, target, load_name):
+        added = publish(rows, target, load_name)
+        if target == gen.table:
+            raise RuntimeError("made-up crash")
+        return added
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "publish", stored_then_crash)
+        with pytest.raises(Exception):
+            load()
+    files = data_files(gen.table)
+    assert tail() == ["0", "1", "2"]
+    load()
+    assert data_files(gen.table) == files
+    assert tail() == ["0", "1", "2"]
+    committed = ingest.committed_offsets(spark, gen).collect()
+    assert [(r.topic, r.kafka_partition, r.committed_offset) for r in committed] == [("topic", 0, 4)]
+    write_records(spark, src, 4, [envelope(4)])
+    load()
+    assert tail() == ["0", "1", "2", "4"]
+    if table:
+        assert sorted(r["index"] for r in spark.read.table(table).collect()) == ["0", "1", "2", "4"]
+
+
+def test_tail_starts_before_the_first_load(spark, scratch):
+    src, out = f"{scratch}/topic", f"{scratch}/times"
+    gen = RawStore(f"{scratch}/lake").current(spark)
+    assert gen.rows(spark).count() == 0
+    tail = refine.start_log_times(gen.stream(spark), gen.reader_checkpoint("times"), sink=out, trigger="1 second")
+    write_records(spark, src, 0, [envelope(i) for i in range(3)])
+    ingest.start_ingest(records_stream(spark, src), gen, available_now=True).await_termination()
+    tail.processAllAvailable()
+    tail.stop()
+    assert spark.read.parquet(out).count() == 3
+
+
+def test_continuous_load_commits_offsets(spark, scratch):
+    src = f"{scratch}/topic"
+    write_records(spark, src, 0, [envelope(0), "bad"])
+    gen = RawStore(f"{scratch}/lake").current(spark)
+    q = ingest.resume_from_committed(spark, src, spark.createDataFrame([], CONSUMER_OFFSET), "ods_loader", gen,
+                                     trigger="1 second", available_now=False)
+    q.process_all_available()
+    write_records(spark, src, 2, [envelope(2)])
+    q.process_all_available()
+    q.stop()
+    assert sorted(r.committed_offset for r in ingest.committed_offsets(spark, gen).collect()) == [2, 3]
+
 
-    base = spark.createDataFrame(
-        [("gwlog", "1", "1", "h", "t", None, "f", "0", "a")], "source_type string, index string, "
-        "agent_timestamp string, source_host string, topic string, num int, file_path string, position string, log string")
-    base.write.parquet(f"{scratch}/raw")
-    cand = base.union(spark.createDataFrame(
-        [("gwlog", "2", "2", "h", "t", None, "f", "1", "b"), ("gwlog", "3", "3", None, "t", None, "f", "1", "c")],
-        base.schema))
-    merge_into(spark, f"{scratch}/raw", cand)
-    assert spark.read.parquet(f"{scratch}/raw").count() == 3
-    merge_into(spark, f"{scratch}/raw", cand.where("source_host IS NOT NULL"))
-    assert spark.read.parquet(f"{scratch}/raw").count() == 3
+def test_named_table_is_reset_by_name(spark, scratch):
+    src = f"{scratch}/topic"
+    write_records(spark, src, 0, [envelope(i) for i in range(2)])
+    store = RawStore(f"{scratch}/lake")
+    name = "ods_" + scratch.rsplit("-", 1)[-1].replace("-", "_") + ".raw"
+    for _ in range(2):
+        gen = reset_raw_table(spark, name, store)
+        assert spark.read.table(name).count() == 0
+        ingest.start_ingest(records_stream(spark, src), gen, available_now=True,
+                            raw_table_name=name).await_termination()
+        assert spark.read.table(name).count() == 2
 
 
 def test_commit_log_of_own_loads(spark, scratch):
@@ -253,14 +357,14 @@ def test_resume_from_committed_offsets_twice(spark, scratch):
         [("ods_loader", "topic", 0, 2, dt2.datetime(2024, 3, 4), None)],
         "group_id string, topic string, kafka_partition int, committed_offset long, committed_at timestamp, metadata string")
     gen = RawStore(f"{scratch}/lake").current(spark)
-    ingest.resume_from_committed(spark, src, offsets, "ods_loader", gen)
+    ingest.resume_from_committed(spark, src, offsets, "ods_loader", gen).await_termination()
     got = sorted(r.kafka_offset for r in spark.read.parquet(gen.table).collect())
     assert got == [2, 3, 4]
     committed = spark.read.parquet(gen.offsets).collect()
     assert [(r.kafka_partition, r.committed_offset) for r in committed] == [(0, 6)]
     # A later load with new records starts after the committed position.
     write_records(spark, src, 6, [envelope(6)])
-    ingest.resume_from_committed(spark, src, offsets, "ods_loader", gen)
+    ingest.resume_from_committed(spark, src, offsets, "ods_loader", gen).await_termination()
     got = sorted(r.kafka_offset for r in spark.read.parquet(gen.table).collect())
     assert got == [2, 3, 4, 6]
 

@@ -118,10 +118,10 @@ def decode_raw(df, value: str = "value", keep: list[str] | None = None):
     return one.select(*keep, *cols)
 
 
-def quarantine_reason(value: Column) -> Column:
+def quarantine_reason(value: Column, parsed: Column | None = None) -> Column:
     """Why a record cannot be decoded: null, empty, not_json or not_object;
-    NULL for decodable records."""
-    parsed = parse_envelope(value)
+    NULL for decodable records. ``parsed`` is the envelope, if already parsed."""
+    parsed = parse_envelope(value) if parsed is None else parsed
     # Only bad records reach the second parse: CASE evaluates lazily.
     as_variant = F.try_parse_json(value)
     return (
@@ -133,3 +133,19 @@ def quarantine_reason(value: Column) -> Column:
         .when(F.schema_of_variant(as_variant).startswith("OBJECT"), F.lit("not_json"))
         .otherwise(F.lit("not_object"))
     )
+
+
+def decode_or_reason(df, value: str = "value", keep: list[Column] | None = None):
+    """Every record in the raw table's columns, from one parse. Records that
+    cannot be decoded have a ``reason`` and keep their text as ``bad_value``;
+    both are NULL for the others. ``keep`` adds columns of ``df`` in front."""
+    parsed = df.select(*(keep or []), F.col(value).alias("_value"), parse_envelope(F.col(value)).alias("_p"))
+    front = parsed.columns[:-2]
+    reason = quarantine_reason(F.col("_value"), F.col("_p")).alias("reason")
+    judged = parsed.select(*front, "_value", "_p", reason)
+    cols = []
+    for name, key in RAW_COLUMNS:
+        field = F.col("_p").getField(key)
+        cols.append((strict_int(field) if key == "NUM" else field).alias(name))
+    text = F.when(F.col("reason").isNotNull(), F.col("_value")).alias("bad_value")
+    return judged.select(*front, "reason", text, *cols)

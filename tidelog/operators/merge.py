@@ -17,13 +17,3 @@ def merge_new_lines(existing: DataFrame, candidates: DataFrame) -> DataFrame:
     held = existing.where(complete).select(*LINE_IDENTITY)
     keyed = candidates.where(complete).join(held, LINE_IDENTITY, "left_anti")
     return keyed.unionByName(candidates.where(~complete))
-
-
-def merge_into(spark, target_location: str, candidates: DataFrame) -> None:
-    """Append the new lines to the Parquet table at ``target_location`` in
-    one write job, which the file output protocol commits atomically. The
-    existing files are listed when the plan is built, so the job never
-    reads its own output."""
-    existing = spark.read.parquet(target_location)
-    new = merge_new_lines(existing.select(*candidates.columns), candidates)
-    new.write.mode("append").parquet(target_location)

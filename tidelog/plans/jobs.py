@@ -34,13 +34,12 @@ from tidelog.operators import (
     topic_profiles,
     validation,
 )
-from tidelog.operators.merge import merge_new_lines
-from tidelog.schemas import ORDER_EVENT, ORDER_EVENT_NAMES, RAW_NAMES, RAW_WITH_COMMIT
+from tidelog.schemas import ORDER_EVENT, ORDER_EVENT_NAMES, QUARANTINE, RAW_NAMES, RAW_WITH_COMMIT
 from tidelog.session import job_folder
 from tidelog.sources.tables import read_stream, read_table, table_path
 from tidelog.sources.topic import records_batch, records_stream
 from tidelog.streaming import ingest, loads, refine, state
-from tidelog.streaming.lake import RawStore
+from tidelog.streaming.lake import RawStore, loaded_rows, merge_into
 from tidelog.streaming.runner import finish, start_file_sink
 
 LOADER_GROUP = "ods_loader"
@@ -160,9 +159,9 @@ def message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_merge_new_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw table after merging in topic lines it does not hold yet."""
-    existing = raw_lines(spark, tables_dir).select(*RAW_NAMES)
-    candidates = topic_profiles.dedup_messages(_decoded(spark, tables_dir)).select(*RAW_NAMES)
-    return existing.unionByName(merge_new_lines(existing, candidates))
+    gen = _fresh_store(spark, "raw_merge").reset_with(_table(spark, tables_dir, "ods_lines"))
+    merge_into(gen, topic_profiles.dedup_messages(_decoded(spark, tables_dir)).select(*RAW_NAMES))
+    return gen.rows(spark).select(*RAW_NAMES)
 
 
 def topic_partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -521,7 +520,7 @@ def ingest_topic_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = ingest.ingest_records(spark, table_path(tables_dir, "gateway_messages"), store, available_now=True,
                               min_partitions=parallelism(spark))
     q.await_termination()
-    return spark.read.parquet(q.generation.table).select(*RAW_NAMES)
+    return q.generation.rows(spark).select(*RAW_NAMES)
 
 
 def raw_commit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -532,7 +531,7 @@ def raw_commit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = ingest.ingest_records(spark, table_path(tables_dir, "gateway_messages"), store, available_now=True,
                               min_partitions=parallelism(spark))
     q.await_termination()
-    return commits.commit_log(spark.read.parquet(q.generation.table))
+    return commits.commit_log(q.generation.rows(spark))
 
 
 def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -541,20 +540,7 @@ def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = ingest.ingest_records(spark, table_path(tables_dir, "gateway_messages"), store, available_now=True,
                               min_partitions=parallelism(spark))
     q.await_termination()
-    return spark.read.parquet(q.generation.quarantine).select(*ingest.QUARANTINE_COLUMNS)
-
-
-def checkpoint_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A 5-second-trigger load stopped after its first commit and resumed
-    from its checkpoint; the raw table after the last run."""
-    store = _fresh_store(spark, "checkpoint_resume")
-    topic = table_path(tables_dir, "gateway_messages")
-    q = ingest.ingest_records(spark, topic, store, trigger="5 seconds", min_partitions=parallelism(spark))
-    q.process_all_available()
-    q.stop()
-    q2 = ingest.ingest_records(spark, topic, store, available_now=True, min_partitions=parallelism(spark))
-    q2.await_termination()
-    return spark.read.parquet(store.current(spark).table).select(*RAW_NAMES)
+    return loaded_rows(spark, q.generation.quarantine, QUARANTINE)
 
 
 def reset_and_reload_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -565,7 +551,7 @@ def reset_and_reload_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     first.await_termination()
     second = ingest.reset_and_reload(spark, topic, store, min_partitions=parallelism(spark))
     second.await_termination()
-    return spark.read.parquet(store.current(spark).table).select(*RAW_NAMES)
+    return store.current(spark).rows(spark).select(*RAW_NAMES)
 
 
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -596,14 +582,11 @@ def named_source_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw table with the decoded topic appended under new commit ids."""
-    folder = job_folder(spark, "table_append")
-    q = loads.append_to_existing(
-        _raw_stream(spark, tables_dir), _topic_stream(spark, tables_dir),
-        f"{folder}/raw", f"{folder}/checkpoint", available_now=True,
-    )
-    finish(q)
-    return spark.read.parquet(f"{folder}/raw").select(*[f.name for f in RAW_WITH_COMMIT.fields])
+    """The decoded topic appended, under new commit ids, to a raw table that
+    starts with the rows of ``ods_lines``; its first files stay as they are."""
+    gen = _fresh_store(spark, "table_append").reset_with(_table(spark, tables_dir, "ods_lines"))
+    ingest.start_ingest(_topic_stream(spark, tables_dir), gen, available_now=True).await_termination()
+    return gen.rows(spark)
 
 
 def processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -601,11 +601,9 @@ ORACLE_SQL: dict[str, str] = {
     "stream_sql": ODS_ALL_SQL,
     "table_tail": ODS_ALL_SQL,
     "ingest_topic_to_raw": INGEST_SQL,
-    "checkpoint_resume": INGEST_SQL,
     "reset_and_reload_raw": INGEST_SQL,
     "table_reset": INGEST_SQL,
     "named_source_insert": INGEST_SQL,
-    "landing_folder_ingest": INGEST_SQL,
     "resume_ingest_after_stop": RESUME_INGEST_SQL,
     "decode_quarantine": DECODE_QUARANTINE_SQL,
     "topic_scan": TOPIC_SCAN_SQL,

@@ -115,3 +115,15 @@ QUARANTINE = _struct(
         ("reason", T.StringType()),
     ]
 )
+
+# A committed position of a consumer group on one topic partition.
+CONSUMER_OFFSET = _struct(
+    [
+        ("group_id", T.StringType()),
+        ("topic", T.StringType()),
+        ("kafka_partition", T.IntegerType()),
+        ("committed_offset", T.LongType()),
+        ("committed_at", T.TimestampType()),
+        ("metadata", T.StringType()),
+    ]
+)

@@ -59,18 +59,32 @@ def apply_recommended(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+def _storage(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it names it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _storage(spark, path)
     return fs.exists(hpath)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _storage(spark, path)
+    fs.mkdirs(hpath)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; ``target`` must not exist."""
+    fs, from_path = _storage(spark, source)
+    if not fs.rename(from_path, _storage(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _storage(spark, path)
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath)]

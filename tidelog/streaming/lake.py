@@ -6,6 +6,12 @@ jobs that read the table. A reset starts a new, empty generation, so the
 table and every checkpoint that refers to it are replaced together, and the
 loader reads the topic again from the start. Old generations are left for
 the retention policy of the storage; nothing is deleted here.
+
+A table is a folder with one ``load=<id>`` folder for each load (a
+micro-batch, a merge). Its files are written aside and moved in by one rename,
+so readers see all rows of a load or none, files of earlier loads never change,
+and a load that is already there is not written again. Storage without an
+atomic rename needs a table format that brings its own commits.
 """
 
 from __future__ import annotations
@@ -14,9 +20,40 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidelog.operators.merge import merge_new_lines
+from tidelog.schemas import RAW_WITH_COMMIT
+from tidelog.session import list_names, make_folder, move_folder, path_exists
+
+
+def commit_stamp() -> F.Column:
+    """One id per micro-batch or batch job: its time in epoch microseconds.
+    Ids rise with time, and a repeated micro-batch keeps its id."""
+    return F.unix_micros(F.current_timestamp())
+
+
+def publish(rows: DataFrame, table: str, load: str) -> bool:
+    """Add ``rows`` to the table as the load of that name. Nothing happens if the
+    table has that load or there are no rows. Returns whether rows were added."""
+    spark = rows.sparkSession
+    target = f"{table}/load={load}"
+    if path_exists(spark, target):
+        return False
+    staged = f"{table}/_staged/{uuid.uuid4().hex}"
+    rows.write.parquet(staged)
+    if spark.read.schema(rows.schema).parquet(staged).isEmpty():
+        return False
+    move_folder(spark, staged, target)
+    return True
+
 
-from tidelog.session import list_names
+def loaded_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of all loads; none for a table without loads."""
+    make_folder(spark, table)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table)
 
 
 @dataclass(frozen=True)
@@ -31,6 +68,20 @@ class Generation:
     def quarantine(self) -> str:
         return f"{self.path}/quarantine"
 
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The raw table as it stands."""
+        return loaded_rows(spark, self.table, RAW_WITH_COMMIT)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The raw table's rows and then each later load, as a stream. It can
+        start before the first load."""
+        return (spark.readStream.schema(RAW_WITH_COMMIT)
+                .option("recursiveFileLookup", "true").parquet(self.table))
+
+    def has_stream_loads(self, spark: SparkSession) -> bool:
+        """Whether a topic load added rows; its loads are named by commit id."""
+        return any(n.removeprefix("load=").isdigit() for n in list_names(spark, self.table))
+
     @property
     def offsets(self) -> str:
         """Offsets the loader committed after each load."""
@@ -62,7 +113,22 @@ class RawStore:
         or reader checkpoints."""
         name = f"gen-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         gen = Generation(f"{self.root}/{name}")
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(gen.path)
-        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+        make_folder(spark, gen.table)
         return gen
+
+    def reset_with(self, rows: DataFrame) -> Generation:
+        """Start a new generation whose raw table holds ``rows`` (raw-table
+        columns with their commit ids) as its first load."""
+        gen = self.reset(rows.sparkSession)
+        publish(rows.select(*RAW_WITH_COMMIT.names), gen.table, "first")
+        return gen
+
+
+def merge_into(generation: Generation, candidates: DataFrame) -> bool:
+    """Add the candidates (the nine raw columns) whose line the raw table does
+    not hold yet, as one load. Merging them again adds nothing, apart from lines
+    without a complete identity, which are always new. Returns whether rows were
+    added."""
+    spark = candidates.sparkSession
+    new = merge_new_lines(generation.rows(spark).select(*candidates.columns), candidates)
+    return publish(new.withColumn("commit_id", commit_stamp()), generation.table, f"merge-{uuid.uuid4().hex}")

@@ -1,6 +1,5 @@
-"""Variants of the raw-table load: a landing folder of message files, a
-named SQL source inserted into a table of another namespace, and appending
-a decoded stream to a table that already has rows."""
+"""Variants of the raw-table load: a landing folder of message files, and a
+named SQL source inserted into a table of another namespace."""
 
 from __future__ import annotations
 
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions import envelope
-from tidelog.schemas import ENVELOPE_KEYS, RAW, RAW_COLUMNS, RAW_WITH_COMMIT
-from tidelog.streaming.ingest import IngestQuery, commit_stamp, start_ingest
+from tidelog.schemas import ENVELOPE_KEYS, RAW, RAW_COLUMNS
+from tidelog.streaming.ingest import IngestQuery, start_ingest
 from tidelog.streaming.lake import Generation
 from tidelog.streaming.runner import DEFAULT_TRIGGER, start_file_sink
 from tidelog.operators.rows import good_records
@@ -96,28 +95,3 @@ def named_source_insert(
     rows = spark.sql(insert_select_sql(source))
     return start_file_sink(rows, target_location, checkpoint, trigger=trigger,
                            available_now=available_now, table_name=target_table)
-
-
-def append_to_existing(
-    existing: DataFrame,
-    topic: DataFrame,
-    location: str,
-    checkpoint: str,
-    *,
-    trigger: str = DEFAULT_TRIGGER,
-    available_now: bool = False,
-) -> StreamingQuery:
-    """Append decoded topic records to a table that already holds rows.
-
-    Spark's file sink keeps its own commit log, and readers of a sink folder
-    see only files in that log, so a plain folder of existing rows cannot be
-    appended to in place. The existing rows (a stream over their table,
-    commit ids kept) and the decoded records (a new commit id per
-    micro-batch) are therefore written by one sink query: existing files are
-    never rewritten, each micro-batch is one commit, and restarts resume
-    from the checkpoint.
-    """
-    old = existing.select(*[f.name for f in RAW_WITH_COMMIT.fields])
-    new = envelope.decode_raw(topic, "value").withColumn("commit_id", commit_stamp())
-    return start_file_sink(old.unionByName(new), location, checkpoint, trigger=trigger,
-                           available_now=available_now)

@@ -29,20 +29,28 @@ def table_has_history(spark: SparkSession, location: str) -> bool:
     return any(not n.startswith(("_", ".")) for n in list_names(spark, location))
 
 
+def checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a micro-batch was ever planned. Spark notes it before it runs."""
+    return any(not n.startswith(".") for n in list_names(spark, f"{checkpoint.rstrip('/')}/offsets"))
+
+
 def checkpoint_has_history(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a micro-batch was ever finished."""
     return any(not n.startswith(".") for n in list_names(spark, f"{checkpoint.rstrip('/')}/commits"))
 
 
 def guard_pair(spark: SparkSession, location: str, checkpoint: str) -> None:
     """Refuse to start when only one of a sink table and its checkpoint has
     history: a fresh checkpoint on an old table would skip or repeat rows,
-    and an old checkpoint on a new table would skip the rows it lost."""
-    t, c = table_has_history(spark, location), checkpoint_has_history(spark, checkpoint)
-    if t and not c:
+    and an old checkpoint on a new table would skip the rows it lost. After a
+    crash inside the first micro-batch, the checkpoint has a planned batch and
+    the table may or may not have its rows; both may go on."""
+    has_rows = table_has_history(spark, location)
+    if has_rows and not checkpoint_started(spark, checkpoint):
         raise CheckpointMismatch(
             f"{location} has rows but checkpoint {checkpoint} is new; reset both together"
         )
-    if c and not t:
+    if checkpoint_has_history(spark, checkpoint) and not has_rows:
         raise CheckpointMismatch(
             f"checkpoint {checkpoint} has commits but {location} is empty; reset both together"
         )
@@ -61,7 +69,8 @@ def start_file_sink(
     guard: bool = True,
 ) -> StreamingQuery:
     """Append a stream to a Parquet table (by location, or by catalog name
-    when ``table_name`` is given) with exactly-once commits."""
+    when ``table_name`` is given, a table that lies at ``location``) with
+    exactly-once commits."""
     if guard:
         guard_pair(df.sparkSession, location, checkpoint)
     w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)

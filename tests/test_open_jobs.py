@@ -1,6 +1,7 @@
 """Jobs whose result SQL cannot state exactly: checked against brute-force
 Python versions over the same tables, against error bounds, or by laws."""
 
+import datetime as dt
 import json
 import re
 from collections import Counter, defaultdict
@@ -9,7 +10,11 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tidelog.functions import envelope
+from tidelog.operators.anomalies import rate_anomalies
+from tidelog.operators.line_stats import template_clusters
 from tidelog.plans import jobs
+from tidelog.schemas import TOPIC_RECORD
 
 HEADER = re.compile(r"^\[(\d{8} \d{9,})\] \[ *([^\]]*)\] \[([^\]]*)\] \[([^\]]*)\] \[ *([^\]]*)\]", re.ASCII)
 SCALES = ["sf0.001", "odd"]
@@ -226,32 +231,54 @@ def test_table_append_keeps_rows_and_adds_new_commits(spark, data_root):
         sorted(map(tuple, jobs.raw_project(spark, tables).collect()), key=repr)
 
 
-def test_watermark_jobs_on_one_batch(spark, data_root):
-    tables = f"{data_root}/odd"
-    decoded = jobs.raw_project(spark, tables)
-    timed = decoded.where(F.col("agent_timestamp").rlike(r"^[+-]?[0-9]+$"))
-    # One micro-batch: the watermark has not advanced, so nothing is late.
-    assert jobs.event_time_watermark(spark, tables).count() == timed.count()
-    dedup = jobs.watermark_dedup_stream(spark, tables)
-    complete = timed.where("source_host IS NOT NULL AND file_path IS NOT NULL AND position IS NOT NULL")
-    want = complete.select("source_host", "file_path", "position").distinct().count() + \
-        timed.count() - complete.count()
-    assert dedup.count() == want
+# Made-up envelopes: a host, a collection time and a position each.
+def records_of(spark, rows):
+    values = [json.dumps({"SOURCE_HOST": h, "AGENT_TIMESTAMP": t, "FILE_PATH": "f", "POSITION": p}) for h, t, p in rows]
+    return spark.createDataFrame(
+        [("t", 0, i, dt.datetime(2024, 3, 4), h, v) for i, (v, (h, _, _)) in enumerate(zip(values, rows))], TOPIC_RECORD)
+
+
+def test_watermark_jobs_keep_records_without_a_time(spark, scratch):
+    rows = [("a", "1709514007000", "0"), ("a", "1709514007001", "0"), ("a", "", "1"), ("a", None, "2"), ("a", "x", "2")]
+    records_of(spark, rows).write.parquet(f"{scratch}/gateway_messages.parquet")
+    passed = jobs.event_time_watermark(spark, scratch).collect()
+    assert sorted(r.kafka_offset for r in passed) == [0, 1, 2, 3, 4]
+    assert [r.event_time is None for r in sorted(passed, key=lambda r: r.kafka_offset)] == [False, False, True, True, True]
+    lines = jobs.watermark_dedup_stream(spark, scratch).collect()
+    assert sorted(r.position for r in lines) == ["0", "1", "2"]
+
+
+def test_templates_keep_payload_keys(spark):
+    # Made-up lines: two requests of one shape, one with another key, a fill, a beat.
+    def line(kind, message, payload):
+        return f"[20240304 090007179] [ 192.0.2.8] [{kind}] [10470101] [{message}]  F{payload}\r\r\n"
+    logs = [line("recv", "a" * 32, '{"8920":"1","625":"0"}'), line("recv", "b" * 32, '{"625":"1","8920":"7"}'),
+            line("recv", "c" * 32, '{"48":"1"}'), line("pub1", " 1| 22|333", '{"STKBD":"0"}'), "heartbeat", '{"a":1', ""]
+    raw = spark.createDataFrame([(str(i), "h", text) for i, text in enumerate(logs)],
+                                "index string, source_host string, log string")
+    got = {r.template: r.lines for r in template_clusters(raw).collect()}
+    head = "[<number> <number>] [ <ip>] [{}] [<number>] [{}] F{}"
+    assert got == {
+        head.format("recv", "<id>", "{625,8920}"): 2, head.format("recv", "<id>", "{48}"): 1,
+        head.format("pub1", " <number>| <number>|<number>", "{STKBD}"): 1,
+        "<no-header> heartbeat": 1, "<no-header> {<unparsed>": 1, "<no-header> ": 1,
+    }
 
 
 def test_templates_cover_every_line(spark, data_root):
     tables = f"{data_root}/odd"
-    t = jobs.log_template_clusters(spark, tables)
-    rows = t.collect()
+    rows = jobs.log_template_clusters(spark, tables).collect()
     assert sum(r.lines for r in rows) == jobs.raw_lines(spark, tables).where("log IS NOT NULL").count()
     assert len({r.template_id for r in rows}) == len(rows)
-    assert abs(sum(r.share for r in rows) - 1.0) < 1e-9
 
 
-def test_rate_anomalies_are_outliers(spark, data_root):
-    rows = jobs.message_rate_anomalies(spark, f"{data_root}/sf0.01").collect()
-    for r in rows:
-        if r.baseline_mad > 0:
-            assert r.score > 3.5
-        else:
-            assert abs(r.records - r.baseline_median) > max(1.0, r.baseline_median / 2)
+def test_rate_anomalies_flag_bursts_and_outages(spark):
+    start, rows = 1709514000000, []
+    for minute in range(30):
+        # Host a sends 10 or 11 records a minute, 40 in minute 20, none in minute 12.
+        n = {12: 0, 20: 40}.get(minute, 10 + minute % 2)
+        rows += [("a", str(start + minute * 60_000 + i), str(len(rows) + i)) for i in range(n)]
+        rows += [("b", str(start + minute * 60_000), str(minute))]
+    decoded = envelope.decode(records_of(spark, rows), "value")
+    got = {(r.source_host, (r.minute_start.minute), r.records, r.direction) for r in rate_anomalies(decoded).collect()}
+    assert got == {("a", 12, 0, "low"), ("a", 20, 40, "high")}

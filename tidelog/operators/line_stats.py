@@ -86,36 +86,33 @@ def time_parse_failures(lines: DataFrame) -> DataFrame:
     return keep_rows(out, F.col("reason").isNotNull())
 
 
-# Masks that reduce a line to its shape: run order matters, longest and
-# most specific shapes first.
+# Masks that reduce the text before a payload to its shape, most specific first.
+# No placeholder holds a digit, so no later mask changes it. Short numbers that
+# end a word, as in a log type, are part of its name.
 _SHAPE_MASKS = [
-    (r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}", "<ip>"),
-    (r"\b[0-9a-f]{32}\b", "<hex32>"),
+    (r"\b\d{1,3}(\.\d{1,3}){3}\b", "<ip>"),
+    (r"\b[0-9a-f]{32}\b", "<id>"),
     (r"\u0000+", "<nul>"),
     (r"\b(?=[A-Z0-9]*[0-9])(?=[A-Z0-9]*[A-Z])[A-Z0-9]{16,}\b", "<token>"),
-    (r"\d{13,}", "<n13+>"),
-    (r"\d{10,12}", "<n10-12>"),
-    (r"\d{9}", "<n9>"),
-    (r"\d{8}", "<n8>"),
-    (r"\d+", "<n>"),
+    (r"\d{10,}", "<long>"),
+    (r"(?<![A-Za-z0-9])\d+|\d{3,}", "<number>"),
     (r" {2,}", " "),
 ]
 
 
 def line_shape(log: F.Column, header: F.Column, fields: F.Column) -> F.Column:
     """The structural template of a line: header and frame with numbers,
-    addresses and ids masked, and the JSON payload replaced by its sorted
-    key list."""
-    keys = F.array_join(F.array_sort(F.map_keys(fields)), ",")
+    addresses and ids masked, then the sorted keys of the JSON payload as they
+    are (``{<unparsed>`` for text after a brace that is no payload)."""
     first = F.instr(log, "{")
-    before = F.when(first > 0, F.substring(log, 1, first - 1)).otherwise(log)
-    text = F.when(fields.isNotNull(), F.concat(before, F.lit("{"), keys, F.lit("}"))).otherwise(
-        F.when(first > 0, F.concat(before, F.lit("{<unparsed>"))).otherwise(log)
-    )
-    text = F.regexp_replace(text, r"[\r\n]+$", "")
-    for pattern, repl in _SHAPE_MASKS:
-        text = F.regexp_replace(text, pattern, repl)
-    return F.when(header.isNull(), F.concat(F.lit("<no-header> "), text)).otherwise(text)
+    before = F.when(first > 0, F.substring(log, F.lit(1), first - 1)).otherwise(log)
+    before = F.regexp_replace(before, r"[\r\n]+$", "")
+    for pattern, mask in _SHAPE_MASKS:
+        before = F.regexp_replace(before, pattern, mask)
+    keys = F.array_join(F.array_sort(F.map_keys(fields)), ",")
+    payload = F.when(fields.isNotNull(), F.concat(F.lit("{"), keys, F.lit("}"))).when(first > 0, F.lit("{<unparsed>"))
+    shape = F.concat(before, F.coalesce(payload, F.lit("")))
+    return F.when(header.isNull(), F.concat(F.lit("<no-header> "), shape)).otherwise(shape)
 
 
 def template_clusters(raw: DataFrame, rare_share: float = 0.001) -> DataFrame:

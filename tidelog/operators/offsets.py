@@ -5,12 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidelog.operators.sizing import broadcast_if_small
-
-# Latest commits are one row per (group, partition); beyond this many rows
-# the join falls back to a shuffle.
-MAX_BROADCAST_COMMITS = 200_000
-
 
 def latest_commits(offsets: DataFrame) -> DataFrame:
     """Each (group, topic, partition)'s latest commit: the largest commit
@@ -35,14 +29,12 @@ def consumer_lag(offsets: DataFrame, topic: DataFrame) -> DataFrame:
     ends = topic.groupBy("topic", "kafka_partition").agg(
         (F.max("kafka_offset") + 1).alias("end_offset")
     )
-    # Count records behind each position: the per-partition positions are
-    # a small table, joined to the records by partition; the offset test is
-    # a filter on that equi-join, so records stream through a hash lookup.
-    small = broadcast_if_small(latest.select("topic", "kafka_partition", "group_id", "committed_offset"),
-                               MAX_BROADCAST_COMMITS)
+    # Records behind each position: an equi-join by partition with a test of
+    # the offset. Spark picks the join from the positions' size at run time.
+    positions = latest.select("topic", "kafka_partition", "group_id", "committed_offset")
     behind = (
         topic.select("topic", "kafka_partition", "kafka_offset")
-        .join(small, ["topic", "kafka_partition"])
+        .join(positions, ["topic", "kafka_partition"])
         .where(F.col("kafka_offset") >= F.col("committed_offset"))
         .groupBy("group_id", "topic", "kafka_partition")
         .agg(F.count(F.lit(1)).alias("records_behind"))

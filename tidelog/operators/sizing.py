@@ -1,4 +1,4 @@
-"""Scalars and size checks used by other operators."""
+"""Scalars used by other operators."""
 
 from __future__ import annotations
 
@@ -11,10 +11,3 @@ def total_as_scalar(df: DataFrame, column: str | None = None) -> Column:
     Spark runs it once and inlines the value; no join is planned."""
     agg = F.count(F.lit(1)) if column is None else F.sum(column)
     return df.agg(agg.cast("bigint")).scalar()
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most
-    ``max_rows`` rows; otherwise leave the join strategy to Spark."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

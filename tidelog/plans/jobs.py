@@ -61,20 +61,23 @@ LINE_RULES = [
 
 # ---------------------------------------------------------------- inputs
 
-def parallelism(spark: SparkSession) -> int:
-    """Thin inputs are spread over at least this many partitions."""
-    return spark.sparkContext.defaultParallelism
+def input_partitions(spark: SparkSession) -> int | None:
+    """The session's ``spark.tidelog.inputPartitions``: over how many partitions
+    jobs spread the topic and the raw table. Unset, as it should be for tables of
+    many files, the scan's own partitions are used."""
+    n = spark.conf.get("spark.tidelog.inputPartitions", None)
+    return int(n) if n else None
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic's records as a bounded table, spread if thin."""
+    """The topic's records as a bounded table."""
     return records_batch(spark, table_path(tables_dir, "gateway_messages"),
-                         min_partitions=parallelism(spark))
+                         partitions=input_partitions(spark))
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw table as a bounded table, spread if thin."""
-    return read_table(spark, table_path(tables_dir, "ods_lines"), parallelism(spark))
+    """The raw table as a bounded table."""
+    return read_table(spark, table_path(tables_dir, "ods_lines"), input_partitions(spark))
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,12 +91,12 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stream(spark, table_path(tables_dir, "ods_lines"), RAW_WITH_COMMIT,
-                       min_partitions=parallelism(spark))
+                       partitions=input_partitions(spark))
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str, start="earliest") -> DataFrame:
     return records_stream(spark, table_path(tables_dir, "gateway_messages"), start,
-                          min_partitions=parallelism(spark))
+                          partitions=input_partitions(spark))
 
 
 def _run_to_table(df: DataFrame, name: str, partition_by=None) -> DataFrame:
@@ -518,7 +521,7 @@ def ingest_topic_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic loaded into a new raw table (nine columns)."""
     store = _fresh_store(spark, "ingest")
     q = ingest.ingest_records(spark, table_path(tables_dir, "gateway_messages"), store, available_now=True,
-                              min_partitions=parallelism(spark))
+                              partitions=input_partitions(spark))
     q.await_termination()
     return q.generation.rows(spark).select(*RAW_NAMES)
 
@@ -529,7 +532,7 @@ def raw_commit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     time and a summary of what each added."""
     store = _fresh_store(spark, "raw_commit_log")
     q = ingest.ingest_records(spark, table_path(tables_dir, "gateway_messages"), store, available_now=True,
-                              min_partitions=parallelism(spark))
+                              partitions=input_partitions(spark))
     q.await_termination()
     return commits.commit_log(q.generation.rows(spark))
 
@@ -538,7 +541,7 @@ def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine written by a load of the topic."""
     store = _fresh_store(spark, "ingest")
     q = ingest.ingest_records(spark, table_path(tables_dir, "gateway_messages"), store, available_now=True,
-                              min_partitions=parallelism(spark))
+                              partitions=input_partitions(spark))
     q.await_termination()
     return loaded_rows(spark, q.generation.quarantine, QUARANTINE)
 
@@ -547,9 +550,9 @@ def reset_and_reload_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load, reset, load again: the raw table holds only the second load."""
     store = _fresh_store(spark, "reset_and_reload")
     topic = table_path(tables_dir, "gateway_messages")
-    first = ingest.ingest_records(spark, topic, store, available_now=True, min_partitions=parallelism(spark))
+    first = ingest.ingest_records(spark, topic, store, available_now=True, partitions=input_partitions(spark))
     first.await_termination()
-    second = ingest.reset_and_reload(spark, topic, store, min_partitions=parallelism(spark))
+    second = ingest.reset_and_reload(spark, topic, store, partitions=input_partitions(spark))
     second.await_termination()
     return store.current(spark).rows(spark).select(*RAW_NAMES)
 
@@ -561,7 +564,7 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = ingest.resume_from_committed(
         spark, table_path(tables_dir, "gateway_messages"),
         _table(spark, tables_dir, "consumer_offsets"), LOADER_GROUP, gen,
-        min_partitions=parallelism(spark),
+        partitions=input_partitions(spark),
     )
     q.await_termination()
     return spark.read.parquet(gen.table).select("kafka_partition", "kafka_offset", *RAW_NAMES)

@@ -17,22 +17,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, location: str, min_partitions: int | None = None) -> DataFrame:
-    """A table by catalog name or by location. With ``min_partitions``, a
-    table that scans into fewer splits (a few large row groups) is spread
-    round-robin over that many partitions, so that CPU-heavy parsing does
-    not run in one task; larger tables are left as they are."""
+def read_table(spark: SparkSession, location: str, partitions: int | None = None) -> DataFrame:
+    """A table by catalog name or by location. ``partitions`` spreads its rows
+    evenly over that many partitions: for tables that lie in one or two row
+    groups, whose lines would otherwise be parsed in as many tasks."""
     if "/" not in location and ":" not in location:
         df = spark.read.table(location)
     else:
         df = spark.read.parquet(location)
-    return spread_thin(df, min_partitions)
-
-
-def spread_thin(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def read_stream(
@@ -40,14 +33,13 @@ def read_stream(
     location: str,
     schema: T.StructType | None = None,
     max_files_per_trigger: int | None = None,
-    min_partitions: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """A table read as a stream: its current contents, then every later
     append, each file once. Progress is kept by the reading query's
     checkpoint. A location may be a single Parquet file (read through its
-    folder with a name filter) or a folder. ``min_partitions`` spreads a
-    table whose files scan into fewer splits than that, as in
-    ``read_table``; the choice is made once, when the stream starts."""
+    folder with a name filter) or a folder. ``partitions`` spreads every
+    micro-batch, as in ``read_table``."""
     if "/" not in location and ":" not in location:
         return spark.readStream.table(location)
     if schema is None:
@@ -60,18 +52,11 @@ def read_stream(
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:
         stream = reader.parquet(location)
-    if min_partitions and _has_files(spark, location) and \
-            spark.read.parquet(location).rdd.getNumPartitions() < min_partitions:
-        stream = stream.repartition(min_partitions)
+    if partitions:
+        stream = stream.repartition(partitions)
     return stream
 
 
-def _has_files(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(location)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

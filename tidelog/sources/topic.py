@@ -99,24 +99,23 @@ def resolve_start(spark: SparkSession, location: str, start: Start) -> dict[int,
 
 
 def records_stream(
-    spark: SparkSession, location: str, start: Start = "earliest", min_partitions: int | None = None
+    spark: SparkSession, location: str, start: Start = "earliest", partitions: int | None = None
 ) -> DataFrame:
     """A table of topic records read as a stream, from ``start``.
-    ``min_partitions`` plays the part of the Kafka source's option of that
-    name for thin record files."""
+    ``partitions`` spreads every micro-batch over that many partitions."""
     starts = resolve_start(spark, location, start)
-    df = read_stream(spark, location, TOPIC_RECORD, min_partitions=min_partitions)
+    df = read_stream(spark, location, TOPIC_RECORD, partitions=partitions)
     if starts is not None:
         df = df.where(start_filter(starts))
     return df
 
 
 def records_batch(
-    spark: SparkSession, location: str, start: Start = "earliest", min_partitions: int | None = None
+    spark: SparkSession, location: str, start: Start = "earliest", partitions: int | None = None
 ) -> DataFrame:
     """The same records as a bounded table."""
     starts = resolve_start(spark, location, start)
-    df = read_table(spark, location, min_partitions)
+    df = read_table(spark, location, partitions)
     if starts is not None:
         df = df.where(start_filter(starts))
     return df

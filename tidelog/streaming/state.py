@@ -25,10 +25,9 @@ WATERMARK_DELAY = "5 seconds"
 
 
 def with_event_time(decoded: DataFrame, name: str = "event_time") -> DataFrame:
-    """Collection time (integer AGENT_TIMESTAMP, epoch ms) as the event
-    time; rows without one are dropped."""
-    d = decoded.withColumn(name, F.timestamp_millis(epoch_ms(F.col("AGENT_TIMESTAMP"))))
-    return d.where(F.col(name).isNotNull())
+    """Collection time (integer AGENT_TIMESTAMP, epoch ms) as the event time;
+    NULL where there is no such number."""
+    return decoded.withColumn(name, F.timestamp_millis(epoch_ms(F.col("AGENT_TIMESTAMP"))))
 
 
 def start_changelog(
@@ -73,6 +72,7 @@ def host_minute_counts(decoded: DataFrame, watermark: str | None = None) -> Data
     watermark, late records still update their window and nothing is
     dropped; the state then keeps one row per host and minute."""
     d = with_event_time(good_records(decoded).where(F.col("SOURCE_HOST").isNotNull()))
+    d = d.where(F.col("event_time").isNotNull())
     if watermark:
         d = d.withWatermark("event_time", watermark)
     agg = d.groupBy(F.col("SOURCE_HOST").alias("source_host"), F.window("event_time", "1 minute").alias("w")).agg(
@@ -90,7 +90,8 @@ def on_time_records(decoded: DataFrame, delay: str = WATERMARK_DELAY) -> DataFra
     """Decodable records with collection time as event time and ``delay``
     of tolerated disorder. The stateful step (a deduplication on the
     record's partition and offset, which are unique) drops rows older than
-    the watermark; everything else passes through."""
+    the watermark; everything else passes through. A record without a
+    collection time cannot be late, so it passes as well."""
     d = with_event_time(good_records(decoded))
     d = d.withWatermark("event_time", delay)
     return d.dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
@@ -107,7 +108,8 @@ def line_key() -> F.Column:
 
 def dedup_lines_within_watermark(decoded: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Drop repeated lines (same host, file and position) that arrive within
-    the watermark of the first copy."""
+    the watermark of the first copy. Records without a collection time are
+    never late; their copies are dropped within one micro-batch."""
     d = with_event_time(good_records(decoded)).withColumn("_line", line_key())
     d = d.withWatermark("event_time", delay)
     return d.dropDuplicatesWithinWatermark(["_line"]).drop("_line")

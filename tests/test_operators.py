@@ -2,6 +2,7 @@
 here, including a hot key that holds most rows and odd rows (NULLs,
 repeats)."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -141,3 +142,22 @@ def test_rejection_rates_rules(spark):
     got = [tuple(r) for r in orders.rejection_rates(df).collect()]
     import datetime as dt
     assert got == [("h1", dt.date(2024, 3, 4), 3, 2, 1, 0.5)]
+
+
+def test_changed_and_missing_lines(spark):
+    from tidelog.operators.reconcile import line_states, reconciliation
+
+    # Made-up lines: loaded, changed, missing, null text on both sides, no identity.
+    lines = spark.createDataFrame(
+        [("h", "f", p, text, dt.datetime(2024, 3, 4, 12), 0, i)
+         for i, (p, text) in enumerate([("0", "a"), ("1", "b"), ("2", "c"), ("3", None), (None, "d")])],
+        "source_host string, file_path string, position string, log string, kafka_ts timestamp, "
+        "kafka_partition int, kafka_offset long")
+    raw = spark.createDataFrame(
+        [("h", "f", "0", "x"), ("h", "f", "0", "a"), ("h", "f", "0", "a"), ("h", "f", "1", None), ("h", "f", "3", None)],
+        "source_host string, file_path string, position string, log string")
+    states = line_states(lines, raw)
+    assert {r.position: r.state for r in states.collect()} == {
+        "0": "loaded", "1": "changed", "2": "missing", "3": "loaded"}
+    row = reconciliation(states).first()
+    assert row[2:] == (4, 3, 1, 1)

@@ -115,10 +115,11 @@ def sliding_rates(decoded: DataFrame, length: str = "5 minutes", slide: str = "1
     )
 
 
-def dedup_messages(decoded: DataFrame) -> DataFrame:
+def dedup_messages(decoded: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
     """Decodable records once per collected line (host, file, position):
     the earliest by broker time, then partition, then offset. Records with
-    an incomplete identity are all kept.
+    an incomplete identity are all kept. ``keep`` names the topic columns in
+    front of the nine.
 
     Implemented as a min over a struct per identity, which Spark combines
     map-side, so a host re-sending a line many times sends one partial row
@@ -132,7 +133,7 @@ def dedup_messages(decoded: DataFrame) -> DataFrame:
     key = F.when(complete, F.array(F.lit("line"), *ident)).otherwise(own)
     order_key = F.struct("kafka_ts", "kafka_partition", "kafka_offset", *ENVELOPE_KEYS)
     kept = good.groupBy(key.alias("_line")).agg(F.min(order_key).alias("k")).select("k.*")
-    return kept.select("kafka_partition", "kafka_offset", *envelope.raw_columns())
+    return kept.select(*keep, *envelope.raw_columns())
 
 
 def quarantine_hourly(topic: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from tidelog.operators import (
     offsets,
     order_events as oe,
     orders,
+    reconcile,
     records,
     row_process as row_code,
     sequence,
@@ -35,7 +36,7 @@ from tidelog.operators import (
     validation,
 )
 from tidelog.schemas import ORDER_EVENT, ORDER_EVENT_NAMES, QUARANTINE, RAW_NAMES, RAW_WITH_COMMIT
-from tidelog.session import job_folder
+from tidelog.session import cut_lineage, job_folder
 from tidelog.sources.tables import read_stream, read_table, table_path
 from tidelog.sources.topic import records_batch, records_stream
 from tidelog.streaming import ingest, loads, refine, state
@@ -167,6 +168,17 @@ def raw_merge_new_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gen.rows(spark).select(*RAW_NAMES)
 
 
+def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and day, how many of the topic's lines the raw table holds,
+    lacks or holds with another text. The lines to load again are listed, with
+    their place in the topic, in a table beside the job's other files."""
+    lines_on_topic = topic_profiles.dedup_messages(
+        _decoded(spark, tables_dir), keep=("kafka_ts", "kafka_partition", "kafka_offset"))
+    states = cut_lineage(reconcile.line_states(lines_on_topic, raw_lines(spark, tables_dir)), "line_states")
+    states.where("state != 'loaded'").write.parquet(job_folder(spark, "lines_to_load_again"))
+    return reconcile.reconciliation(states)
+
+
 def topic_partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: volume, offset and time range, key spread and share, to expose skew."""
     return topic_profiles.partition_skew(topic_records(spark, tables_dir))

@@ -207,6 +207,22 @@ WHERE c.source_host IS NULL OR c.file_path IS NULL OR c."position" IS NULL
    OR NOT EXISTS (SELECT 1 FROM ods_lines o WHERE o.source_host = c.source_host
                   AND o.file_path = c.file_path AND o."position" = c."position")"""
 
+LOAD_RECONCILIATION_SQL = f"""
+WITH dedup AS ({MESSAGE_DEDUP_SQL}),
+judged AS (
+  SELECT d.source_host,
+    DATE '1970-01-01' + CAST((epoch_ms(m.kafka_ts) + 28800000) // 86400000 AS INTEGER) AS day,
+    EXISTS (SELECT 1 FROM ods_lines o WHERE o.source_host = d.source_host AND o.file_path = d.file_path
+            AND o."position" = d."position") AS held,
+    EXISTS (SELECT 1 FROM ods_lines o WHERE o.source_host = d.source_host AND o.file_path = d.file_path
+            AND o."position" = d."position" AND o.log IS NOT DISTINCT FROM d.log) AS same
+  FROM dedup d JOIN gateway_messages m USING (kafka_partition, kafka_offset)
+  WHERE d.source_host IS NOT NULL AND d.file_path IS NOT NULL AND d."position" IS NOT NULL
+)
+SELECT source_host, CAST(day AS DATE) AS day, count(*) AS topic_lines, count(*) FILTER (WHERE held) AS loaded_lines,
+  count(*) FILTER (WHERE NOT held) AS missing_lines, count(*) FILTER (WHERE held AND NOT same) AS changed_lines
+FROM judged GROUP BY ALL"""
+
 TOPIC_PARTITION_SKEW_SQL = """
 SELECT kafka_partition, count(*) AS records, min(kafka_offset) AS min_offset,
   max(kafka_offset) AS max_offset, min(kafka_ts) AS first_ts, max(kafka_ts) AS last_ts,
@@ -609,6 +625,7 @@ ORACLE_SQL: dict[str, str] = {
     "topic_scan": TOPIC_SCAN_SQL,
     "message_dedup": MESSAGE_DEDUP_SQL,
     "raw_merge_new_messages": RAW_MERGE_SQL,
+    "load_reconciliation": LOAD_RECONCILIATION_SQL,
     "topic_partition_skew": TOPIC_PARTITION_SKEW_SQL,
     "host_share": HOST_SHARE_SQL,
     "envelope_unknown_keys": ENVELOPE_UNKNOWN_KEYS_SQL,

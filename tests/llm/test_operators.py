@@ -67,6 +67,20 @@ def test_phrases_waiting_across_batches_are_compared(docs, rows, spark):
     assert few == {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()}
 
 
+@pytest.mark.parametrize("parts, batch", [(1, 1000), (3, 1000), (1, 1)])
+def test_repeated_rows_keep_their_text(spark, parts, batch):
+    draw = random.Random(6)
+    a, b, c = ("".join(draw.choices("abcdefgh ", k=n)) for n in (900, 500, 300))
+    made = [(7, a), (7, a), (7, a), (None, b), (None, b), (8, a[200:] + c), (8, a[200:] + c), (9, b + b), (9, b + b), (6, c + "z" + c), (6, c + "z" + c)]
+    want = {(7, a), (None, b), (8, ""), (9, ""), (6, c + "z")}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+    try:
+        got = repeats.remove_repeats(spark.createDataFrame(made, "doc_id long, text string").repartition(parts)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == len(made) and {(r.doc_id, bytes(r.kept).decode()) for r in got} == want
+
+
 def test_fingerprints_and_groups_match_brute_force(docs, rows, none):
     def bits(text):
         words = (text or "").encode().lower().split()

@@ -32,7 +32,7 @@ from tidelog.llm.phrases import GRAM, Spans, gram_hashes, phrases
 
 PORTION = 1 << 20  # bytes that a task parses at a time
 _SPREAD = np.int64(0x5851F42D4C957F2D)
-_COUNT, _START = 7, 40  # bits of a place: tag, start in the text, windows
+_COUNT, _START, _TAG = 7, 31, 25  # bits of a place: windows, start in the text, tag
 
 _PHRASES = "id long, place long, context long, phrase long"
 _FOUND = "id long, place long, context long, n long"
@@ -43,6 +43,12 @@ def _place(tag, start, count):
     return (tag.astype(np.int64) << (_START + _COUNT)) | (start << _COUNT) | count
 
 
+def _new(last: tuple, *columns: np.ndarray) -> np.ndarray:
+    """Which rows of sorted columns differ from the row before; ``last`` is the
+    one before the first. Equal rows come from copies of one document."""
+    return np.logical_or.reduce([np.concatenate([[c[0] != x], c[1:] != c[:-1]]) for x, c in zip(last, columns)])
+
+
 def _batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in columns.items()})
 
@@ -61,9 +67,12 @@ def _parse(length: int):
                 ident, tag, count = ids[row[part]], tags[row[part]], found["count"]
                 context, phrase, place = found["context"], found["phrase"], _place(tag, start, count)
                 order = np.lexsort((place, ident, phrase, context))
-                again = np.zeros(len(order), bool)
-                a, b = order[1:], order[:-1]
-                again[a] = (context[a] == context[b]) & (phrase[a] == phrase[b])
+                ident, tag, start, count, context, phrase, place = (x[order] for x in (ident, tag, start, count, context, phrase, place))
+                if len(order):
+                    new = _new((None,) * 4, context, phrase, ident, place)
+                    ident, tag, start, count, context, phrase, place = (x[new] for x in (ident, tag, start, count, context, phrase, place))
+                again = np.zeros(len(place), bool)
+                again[1:] = (context[1:] == context[:-1]) & (phrase[1:] == phrase[:-1])
                 yield _batch(id=ident[~again], place=place[~again], context=context[~again], phrase=phrase[~again])
                 if again.any():
                     yield _sure(ident[again], tag[again], start[again], count[again], "phrase")
@@ -88,9 +97,14 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Phrases in order of context, content and place to spans: repeats, and
     first copies in doubt because another phrase has their context. The
     first phrase of a context waits until a second one shows up."""
-    last, waiting = (None, None), None
+    last, before, waiting = (None, None), (None,) * 4, None
     for batch in batches:
+        if not len(batch):
+            continue
         ident, place, context, phrase = (batch[c].to_numpy() for c in ("id", "place", "context", "phrase"))
+        new = _new(before, context, phrase, ident, place)
+        before = context[-1], phrase[-1], ident[-1], place[-1]
+        ident, place, context, phrase = (x[new] for x in (ident, place, context, phrase))
         sure = (place & ((1 << _COUNT) - 1)) == 0
         if sure.any():
             yield _batch(id=ident[sure], place=place[sure], context=context[sure], n=phrase[sure])
@@ -133,6 +147,13 @@ def _quote(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not len(batch):
+                continue
+            ids, tags = batch["id"].to_numpy(), batch["tag"].to_numpy()
+            order = np.lexsort((tags, ids))
+            once = order[_new((None, None), ids[order], tags[order])]
+            if len(once) < len(batch):
+                batch = batch.take(pa.array(once))
             data, offsets = raw_bytes(batch["text"])
             bounds, start, count, context, sure = _read_spans(batch["spans"])
             row = np.repeat(np.arange(len(batch)), np.diff(bounds))
@@ -156,8 +177,14 @@ def _compare(length: int):
     for the context at hand only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, seen = None, np.zeros(0, np.int64)
+        last, before, seen = None, (None,) * 4, np.zeros(0, np.int64)
         for batch in batches:
+            if not len(batch):
+                continue
+            keys = [batch[c].to_numpy() for c in ("context", "id", "place", "n")]
+            new, before = _new(before, *keys), tuple(k[-1] for k in keys)
+            if not new.all():
+                batch = batch.filter(pa.array(new))
             sure = batch["n"].to_numpy() > 0
             if sure.any():
                 yield batch.filter(pa.array(sure)).select(["id", "place", "context", "n"])
@@ -233,9 +260,11 @@ def remove_repeats(documents: DataFrame, length: int = 100, id_column: str = "do
     if not GRAM * 4 <= length < 1 << _COUNT:
         raise ValueError(f"length must be from {GRAM * 4} to {(1 << _COUNT) - 1} bytes")
     others = [c for c in documents.columns if c not in ("kept", "removed", text_column)]
+    digest = F.xxhash64(text_column)
+    # Rows with equal id and tag are one document. Null ids are told apart by more of the digest.
     docs = documents.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63))).alias("id"),
-        F.xxhash64(text_column).bitwiseAND(0x7FFF).cast("int").alias("tag"),
+        F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)) + F.shiftrightunsigned(digest, _TAG)).alias("id"),
+        digest.bitwiseAND((1 << _TAG) - 1).cast("int").alias("tag"),
         F.col(text_column).cast("string").alias("text"),
         F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)]).alias("row"),
     )
@@ -247,7 +276,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, id_column: str = "do
     parsed = docs.select("id", "tag", "text").mapInArrow(_parse(length), _PHRASES)
     spans = parsed.repartition("context").sortWithinPartitions("context", "phrase", "id", "place").mapInArrow(_settle, _FOUND)
     doubts = docs.join(by_document(spans), ["id", "tag"]).mapInArrow(_quote(length), _DOUBTS)
-    repeats = doubts.repartition("context").sortWithinPartitions("context", "id", "place").mapInArrow(_compare(length), _FOUND)
+    repeats = doubts.repartition("context").sortWithinPartitions("context", "id", "place", "n").mapInArrow(_compare(length), _FOUND)
     result = "kept binary, removed array<struct<start: long, end: long>>"
     schema = T.StructType([docs.schema["row"], *T.StructType.fromDDL(result)])
     cut = docs.join(by_document(repeats), ["id", "tag"], "left").mapInArrow(_cut(length), schema)

@@ -246,3 +246,10 @@ def test_urls_by_rules_then_vocabulary(spark):
     got = urls.judge_urls(pages, rules)
     assert {r.url: (r.verdict, r.rule) for r in got.collect()} == want
     assert {r.host for r in got.where("url like '%NET%'").collect()} == {"a.example.net"}
+
+
+def test_vocabulary_knows_each_kind_of_site():
+    judge = urls.UrlFilter([], urls.STRICT, urls.SOFT, urls.SOFT_LIMIT).judge
+    blocked = ["bingo-bets.org", "discount-meds.org", "adult-webcams.org", "spam-backlinks.org", "banner-ads.org", "adserver.a.org"]
+    allowed = ["a.org/free/parking", "a.org/track/7", "cheap-hotels.org", "a.org/win-win", "a.org/teen-novels", "adsorption.org/better"]
+    assert [judge(f"http://{u}")[3] for u in blocked + allowed] == ["block"] * len(blocked) + ["allow"] * len(allowed)

@@ -18,10 +18,27 @@ from pyspark.sql import DataFrame
 
 from tidelog.llm.arrow import map_column
 
-# Words of adult, gambling and piracy sites. A strict one is enough to block.
-STRICT = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "sexcam", "onlinecasino", "keygen", "warez")
-SOFT = ("adult", "sex", "nude", "casino", "poker", "betting", "slots", "jackpot", "torrent", "crack", "serial",
-        "viagra", "pills", "webcam", "dating", "hot", "girls", "teen")
+# One of these is enough to block: adult, gambling, pharmacy, piracy, spam and advertising.
+STRICT = tuple("""
+porn porno pornography pornstar pornstars xxx hentai camgirl camgirls escorts sexcam sexcams livesex sextube blowjob gangbang
+onlinecasino onlinecasinos casinobonus onlinepoker onlineslots sportsbetting
+buyviagra cheapviagra genericviagra buycialis cheapmeds
+keygen keygens warez
+linkfarm linkfarms buybacklinks
+adserver adservers adserving adclick adtracker popunder popunders
+""".split())
+# These often have an innocent meaning when they stand alone; the order is the same.
+SOFT = tuple("""
+adult adults sex sexy nude nudes naked erotic erotica fetish webcam webcams dating hookup hookups hot girls teen teens milf busty
+stripper strippers swingers escort
+casino casinos poker bet bets betting bookmaker bookmakers bookie bookies gamble gambling slots jackpot jackpots roulette blackjack
+baccarat bingo lottery lotto sportsbook wager wagers odds win winner winners spins
+viagra cialis levitra kamagra xanax valium tramadol phentermine ambien oxycodone steroids pill pills meds pharmacy drugstore
+prescription cheap discount
+torrent torrents crack cracked serial serials nulled
+spam spammer spammers backlink backlinks clickbait giveaway giveaways free prize prizes replica replicas payday loans
+ad ads advert adverts advertising advertisement advertisements banner banners popup popups track tracker trackers tracking
+""".split())
 SOFT_LIMIT = 2
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -223,6 +223,18 @@ def test_neighbours_have_high_recall(vectors, spark, monkeypatch):
     assert neighbours.nearest_neighbours(nothing, table).count() == neighbours.nearest_neighbours(table, nothing).count() == 0
 
 
+@pytest.mark.parametrize("uneven", ["one", "all"])
+def test_recall_holds_for_vectors_of_uneven_length(spark, uneven):
+    draw = np.random.default_rng(8)
+    x = draw.standard_normal((8000, 48))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x *= np.exp(0.5 * draw.standard_normal((8000, 1))) if uneven == "all" else np.where(np.arange(8000) == 5, 10, 1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, table.where("vec_id % 200 = 0"), k=20).collect()
+    best = {i: set([j for j in np.argsort(-(x @ x[i])) if j != i][:20]) for i in range(0, 8000, 200)}
+    assert len(got) == 800 and sum(r.vec_id in best[r.query_id] for r in got) >= 0.9 * 800
+
+
 def test_shards_are_even_and_stable(docs, none):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.slot_owners(names, 5003), sharding.slot_owners(names[:-1], 5003)

@@ -10,21 +10,26 @@ is. Vectors above the threshold are verified with their exact product.
 The largest product is the smallest distance once each vector has one more
 component that brings all to the same length.
 
-The index is cut into blocks by a hash of the id. Queries meet every block in
+One long vector would make that component outweigh the others. The index is
+therefore cut into ranges of vector length, and each block is padded to its own
+longest vector only. Large ranges are cut further by a hash of the id. Queries meet every block in
 batches of bounded size, and a block returns only its best few for each query.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidelog.llm.vectors import usable_vectors
 
+RANGE = 1.1  # longest by shortest vector of a range
+_MOST = 10_000  # ranges on either side of length one
 LINES = 112  # projections of each vector
 BLOCK = 8_192  # vectors in a block of the index, on average
 BATCH = 4_096  # queries that a block answers at a time
@@ -82,6 +87,35 @@ class CollisionIndex:
             yield found, product
 
 
+def _range(vector: str) -> Column:
+    """A number for the components and the range of length of a vector."""
+    square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    nth = F.coalesce(F.round(F.log(square) / (2 * math.log(RANGE))), F.lit(-float(_MOST)))
+    nth = F.greatest(F.least(nth, F.lit(float(_MOST))), F.lit(-float(_MOST))).cast("long")
+    return F.size(vector).cast("long") * (2 * _MOST + 1) + nth + _MOST
+
+
+def place_ranges(counts: dict[int, int], block: int) -> tuple[dict[int, list[int]], dict[int, list[int]]]:
+    """From the vectors in each range: its first block and number of blocks,
+    and for each number of components the first and last block. Neighbouring
+    ranges share a block if it is so small that queries verify all of it."""
+    ranges, sizes, blocks, held = {}, {}, 0, 0
+    for key, n in sorted(counts.items()):
+        size = key // (2 * _MOST + 1)
+        if size in sizes and held + n <= min(FEWEST, block):
+            ranges[key], held = [blocks - 1, 1], held + n
+        else:
+            ranges[key], held = [blocks, -(-n // block)], n
+            blocks += ranges[key][1]
+        sizes[size] = [sizes.get(size, ranges[key])[0], blocks - 1]
+    return ranges, sizes
+
+
+def _lookup(table: dict[int, list[int]], key: Column) -> Column:
+    entries = ({-1: [0, 0]} | table).items()
+    return F.create_map(*[x for k, v in entries for x in (F.lit(k).cast("long"), F.lit(v).cast("array<long>"))])[key.cast("long")]
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding", block: int = BLOCK
 ) -> DataFrame:
@@ -96,18 +130,21 @@ def nearest_neighbours(
     if block > 1 << 15:  # blocks vary a little in size, and ranks have 16 bits
         raise ValueError("a block may have 32768 vectors on average at most")
     index, asked = (usable_vectors(x, id_column, vector_column) for x in (vectors, queries))
-    longest = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    n, longest = index.agg(F.count("*"), F.coalesce(F.max(longest), F.lit(1.0))).first()
-    blocks, batches = max(1, -(-n // block)), max(1, -(-asked.count() // BATCH))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    index = index.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn("batch", every(batches))
-    asked = asked.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(batches))).withColumn("block", every(blocks))
+    index = index.withColumn("range", _range("vector"))
+    ranges, sizes = place_ranges({r["range"]: r["count"] for r in index.groupBy("range").count().collect()}, block)
+    batches = max(1, -(-asked.count() // BATCH))
+    index = index.withColumn("at", _lookup(ranges, F.col("range")))
+    index = index.select("id", "vector", (F.col("at")[0] + F.pmod(F.xxhash64("id"), F.col("at")[1])).alias("block"))
+    index = index.withColumn("batch", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(batches - 1).cast("long"))))
+    asked = asked.withColumn("at", _lookup(sizes, F.size("vector"))).where("at is not null")
+    asked = asked.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(batches)).alias("batch"), F.explode(F.sequence(F.col("at")[0], F.col("at")[1])).alias("block"))
 
     def search(some: pd.DataFrame, ask: pd.DataFrame) -> pd.DataFrame:
         parts = [pd.DataFrame({"query_id": [], "id": [], "score": []}).astype({"query_id": "int64", "id": "int64"})]
         if len(some) and len(ask):
             ids = some["id"].to_numpy()
-            answers = CollisionIndex(np.stack(some["vector"]).astype(float), longest).nearest(np.stack(ask["vector"]).astype(float), k + 1)
+            rows = np.stack(some["vector"]).astype(float)
+            answers = CollisionIndex(rows, float(np.linalg.norm(rows, axis=1).max())).nearest(np.stack(ask["vector"]).astype(float), k + 1)
             parts += [pd.DataFrame({"query_id": q, "id": ids[found], "score": score}) for q, (found, score) in zip(ask["id"], answers)]
         return pd.concat(parts)
 

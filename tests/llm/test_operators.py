@@ -265,3 +265,10 @@ def test_vocabulary_knows_each_kind_of_site():
     blocked = ["bingo-bets.org", "discount-meds.org", "adult-webcams.org", "spam-backlinks.org", "banner-ads.org", "adserver.a.org"]
     allowed = ["a.org/free/parking", "a.org/track/7", "cheap-hotels.org", "a.org/win-win", "a.org/teen-novels", "adsorption.org/better"]
     assert [judge(f"http://{u}")[3] for u in blocked + allowed] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
+def test_vocabulary_sees_the_whole_url():
+    judge = urls.UrlFilter([urls.Rule("allow", "b.org")], ["xxx"], [], 2).judge
+    found = ["http://a.org/?q=xxx", "http://a.org/#xxx", "www.xxx.com/1", "HTTP://XXX.org", "http://b.org/?xxx", "a.org/1", None]
+    assert [judge(u)[3] for u in found] == ["block"] * 4 + ["allow"] * 3
+    assert judge("www.xxx.com/1")[:3] == ("", "", None)

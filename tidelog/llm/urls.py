@@ -97,7 +97,7 @@ class UrlFilter:
 
     def judge(self, url: str | None) -> tuple:
         host, path = split_url(url)
-        rule, hits = self.rule(host, path), self.hits(host + path)
+        rule, hits = self.rule(host, path), self.hits(url or "")
         verdict = rule.verdict if rule else "block" if hits["strict"] or hits["soft"] >= self.soft_limit else "allow"
         return host, path, rule and rule.host + rule.path, verdict, hits["strict"], hits["soft"]
 
@@ -112,8 +112,8 @@ def judge_urls(
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` (that decided, else null),
     ``verdict`` (``allow`` or ``block``), ``strict_hits`` and ``soft_hits``
-    (distinct terms in host and path). A null URL or one without ``://`` has
-    an empty host and path and is allowed. Columns with these names are
+    (distinct terms anywhere in the URL). A null URL or one without ``://`` has
+    an empty host and path, so no rule fits it. Columns with these names are
     replaced; others stay."""
 
     def prepare():

@@ -208,6 +208,19 @@ def test_vector_links_match_brute_force(vectors, spark):
     assert near_vectors.near_duplicate_vectors(spark.createDataFrame([], table.schema)).count() == 0
 
 
+def test_vectors_of_every_size_take_part(spark):
+    draw = np.random.default_rng(9)
+    made = {i: draw.standard_normal(40 if i % 3 else 20) for i in range(90)}
+    made |= {i: made[i - 90] + 0.01 for i in range(90, 120)} | {200: np.ones(1), 201: np.ones(1) * 3}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in made.items()], "vec_id long, embedding array<double>").repartition(2)
+    cosine = lambda a, b: len(a) == len(b) and a @ b / np.linalg.norm(a) / np.linalg.norm(b) >= 0.95
+    want = {i: sum(cosine(v, w) for w in made.values()) - 1 for i, v in made.items()}
+    assert {r.vec_id: r.n_links for r in near_vectors.near_duplicate_vectors(table).collect()} == want and want[0] == want[1] == want[200] == 1
+    got = {(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(table, table, k=3).collect()}
+    best = {i: sorted((j for j, w in made.items() if j != i and len(w) == len(v)), key=lambda j: -(made[j] @ v))[:3] for i, v in made.items()}
+    assert got == {(i, j) for i, found in best.items() for j in found}
+
+
 def test_neighbours_have_high_recall(vectors, spark, monkeypatch):
     x, table = vectors
     index = neighbours.CollisionIndex(x, float(np.linalg.norm(x, axis=1).max()))

@@ -13,6 +13,9 @@ the blocks in turn, so each one leads with a direction in which vectors differ.
 It only steers the work: the join is complete for any rotation. Equal vectors
 are joined as one. Pairs are compared in tiles of bounded size and leave them as
 counts and as at most one link for each vector.
+
+Vectors with different numbers of components are never compared: each number has
+blocks of its own.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm.arrow import map_column, smallest_linked, sorted_groups
-from tidelog.llm.vectors import matrix, usable_vectors
+from tidelog.llm.vectors import by_size, matrix, usable_vectors
 from tidelog.operators.components import component_labels
 from tidelog.session import cut_lineage
 
@@ -33,6 +36,7 @@ SAMPLE = 5_000  # vectors that the rotation is fitted on
 BLOCK = 16  # components of a subspace
 TILE = 32_768  # vectors of a cell compared with as many others at a time
 _STRIP = 256  # rows of a tile at a time
+_SIZE = 1 << 32  # a block is numbered by its vectors' size, times this, and its place
 _SLACK = 1 + 1e-9  # for rounding
 
 
@@ -44,9 +48,11 @@ def rotation(sample: np.ndarray, block: int) -> np.ndarray:
     return axes[:, ::-1][:, np.argsort(np.arange(size) % blocks, kind="stable")]
 
 
-class _Join:
+class _Blocks:
+    """The subspaces of vectors with one number of components."""
+
     def __init__(self, axes: np.ndarray, cosine: float, block: int):
-        self.axes, self.cosine = axes, cosine
+        self.axes = axes
         size = len(axes)
         blocks = -(-size // block)
         self.starts = np.searchsorted(np.sort(np.arange(size) % blocks), np.arange(blocks))
@@ -54,12 +60,30 @@ class _Join:
         self.budgets = (2 - 2 * cosine) * widths / size * _SLACK
         self.ends = self.starts + widths
 
-    def leads(self, column: pa.Array) -> list[pa.Array]:
+    def leads(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's leading component in every block, in cell widths."""
-        unit = matrix(column)
-        lead = (unit / np.linalg.norm(unit, axis=1)[:, None] @ self.axes)[:, self.starts] / (2 * np.sqrt(self.budgets))
-        offsets = np.arange(len(lead) + 1, dtype=np.int32) * lead.shape[1]
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(lead.ravel()))]
+        return (vectors / np.linalg.norm(vectors, axis=1)[:, None] @ self.axes)[:, self.starts] / (2 * np.sqrt(self.budgets))
+
+
+class _Join:
+    def __init__(self, axes: dict[int, np.ndarray], cosine: float, block: int):
+        self.axes, self.cosine, self.block = axes, cosine, block
+
+    def blocks(self, size: int) -> _Blocks:
+        """A size that the sample lacks is not rotated."""
+        return _Blocks(self.axes[size] if size in self.axes else np.eye(size), self.cosine, self.block)
+
+    def leads(self, column: pa.Array) -> list[pa.Array]:
+        """For each vector, whatever its size, its leading components."""
+        found = [(rows, self.blocks(size).leads(vectors)) for size, rows, vectors in by_size(column)]
+        offsets = np.zeros(len(column) + 1, np.int32)
+        for rows, leads in found:
+            offsets[rows + 1] = leads.shape[1]
+        offsets = np.cumsum(offsets, dtype=np.int32)
+        flat = np.empty(offsets[-1])
+        for rows, leads in found:
+            flat[offsets[rows][:, None] + np.arange(leads.shape[1])] = leads
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))]
 
     def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tiles to the number of links of each home vector, and a link to the
@@ -68,22 +92,23 @@ class _Join:
             asks, offers = (tile.filter(tile[c]) for c in ("asks", "offers"))
             if not len(asks) or not len(offers):
                 continue
-            nth = tile["nth"][0].as_py()
+            size, nth = divmod(tile["nth"][0].as_py(), _SIZE)
+            blocks = self.blocks(size)
             mine, theirs = (matrix(x["vector"]) for x in (asks, offers))
-            mine, theirs = (x / np.linalg.norm(x, axis=1)[:, None] @ self.axes for x in (mine, theirs))
+            mine, theirs = (x / np.linalg.norm(x, axis=1)[:, None] @ blocks.axes for x in (mine, theirs))
             id_a, id_b, n_b = asks["id"].to_numpy(), offers["id"].to_numpy(), offers["n"].to_numpy()
-            block = slice(self.starts[nth], self.ends[nth])
+            block = slice(blocks.starts[nth], blocks.ends[nth])
             # One product gives a's square - 2ab + b's square, that is, squared distances.
             square_a, square_b = ((x[:, block] ** 2).sum(axis=1) for x in (mine, theirs))
             a32 = np.column_stack([-2 * mine[:, block], square_a, np.ones(len(mine))]).astype(np.float32)
             b32 = np.column_stack([theirs[:, block], np.ones(len(theirs)), square_b]).astype(np.float32).T.copy()
             links, pairs = np.zeros(len(mine), np.int64), []
             for at in range(0, len(mine), _STRIP):
-                near = a32[at : at + _STRIP] @ b32 <= np.float32(self.budgets[nth] + 1e-5)
+                near = a32[at : at + _STRIP] @ b32 <= np.float32(blocks.budgets[nth] + 1e-5)
                 i, j = np.divmod(np.flatnonzero(near), len(theirs))
                 for cut in range(0, len(i), 100_000):
                     a, b = i[cut : cut + 100_000] + at, j[cut : cut + 100_000]
-                    apart = np.add.reduceat((mine[a] - theirs[b]) ** 2, self.starts, axis=1) <= self.budgets
+                    apart = np.add.reduceat((mine[a] - theirs[b]) ** 2, blocks.starts, axis=1) <= blocks.budgets
                     linked = (apart.argmax(axis=1) == nth) & apart[:, nth] & (id_a[a] != id_b[b])
                     a, b = a[linked], b[linked]
                     linked = np.einsum("ij,ij->i", mine[a], theirs[b]) >= self.cosine
@@ -108,8 +133,8 @@ def near_duplicate_vectors(
     with it is at least ``cosine``), ``component_id`` (the smallest id that
     links lead to, its own included) and ``kept`` (whether that is its own).
 
-    Null, zero and non-finite vectors, and those of another length than most
-    have, link with nothing. Ids are unique; a null id gets a row without
+    Null, zero and non-finite vectors link with nothing, and others only with
+    vectors that have as many components. Ids are unique; a null id gets a row without
     links."""
     usable = usable_vectors(vectors, id_column, vector_column)
     classes = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("n"))
@@ -119,10 +144,11 @@ def near_duplicate_vectors(
     ids = vectors.select(F.col(f"`{id_column}`").cast("long").alias("id"))
     if not len(sample):
         return ids.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    units = matrix(sample["vector"])
-    join = _Join(rotation(units / np.linalg.norm(units, axis=1)[:, None], BLOCK), cosine, BLOCK)
+    axes = {size: rotation(x / np.linalg.norm(x, axis=1)[:, None], BLOCK) for size, _, x in by_size(sample["vector"])}
+    join = _Join(axes, cosine, BLOCK)
     led = cut_lineage(map_column(classes, "vector", lambda: join.leads, "leads array<double>"))
     dealt = led.select("id", "n", "vector", F.posexplode("leads").alias("nth", "lead"))
+    dealt = dealt.withColumn("nth", F.size("vector") * F.lit(_SIZE) + F.col("nth"))
     home = F.floor("lead")
     beside = home + F.when(F.col("lead") - home < 0.5, -1).otherwise(1)
     cells = F.array(F.struct(home.alias("cell"), F.lit(True).alias("home")), F.struct(beside.alias("cell"), F.lit(False).alias("home")))

@@ -124,8 +124,8 @@ def nearest_neighbours(
     ``score``. Ties go to the smaller id. A query's own id is no candidate.
 
     Both tables have the same two columns, and ids are unique in each; other
-    columns play no part. Null, zero and non-finite vectors are left out, as
-    are those of another length than most have. Fewer candidates than ``k``
+    columns play no part. Null, zero and non-finite vectors are left out.
+    Only vectors with as many components as the query are candidates. Fewer candidates than ``k``
     are all returned."""
     if block > 1 << 15:  # blocks vary a little in size, and ranks have 16 bits
         raise ValueError("a block may have 32768 vectors on average at most")

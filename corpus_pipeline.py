@@ -28,10 +28,12 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates.
-    Repeated rows are one document. Documents without an id stay."""
+    Repeated rows are one document. Documents without an id stay. Texts that
+    share an id are judged each by its own fingerprint."""
     groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    others = groups.where("doc_id != component_id").select("doc_id", F.conv("fingerprint", 16, -10).cast("long").alias("bits"))
+    printed = simhash.fingerprints(docs, shingle=4, keep=True)
+    return printed.join(others, ["doc_id", "bits"], "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

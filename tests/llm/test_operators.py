@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 import sentencepiece
 
+import corpus_pipeline
 from tidelog.llm import language, mixing, near_vectors, neighbours, pieces, repeats, sharding, simhash, tokens, urls
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, row string"
@@ -285,3 +286,16 @@ def test_vocabulary_sees_the_whole_url():
     found = ["http://a.org/?q=xxx", "http://a.org/#xxx", "www.xxx.com/1", "HTTP://XXX.org", "http://b.org/?xxx", "a.org/1", None]
     assert [judge(u)[3] for u in found] == ["block"] * 4 + ["allow"] * 3
     assert judge("www.xxx.com/1")[:3] == ("", "", None)
+
+
+def test_texts_that_share_an_id_are_judged_alone(spark):
+    draw = random.Random(7)
+    made, want = [], []
+    for i in range(0, 80, 10):
+        a, b = (" ".join("".join(draw.choices("aeinorst", k=6)) for _ in range(60)) for _ in range(2))
+        made += [(i, a), (i + 1, a), (i + 1, b), (i + 1, b), (None, a)]
+        want += [(i, a), (i + 1, b), (None, a)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    got = corpus_pipeline.one_of_similar(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)

@@ -39,10 +39,8 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the 100-byte strings that stand earlier. A character
     of which only some bytes are left goes too. ``n_chars`` follows the text."""
-    cut = repeats.remove_repeats(docs, length=100)
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.size("removed") > 0, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text)
-    cut = cut.withColumn("text", text)
+    cut = repeats.remove_repeats(docs, length=100, characters=True)
+    cut = cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

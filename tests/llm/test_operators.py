@@ -299,3 +299,14 @@ def test_texts_that_share_an_id_are_judged_alone(spark):
     got = corpus_pipeline.one_of_similar(spark, docs, "")
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_only_cut_characters_go_with_repeats(spark):
+    # Made up for the test: U+FFFD stands for a character that was lost before.
+    draw = random.Random(8)
+    passage = "".join(draw.choices("abcdefgh", k=150))
+    # The first bytes of the characters around the passage differ or agree, so cuts fall inside them.
+    made = [(1, "é" + passage + "😀"), (2, "x\ufffdy ĩ" + passage + "😁 z\ufffd"), (3, "\ufffd")]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in made], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert got == {1: (made[0][1], 152), 2: ("x\ufffdy  z\ufffd", 7), 3: ("\ufffd", 1)}

@@ -218,14 +218,28 @@ def _compare(length: int):
     return run
 
 
-def _cut(length: int):
-    """Documents with the spans of repeated windows to what is left."""
+def _inside(data: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Which places between ``low`` and ``high`` lie inside a UTF-8 character."""
+    inside = (at > low) & (at < high)
+    inside[inside] = data[at[inside]] & 0xC0 == 0x80
+    return inside
+
+
+def _cut(length: int, characters: bool):
+    """Documents with the spans of repeated windows to what is left. Spans
+    grow to whole ``characters`` if asked."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = raw_bytes(batch["text"])
             bounds, start, count, _, _ = _read_spans(batch["spans"])
             end = start + count + length - 1
+            if characters:
+                row = np.repeat(np.arange(len(batch)), np.diff(bounds))
+                low, high = offsets[row], offsets[row + 1]
+                for _ in range(3):  # a character has four bytes at most
+                    start = start - _inside(data, low + start, low, high)
+                    end = end + _inside(data, low + end, low, high)
             kept, removed = [], []
             for row in range(len(batch)):
                 text = data[offsets[row] : offsets[row + 1]].tobytes()
@@ -246,12 +260,13 @@ def _cut(length: int):
     return run
 
 
-def remove_repeats(documents: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text", characters: bool = False) -> DataFrame:
     """``documents`` with, for the text, ``kept`` (binary: its UTF-8 bytes
     without repeats) and ``removed`` (the maximal runs of removed bytes, ``start`` and
     ``end``). A byte is removed if a string of ``length`` bytes over it also
     starts earlier: in a document with a smaller id, or before it in the same
-    one. Strings never cross documents and are judged on the input.
+    one. Strings never cross documents and are judged on the input. With
+    ``characters``, a character that loses a byte is removed as a whole.
 
     A null text counts as empty. A null id counts as smaller than any other.
     Rows with the same id and text are one document and get the same result;
@@ -279,5 +294,5 @@ def remove_repeats(documents: DataFrame, length: int = 100, id_column: str = "do
     repeats = doubts.repartition("context").sortWithinPartitions("context", "id", "place", "n").mapInArrow(_compare(length), _FOUND)
     result = "kept binary, removed array<struct<start: long, end: long>>"
     schema = T.StructType([docs.schema["row"], *T.StructType.fromDDL(result)])
-    cut = docs.join(by_document(repeats), ["id", "tag"], "left").mapInArrow(_cut(length), schema)
+    cut = docs.join(by_document(repeats), ["id", "tag"], "left").mapInArrow(_cut(length, characters), schema)
     return cut.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(others)], "kept", "removed")

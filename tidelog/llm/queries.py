@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelog.llm import language, mixing, near_vectors, neighbours, pieces, repeats, sharding, simhash, tokens, urls
+from tidelog.llm import language, mixing, near_vectors, neighbours, pieces, private_data, repeats, sharding, simhash, tokens, urls
 from tidelog.sources.tables import read_table, table_path
 
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
@@ -105,3 +105,14 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))).select(
         F.col("id").alias("doc_id"), "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: how many identifiers of each kind, a
+    digest of the places of those in plain sight, and the places of all."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    counts = [F.size(F.filter("found", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
+    listed = lambda found: F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    plain = F.filter("found", lambda x: ~x["disguised"])
+    return private_data.mark_private(documents, keep=False).select(
+        "doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

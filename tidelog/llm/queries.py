@@ -111,8 +111,8 @@ def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: how many identifiers of each kind, a
     digest of the places of those in plain sight, and the places of all."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    counts = [F.size(F.filter("found", lambda x, kind=kind: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
+    count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long")
     listed = lambda found: F.array_join(F.transform(found, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     plain = F.filter("found", lambda x: ~x["disguised"])
     return private_data.mark_private(documents, keep=False).select(
-        "doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in private_data.KINDS], F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

@@ -13,26 +13,36 @@ from pyspark.sql import types as T
 
 
 def map_column(
-    rows: DataFrame, column: str, prepare: Callable[[], Callable[[pa.Array], list]], result: str, keep: bool = True
+    rows: DataFrame, column: str, prepare: Callable[[], Callable[[pa.Array], list]], result: str, keep: bool = True,
+    finish: Callable[[], None] | None = None,
 ) -> DataFrame:
     """``rows`` with the ``result`` columns (DDL) that a function makes of one
     column's Arrow batches. ``prepare`` gives that function, once for each
-    task. Other columns stay as they are, whatever their names and types, and
-    the column itself stays if ``keep``; only those with a result's name go."""
+    task, and ``finish`` runs when the task has no more rows. Other columns stay
+    as they are, whatever their names and types, and the column itself stays if
+    ``keep``; only those with a result's name go."""
     results = T.StructType.fromDDL(result)
-    taken = {c.lower() for c in results.names} | (set() if keep else {column.lower()})
-    others = [c for c in rows.columns if c.lower() not in taken]
+    taken = {c.lower() for c in results.names}
+    stays = keep and column.lower() not in taken
+    others = [c for c in rows.columns if c.lower() not in taken | {column.lower()}]
     row = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
     packed = rows.select(F.col(f"`{column}`").alias("value"), row.alias("row"))
+    front = ["row", "value"] if stays else ["row"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = prepare()
         for batch in batches:
             if len(batch):
-                yield pa.RecordBatch.from_arrays([batch["row"], *function(batch["value"])], ["row", *results.names])
-
-    mapped = packed.mapInArrow(run, T.StructType([packed.schema["row"], *results]))
-    return mapped.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(others)], *results.names)
+                yield pa.RecordBatch.from_arrays([*[batch[c] for c in front], *function(batch["value"])], [*front, *results.names])
+        if finish:
+            finish()
+
+    # ``value`` could also be the name of a result.
+    mapped = packed.mapInArrow(run, T.StructType([*[packed.schema[c] for c in front], *results])).toDF(*front, *[f"r{i}" for i in range(len(results))])
+    kept = {c: F.col(f"row.c{i}") for i, c in enumerate(others)} | ({column: F.col("value")} if stays else {})
+    by_name = {c.lower(): kept[c].alias(c) for c in kept}
+    return mapped.select(*[by_name[c.lower()] for c in rows.columns if c.lower() in by_name],
+                         *[F.col(f"r{i}").alias(c) for i, c in enumerate(results.names)])
 
 
 def texts(column: pa.Array) -> list[str]:

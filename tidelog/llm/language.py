@@ -82,7 +82,7 @@ class Vote:
         for a, b in self.pairs:
             both = np.isin(names, [self.names[a], self.names[b]])
             machines.append(train(x[both], names[both] == self.names[a]))
-        self.weights = np.array(machines, np.float32).reshape(len(self.pairs), -1).T
+        self.weights = np.array(machines, np.float32).reshape(len(self.pairs), x.shape[1] + 1).T
 
     def __call__(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row the winner's index and its weakest margin as a value

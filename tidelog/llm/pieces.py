@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from tidelog.llm.arrow import map_column, texts
 
 SPACE = "▁"  # stands for a space in pieces
-REMEMBERED = 200_000  # words that a task remembers at a time
+REMEMBERED = 100_000  # words that a task remembers at a time
 _NEVER = 1 << 60
 
 
@@ -190,6 +190,10 @@ class PieceCodec:
         ids = self.known[word] = array("i", self.stream(word)).tobytes()
         return ids
 
+    def forget(self) -> None:
+        self.known.clear()
+        self.fits.clear()
+
     def encode(self, text: str) -> np.ndarray:
         text = self.model.normalize(text)
         if not self.alone:
@@ -254,7 +258,8 @@ def encode_texts(documents: DataFrame, model_file: str, text_column: str = "text
 
         return run
 
-    return map_column(documents, text_column, prepare, "token_ids array<int>, n_tokens long, round_trip boolean", keep)
+    return map_column(documents, text_column, prepare, "token_ids array<int>, n_tokens long, round_trip boolean", keep,
+                      finish=lambda: _codec(model).forget())
 
 
 def decode_ids(encoded: DataFrame, model_file: str, ids_column: str = "token_ids", keep: bool = True) -> DataFrame:
@@ -271,5 +276,6 @@ def decode_ids(encoded: DataFrame, model_file: str, ids_column: str = "token_ids
 
 @functools.lru_cache(maxsize=2)
 def _codec(model: bytes) -> PieceCodec:
-    """One for each worker process, so that tasks share what they remember."""
+    """One for each worker process, which outlives its tasks: they share the
+    vocabulary, and each forgets its words at its end."""
     return PieceCodec(model)

@@ -109,6 +109,17 @@ def near_links(nodes: DataFrame, distance: int, tile: int = TILE) -> DataFrame:
     return dealt.repartition(*tiles).sortWithinPartitions(*tiles).mapInArrow(compare, "src long, dst long").distinct()
 
 
+def near_groups(rows: DataFrame, distance: int) -> DataFrame:
+    """``(bits, component_id)`` for the distinct fingerprints of ``rows(id,
+    bits)`` with an id: the smallest id among all that links lead to."""
+    nodes = cut_lineage(rows.where("id is not null").groupBy("bits").agg(F.min("id").alias("id")))
+    # Fingerprints are the nodes, since one id may have several.
+    labels = component_labels(near_links(nodes.select(F.col("bits").alias("id"), "bits"), distance)).withColumnRenamed("node", "bits")
+    grouped = cut_lineage(nodes.join(labels, "bits", "left").select("bits", "id", F.coalesce("component", "bits").alias("component")))
+    smallest = grouped.groupBy("component").agg(F.min("id").alias("component_id"))
+    return grouped.join(smallest, "component").select("bits", "component_id")
+
+
 def near_duplicates(
     documents: DataFrame, shingle: int = 4, distance: int = 4, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -121,9 +132,7 @@ def near_duplicates(
     gets the smallest id of the texts with the same fingerprint, if any."""
     rows = documents.select(F.col(f"`{id_column}`").cast("long").alias("id"), F.col(f"`{text_column}`").alias("text"))
     rows = cut_lineage(fingerprints(rows, shingle))
-    nodes = cut_lineage(rows.where("id is not null").groupBy("bits").agg(F.min("id").alias("id")))
-    labels = component_labels(near_links(nodes, distance)).withColumnRenamed("node", "id")
-    groups = nodes.join(labels, "id", "left").select("bits", F.coalesce("component", "id").alias("component_id"))
+    groups = near_groups(rows, distance)
     return rows.join(groups, "bits", "left").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -265,8 +265,8 @@ def test_crash_after_rows_are_stored_repeats_nothing(spark, scratch, monkeypatch
         finish(refine.start_log_times(gen.stream(spark), ck, sink=out, available_now=True))
         return sorted(r["index"] for r in spark.read.parquet(out).collect())
 
-    def stored_then_crash(rows, target, load_name):
-        added = publish(rows, target, load_name)
+    def stored_then_crash(rows, target, load_name, **options):
+        added = publish(rows, target, load_name, **options)
         if target == gen.table:
             raise RuntimeError("made-up crash")
         return added

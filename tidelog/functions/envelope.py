@@ -31,12 +31,20 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+END_KEY = "end of text"
+
+
 def sole_object(text: Column, kind: str, options: dict[str, str]) -> Column:
     """The JSON object that is all of ``text``, as ``kind``; NULL if it isn't
-    valid or more JSON follows. The text is parsed once, as a list's element,
-    because the reader stops after the first value of a plain text."""
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", options)
-    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, found[0])), 0)
+    valid or more follows. The reader stops after the first value, so the text is
+    parsed once, as a list's first element. A second one carries a checksum of
+    the text: it is read only if the text didn't close the list early."""
+    kind = kind.replace("struct<", f"struct<`{END_KEY}`:string,", 1)
+    mark = F.xxhash64(text).cast("string")
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":"'), mark, F.lit('"}]'))
+    parsed = F.struct(F.from_json(closed, f"array<{kind}>", options).alias("found"), mark.alias("mark"))
+    whole = lambda p: (F.size(p["found"]) == 2) & (F.get(p["found"], 1)[END_KEY] == p["mark"])
+    return F.get(F.transform(F.array(parsed), lambda p: F.when(whole(p), F.get(p["found"], 0))), 0)
 
 
 def strict_int(text: Column) -> Column:

@@ -24,13 +24,22 @@ class UnknownCommit(LookupError):
     pass
 
 
+def require_commit(commits: DataFrame, commit: int) -> None:
+    if commits.where(F.col("commit_id") == commit).isEmpty():
+        raise UnknownCommit(f"commit {commit} is not in the commit log")
+
+
+def last_commit(commits: DataFrame, when: str | _dt.datetime = DEFAULT_AS_OF) -> int | None:
+    """The last commit made at or before ``when``; None if there is none."""
+    last = commits.where(F.col("committed_at") <= clock_literal(when)).agg(F.max(F.struct("committed_at", "commit_id"))["commit_id"])
+    return last.first()[0]
+
+
 def appended_after(raw: DataFrame, commits: DataFrame, start_commit: int) -> DataFrame:
     """Rows of commits strictly after ``start_commit`` in commit order
     (commit time, then id)."""
-    start = commits.where(F.col("commit_id") == start_commit)
-    if start.limit(1).count() == 0:
-        raise UnknownCommit(f"commit {start_commit} is not in the commit log")
-    t0 = start.agg(F.max("committed_at")).scalar()
+    require_commit(commits, start_commit)
+    t0 = commits.where(F.col("commit_id") == start_commit).agg(F.max("committed_at")).scalar()
     later = commits.where(
         (F.col("committed_at") > t0)
         | ((F.col("committed_at") == t0) & (F.col("commit_id") > F.lit(start_commit)))

@@ -86,6 +86,18 @@ def order_events(
     return out.select(*front, *ORDER_EVENT_NAMES)
 
 
+def to_stored(events: DataFrame) -> DataFrame:
+    """Order events as they are stored in folders by topic."""
+    return events.withColumn("topic_is_empty", F.when(F.col("topic") == "", F.lit(True)))
+
+
+def from_stored(stored: DataFrame) -> DataFrame:
+    """Stored order events with an empty topic apart from a null one. To read one
+    topic only, filter the stored rows: then other folders aren't opened."""
+    topic = F.coalesce("topic", F.when(F.col("topic_is_empty"), F.lit("")))
+    return stored.withColumn("topic", topic).drop("topic_is_empty")
+
+
 def send_result_rows(lines: DataFrame) -> DataFrame:
     """One row per result row of acknowledgement lines, numbered from 0.
     ``lines`` are parsed unique lines with ``log_type``, ``message_id``

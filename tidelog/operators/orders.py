@@ -173,7 +173,8 @@ def order_lifecycle(lines: DataFrame, requested_qty: bool = False) -> DataFrame:
         "return_code",
         "suborderno",
         F.coalesce("fill_count", F.lit(0)).cast("bigint").alias("fill_count"),
-        F.coalesce("filled_qty", F.lit(0)).cast("decimal(38,3)").alias("filled_qty"),
+        # Fills without a readable quantity leave it open; no fills are zero.
+        F.when(F.col("fill_count").isNull(), F.lit(0)).otherwise(F.col("filled_qty")).cast("decimal(38,3)").alias("filled_qty"),
         "first_fill_ms",
         "last_fill_ms",
         "requested_qty",

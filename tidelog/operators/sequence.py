@@ -112,35 +112,30 @@ def offset_rewinds(offsets: DataFrame, bucket_seconds: int = 86_400) -> DataFram
     )
 
 
+def _runs(times: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
+    """``(keys, s, e, n)`` joined into runs: a row more than ``gap_ms`` after
+    the end of the one before it begins another."""
+    order = Window.partitionBy(*keys).orderBy("s", "e")
+    # A difference too large for a long is a gap as well.
+    quiet = F.coalesce(F.try_subtract("s", F.lag("e").over(order)) > gap_ms, F.lag("e").over(order).isNotNull())
+    numbered = times.withColumn("_new", quiet.cast("int"))
+    numbered = numbered.withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_run").agg(F.min("s").alias("s"), F.max("e").alias("e"), F.sum("n").alias("n")).drop("_run")
+
+
 def activity_sessions(raw: DataFrame, gap_ms: int = 300_000, bucket_ms: int = 3_600_000) -> DataFrame:
     """Per host, runs of lines whose collection times are at most ``gap_ms``
     apart (an exact gap of ``gap_ms`` continues the session).
 
-    Built on Spark's session windows in two levels so that one busy host
-    does not land in one task: first sessions are found inside each (host,
-    hour) bucket, spreading a host over as many tasks as it has hours; then
-    those sub-sessions, far fewer than lines, are merged across bucket
-    edges. In the second level each sub-session [s, e] is a session window
-    starting at s with its own gap (e - s) + ``gap_ms``, so it absorbs any
-    later sub-session starting within ``gap_ms`` of its end. Spark's merge
-    treats a start at exactly the previous window's end as inside it.
+    Built in two levels so that one busy host does not land in one task: first
+    runs are found inside each (host, hour), spreading a host over as many tasks
+    as it has hours; then those runs, far fewer than lines, are joined across the
+    hours. Times stay integers, so one far outside the calendar is a session like
+    any other.
     """
     ms = F.when(F.col("agent_timestamp").rlike(r"^[+-]?[0-9]+\z"), F.col("agent_timestamp").try_cast("long"))
-    d = raw.select("source_host", ms.alias("ms")).where(
-        F.col("source_host").isNotNull() & F.col("ms").isNotNull()
-    )
-    d = d.withColumn("event_time", F.timestamp_millis("ms")).withColumn(
-        "bucket", F.floor(F.col("ms") / bucket_ms)
-    )
-    sw = F.session_window("event_time", f"{gap_ms} milliseconds")
-    sub = d.groupBy("source_host", "bucket", sw.alias("w")).agg(
-        F.min("ms").alias("s"), F.max("ms").alias("e"), F.count(F.lit(1)).alias("n")
-    )
-    reach = F.make_interval(secs=((F.col("e") - F.col("s") + F.lit(gap_ms)) / F.lit(1000)).cast("decimal(18,6)"))
-    sub = sub.select("source_host", "s", "e", "n", F.timestamp_millis("s").alias("t"), reach.alias("reach"))
-    merged = sub.groupBy("source_host", F.session_window("t", F.col("reach")).alias("w")).agg(
-        F.min("s").alias("session_start"),
-        F.max("e").alias("session_end"),
-        F.sum("n").alias("lines"),
-    )
-    return merged.select("source_host", "session_start", "session_end", F.col("lines").cast("bigint"))
+    d = raw.select("source_host", ms.alias("s")).where(F.col("source_host").isNotNull() & F.col("s").isNotNull())
+    d = d.groupBy("source_host", "s").agg(F.count(F.lit(1)).alias("n"))
+    hours = d.withColumn("e", F.col("s")).withColumn("bucket", F.floor(F.col("s") / bucket_ms))
+    runs = _runs(_runs(hours, ["source_host", "bucket"], gap_ms).drop("bucket"), ["source_host"], gap_ms)
+    return runs.select("source_host", F.col("s").alias("session_start"), F.col("e").alias("session_end"), F.col("n").cast("bigint").alias("lines"))

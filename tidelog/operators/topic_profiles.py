@@ -48,9 +48,9 @@ def unknown_envelope_keys(topic: DataFrame) -> DataFrame:
     """Top-level envelope keys outside the nine declared ones, with the
     number of records carrying each and when they were first and last seen."""
     value = F.col("value")
-    as_map = F.from_json(value, "map<string,string>", envelope.JSON_OPTIONS)
+    as_map = envelope.sole_object(value, "map<string,string>", envelope.JSON_OPTIONS)
     parsed = topic.select("kafka_ts", value, as_map.alias("_m"))
-    is_object = ~envelope.is_blank(value) & F.col("_m").isNotNull() & value.rlike(r"\}\s*$")
+    is_object = envelope.is_json_object(value, F.col("_m"))
     keys = parsed.select(
         F.explode(F.when(is_object, F.array_distinct(F.map_keys("_m")))).alias("envelope_key"), "kafka_ts"
     )

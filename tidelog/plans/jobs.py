@@ -15,6 +15,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidelog.functions import envelope, loglines, times
 from tidelog.functions.envelope import strict_long
@@ -25,6 +26,7 @@ from tidelog.operators import (
     components,
     line_stats,
     lines,
+    masking,
     offsets,
     order_events as oe,
     orders,
@@ -35,11 +37,11 @@ from tidelog.operators import (
     topic_profiles,
     validation,
 )
-from tidelog.schemas import ORDER_EVENT, ORDER_EVENT_NAMES, QUARANTINE, RAW_NAMES, RAW_WITH_COMMIT
+from tidelog.schemas import LOAD_METRICS, QUARANTINE, RAW, RAW_NAMES, RAW_WITH_COMMIT, TOPIC_RECORD
 from tidelog.session import cut_lineage, job_folder
 from tidelog.sources.tables import read_stream, read_table, table_path
 from tidelog.sources.topic import records_batch, records_stream
-from tidelog.streaming import ingest, loads, refine, state
+from tidelog.streaming import ingest, loads, rebuild, refine, state
 from tidelog.streaming.lake import RawStore, loaded_rows, merge_into
 from tidelog.streaming.runner import finish, start_file_sink
 
@@ -462,9 +464,15 @@ def text_to_epoch(spark: SparkSession, tables_dir: str, zone: str = times.DEFAUL
 def partitioned_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order events stored partitioned by topic, read back."""
     folder = job_folder(spark, "order_events_by_topic")
-    oe.order_events(raw_lines(spark, tables_dir)).write.partitionBy("topic").parquet(folder)
-    # With the declared schema, topics such as 007 stay text.
-    return spark.read.schema(ORDER_EVENT).parquet(folder)
+    oe.to_stored(oe.order_events(raw_lines(spark, tables_dir))).write.partitionBy("topic").parquet(folder)
+    events = refine.read_order_events(spark, folder)
+    return events.select(*[c for c in events.columns if c != "topic"], "topic")
+
+
+def masked_raw_export(spark: SparkSession, tables_dir: str, secret: str = "example secret") -> DataFrame:
+    """The raw table with customers' accounts replaced by stable tokens. Real
+    exports pass a secret of their own."""
+    return masking.mask_accounts(_table(spark, tables_dir, "ods_lines"), secret)
 
 
 # ---------------------------------------------------------------- raw table, streaming
@@ -495,7 +503,16 @@ def refine_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = refine.start_order_events(_raw_stream(spark, tables_dir), f"{folder}/events",
                                   f"{folder}/checkpoint", available_now=True)
     finish(q)
-    return spark.read.schema(ORDER_EVENT).parquet(f"{folder}/events").select(*ORDER_EVENT_NAMES)
+    return refine.read_order_events(spark, f"{folder}/events")
+
+
+def refine_after_commit(spark: SparkSession, tables_dir: str, as_of: str | _dt.datetime = commits.DEFAULT_AS_OF) -> DataFrame:
+    """Order events of the raw rows that were appended after the last commit at
+    a given time, streamed; of all rows if there was no commit yet."""
+    folder, log = job_folder(spark, "refine_after_commit"), table_path(tables_dir, "raw_commits")
+    job = refine.AfterCommit(f"{folder}/events", f"{folder}/checkpoint")
+    finish(job.start(_raw_stream(spark, tables_dir), log, commits.last_commit(read_table(spark, log), as_of), available_now=True))
+    return job.rows(spark)
 
 
 def stream_preview(spark: SparkSession, tables_dir: str, host: str | None = None) -> DataFrame:
@@ -558,6 +575,25 @@ def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded_rows(spark, q.generation.quarantine, QUARANTINE)
 
 
+def lake_rebuild(spark: SparkSession, tables_dir: str, file_format: str = "parquet") -> DataFrame:
+    """Both layers' tables recreated by name from the topic; the order events."""
+    folder = job_folder(spark, "lake_rebuild")
+    suffix = folder.rsplit("-", 1)[-1]
+    raw, events = f"ods_{suffix}.raw_lines", f"dws_{suffix}.order_events"
+    rebuild.rebuild_lake(spark, table_path(tables_dir, "gateway_messages"), RawStore(folder), raw, events,
+                         file_format=file_format, partitions=input_partitions(spark))
+    return refine.read_order_events(spark, events)
+
+
+def load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each micro-batch of a topic load read: records, bad ones, the newest
+    broker time and the longest delay since collection."""
+    q = ingest.ingest_records(spark, table_path(tables_dir, "gateway_messages"), _fresh_store(spark, "load_metrics"),
+                              available_now=True, partitions=input_partitions(spark))
+    q.await_termination()
+    return loaded_rows(spark, q.generation.metrics, LOAD_METRICS)
+
+
 def reset_and_reload_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load, reset, load again: the raw table holds only the second load."""
     store = _fresh_store(spark, "reset_and_reload")
@@ -579,7 +615,8 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
         partitions=input_partitions(spark),
     )
     q.await_termination()
-    return spark.read.parquet(gen.table).select("kafka_partition", "kafka_offset", *RAW_NAMES)
+    placed = T.StructType([f for f in TOPIC_RECORD if f.name in ("kafka_partition", "kafka_offset")] + list(RAW))
+    return loaded_rows(spark, gen.table, placed)
 
 
 def named_source_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -626,6 +663,15 @@ def keyed_count_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.current_state(spark, f"{folder}/changelog", ["source_host"])
 
 
+def ack_timeout_alerts(spark: SparkSession, tables_dir: str, timeout_ms: int = 5000) -> DataFrame:
+    """Order requests that the gateway didn't acknowledge in time, kept up to
+    date while the topic streams in."""
+    folder, place = job_folder(spark, "ack_timeout_alerts"), ["kafka_partition", "kafka_offset"]
+    events = oe.order_events(records.decode_to_raw(_topic_stream(spark, tables_dir), keep=place), keep=place)
+    finish(state.start_changelog(state.ack_times(events), f"{folder}/changelog", f"{folder}/checkpoint", available_now=True))
+    return state.overdue_requests(state.current_state(spark, f"{folder}/changelog", ["message_id"]), timeout_ms)
+
+
 def host_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per host per minute of collection time, late ones included."""
     folder = job_folder(spark, "host_minute_counts")

@@ -144,6 +144,33 @@ WITH {parsed('ods_lines')}
 SELECT source_type, "index", agent_timestamp, source_host, num, file_path, "position",
   {ORDER_EVENT_SELECT}, topic FROM parsed"""
 
+REFINE_AFTER_COMMIT_SQL = f"""
+WITH start AS (SELECT max((committed_at, commit_id)) AS place FROM raw_commits WHERE committed_at <= TIMESTAMPTZ '2024-03-07 00:00:00+00'),
+kept AS (
+  SELECT * FROM ods_lines WHERE (SELECT place FROM start) IS NULL
+    OR commit_id IN (SELECT commit_id FROM raw_commits WHERE (committed_at, commit_id) > (SELECT place FROM start))
+),
+{parsed('kept')}
+SELECT {ORDER_EVENT_FRONT}, {ORDER_EVENT_SELECT}, commit_id FROM parsed"""
+
+LAKE_REBUILD_SQL = f"""
+WITH {DECODED_TOPIC},
+raw AS (SELECT {RAW_FROM_DECODED} FROM decoded WHERE ok),
+{parsed('raw')}
+SELECT {ORDER_EVENT_FRONT}, {ORDER_EVENT_SELECT} FROM parsed"""
+
+ACK_TIMEOUT_ALERTS_SQL = f"""
+WITH events AS ({ORDER_EVENTS_SQL}),
+counted AS (SELECT * FROM events WHERE "time" IS NOT NULL AND qd_number IS NOT NULL),
+requests AS (
+  SELECT qd_number, source_host, cap_acc, "time" AS request_ms FROM counted WHERE log_type = 'recv'
+  QUALIFY row_number() OVER (PARTITION BY qd_number ORDER BY "time", kafka_partition, kafka_offset) = 1
+),
+acks AS (SELECT qd_number, min("time") AS ack_ms FROM counted WHERE log_type = 'send' GROUP BY 1)
+SELECT r.qd_number AS message_id, source_host, cap_acc, request_ms, ack_ms
+FROM requests r LEFT JOIN acks USING (qd_number)
+WHERE (ack_ms IS NULL OR ack_ms > request_ms + 5000) AND request_ms + 5000 <= (SELECT max("time") FROM counted)"""
+
 REGEX_COLUMNS_SQL = r"""
 SELECT "index",
   CASE WHEN regexp_matches(log, '(\[ *)(\d+\.\d+\.\d+\.\d+)\]') THEN regexp_extract(log, '(\[ *)(\d+\.\d+\.\d+\.\d+)\]', 2) END AS peer,
@@ -458,7 +485,7 @@ fills AS (
   GROUP BY 1)
 SELECT recv.message_id, r.acc AS cap_acc, r.mkt AS market, r.ms AS request_ms, s.ms AS ack_ms,
   s.rc AS return_code, s.sub AS suborderno, coalesce(f.fill_count, 0) AS fill_count,
-  CAST(coalesce(f.filled_qty, 0) AS DECIMAL(38,3)) AS filled_qty, f.first_fill_ms, f.last_fill_ms{qty_col}
+  CAST(CASE WHEN f.fill_count IS NULL THEN 0 ELSE f.filled_qty END AS DECIMAL(38,3)) AS filled_qty, f.first_fill_ms, f.last_fill_ms{qty_col}
 FROM recv LEFT JOIN send USING (message_id) LEFT JOIN fills f ON f.sub = s.sub"""
 
 
@@ -637,6 +664,9 @@ ORACLE_SQL: dict[str, str] = {
     "consumer_lag": CONSUMER_LAG_SQL,
     "offset_rewinds": OFFSET_REWINDS_SQL,
     "raw_table_as_of": RAW_TABLE_AS_OF_SQL,
+    "refine_after_commit": REFINE_AFTER_COMMIT_SQL,
+    "lake_rebuild": LAKE_REBUILD_SQL,
+    "ack_timeout_alerts": ACK_TIMEOUT_ALERTS_SQL,
     "table_tail_from": TABLE_TAIL_FROM_SQL,
     "commit_ancestry": COMMIT_ANCESTRY_SQL,
     "commit_freshness": COMMIT_FRESHNESS_SQL,

@@ -93,6 +93,10 @@ ORDER_EVENT = _struct(
 )
 ORDER_EVENT_NAMES = [f.name for f in ORDER_EVENT.fields]
 
+# The same as stored in folders by topic. Such a folder's name can't tell an
+# empty text from null, so a column does.
+STORED_ORDER_EVENT = _struct([(f.name, f.dataType) for f in ORDER_EVENT.fields] + [("topic_is_empty", T.BooleanType())])
+
 # A record of the message topic (Kafka's record layout, with the key and
 # value already as text).
 TOPIC_RECORD = _struct(
@@ -127,3 +131,14 @@ CONSUMER_OFFSET = _struct(
         ("metadata", T.StringType()),
     ]
 )
+
+# What one micro-batch of the topic load read.
+LOAD_METRICS = _struct(
+    [
+        ("batch_id", T.LongType()),
+        ("records", T.LongType()),
+        ("bad_records", T.LongType()),
+        ("newest_kafka_ts", T.TimestampType()),
+        ("max_lag_ms", T.LongType()),
+    ]
+)

@@ -88,3 +88,39 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
+def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The data files under a folder, by their path in it, with their sizes."""
+    fs, hpath = _storage(spark, folder)
+    if not fs.exists(hpath):
+        return {}
+    root, found, files = fs.makeQualified(hpath).toString() + "/", {}, fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            found[status.getPath().toString().removeprefix(root)] = status.getLen()
+    return found
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that is there whole or not at all."""
+    fs, hpath = _storage(spark, path)
+    aside = _storage(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")[1]
+    stream = fs.create(aside, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(hpath) or not fs.rename(aside, hpath):
+        raise FileExistsError(path)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if there is no such file."""
+    fs, hpath = _storage(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

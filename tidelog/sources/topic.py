@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelog.schemas import TOPIC_RECORD
+from tidelog.session import make_folder, read_note, write_note
 from tidelog.sources.tables import read_stream, read_table
 
 Start = str | Mapping[int, int]
@@ -99,11 +100,22 @@ def resolve_start(spark: SparkSession, location: str, start: Start) -> dict[int,
 
 
 def records_stream(
-    spark: SparkSession, location: str, start: Start = "earliest", partitions: int | None = None
+    spark: SparkSession, location: str, start: Start = "earliest", partitions: int | None = None, remember: str | None = None
 ) -> DataFrame:
     """A table of topic records read as a stream, from ``start``.
-    ``partitions`` spreads every micro-batch over that many partitions."""
-    starts = resolve_start(spark, location, start)
+    ``partitions`` spreads every micro-batch over that many partitions.
+
+    ``remember`` names a small file beside the query's checkpoint that keeps the
+    start position. A restart goes by it, whatever ``start`` would mean by then:
+    records that arrived while the query was down are not skipped."""
+    noted = read_note(spark, remember) if remember else None
+    if noted is not None:
+        starts = None if noted == "earliest" else {int(p): o for p, o in json.loads(noted).items()}
+    else:
+        starts = resolve_start(spark, location, start)
+        if remember:
+            make_folder(spark, remember.rpartition("/")[0])
+            write_note(spark, remember, "earliest" if starts is None else json.dumps(starts))
     df = read_stream(spark, location, TOPIC_RECORD, partitions=partitions)
     if starts is not None:
         df = df.where(start_filter(starts))

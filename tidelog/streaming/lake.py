@@ -8,16 +8,24 @@ loader reads the topic again from the start. Old generations are left for
 the retention policy of the storage; nothing is deleted here.
 
 A table is a folder with one ``load=<id>`` folder for each load (a
-micro-batch, a merge). Its files are written aside and moved in by one rename,
-so readers see all rows of a load or none, files of earlier loads never change,
-and a load that is already there is not written again. Storage without an
-atomic rename needs a table format that brings its own commits.
+micro-batch, a merge). Its files are written aside, moved in one by one, and then
+named in a small file under ``_commits``: only that makes the load part of the
+table. So batch readers see all rows of a load or none, also on storage that
+copies files to rename them, and a load that was interrupted is finished by its
+repetition. Files of earlier loads never change. A stream that tails the table
+reads each file once, when it arrives.
+
+Many small loads can be merged (``compaction``). The newest file under
+``_versions`` says which merged folders stand for which loads.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +34,7 @@ from pyspark.sql import types as T
 
 from tidelog.operators.merge import merge_new_lines
 from tidelog.schemas import RAW_WITH_COMMIT
-from tidelog.session import list_names, make_folder, move_folder, path_exists
+from tidelog.session import list_files, list_names, make_folder, move_folder, path_exists, read_note, write_note
 
 
 def commit_stamp() -> F.Column:
@@ -35,25 +43,75 @@ def commit_stamp() -> F.Column:
     return F.unix_micros(F.current_timestamp())
 
 
-def publish(rows: DataFrame, table: str, load: str) -> bool:
+def table_format(table: str) -> str:
+    """The file format of a table in a generation, which the generation's folder
+    name ends with if it isn't Parquet."""
+    named = re.search(r"/gen-[^/.]*\.(\w+)(/|$)", table)
+    return named[1] if named else "parquet"
+
+
+def publish(rows: DataFrame, table: str, load: str, check: bool = True, partition_by: Sequence[str] = ()) -> bool:
     """Add ``rows`` to the table as the load of that name. Nothing happens if the
-    table has that load or there are no rows. Returns whether rows were added."""
+    table has that load or there are no rows; ``check=False`` leaves out the look
+    at what was written if the caller knows that there are. Returns whether the
+    load was added."""
     spark = rows.sparkSession
-    target = f"{table}/load={load}"
-    if path_exists(spark, target):
-        return False
-    staged = f"{table}/_staged/{uuid.uuid4().hex}"
-    rows.write.parquet(staged)
-    if spark.read.schema(rows.schema).parquet(staged).isEmpty():
+    if path_exists(spark, f"{table}/_commits/{load}"):
         return False
-    move_folder(spark, staged, target)
+    # What a stopped run wrote whole is used, since some of it may have moved in.
+    staged = f"{table}/_staged/{load}"
+    whole = [name for name in sorted(list_names(spark, staged)) if path_exists(spark, f"{staged}/{name}/_SUCCESS")]
+    attempt = f"{staged}/{whole[0] if whole else uuid.uuid4().hex}"
+    if not whole:
+        rows.write.partitionBy(*partition_by).format(table_format(table)).save(attempt)
+        if check and spark.read.schema(rows.schema).format(table_format(table)).load(attempt).isEmpty():
+            return False
+    add_files(spark, attempt, table, load)
     return True
 
 
-def loaded_rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """The rows of all loads; none for a table without loads."""
-    make_folder(spark, table)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(table)
+def add_files(spark: SparkSession, written: str, table: str, load: str) -> None:
+    """Move written files into the table as one load. It counts, for batch
+    readers, from the moment that its commit file is there."""
+    target = f"{table}/load={load}"
+    for name in list_files(spark, written):
+        make_folder(spark, f"{target}/{name}".rpartition("/")[0])
+        move_folder(spark, f"{written}/{name}", f"{target}/{name}")
+    make_folder(spark, f"{table}/_commits")
+    files = list_files(spark, target)
+    write_note(spark, f"{table}/_commits/{load}", "\n".join(json.dumps({"load": load, "file": f, "bytes": n}) for f, n in files.items()))
+
+
+def committed_loads(spark: SparkSession, table: str) -> set[str]:
+    return {name for name in list_names(spark, f"{table}/_commits") if not name.startswith((".", "_"))}
+
+
+def latest_version(spark: SparkSession, table: str) -> tuple[int, dict]:
+    """The number of the table's newest version, with its merged folders (files
+    and bytes of each) and the loads that they replace; 0 if nothing was merged."""
+    names = [n for n in list_names(spark, f"{table}/_versions") if n.isdigit()]
+    if not names:
+        return 0, {"merged": {}, "replaced": []}
+    return int(max(names)), json.loads(read_note(spark, f"{table}/_versions/{max(names)}"))
+
+
+def live_folders(spark: SparkSession, table: str) -> list[str]:
+    """The folders that hold the table's rows. The version is read first: what a
+    merge replaces meanwhile is still there."""
+    _, version = latest_version(spark, table)
+    loads = committed_loads(spark, table) - set(version["replaced"])
+    return [f"{table}/_merged/{name}" for name in sorted(version["merged"])] + [f"{table}/load={name}" for name in sorted(loads)]
+
+
+def loaded_rows(spark: SparkSession, table: str, schema: T.StructType, partitioned: bool = False) -> DataFrame:
+    """The rows of all loads; none for a table without loads. ``partitioned``
+    tables keep columns in the names of folders."""
+    folders = live_folders(spark, table)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema)
+    reader = reader.option("basePath", table) if partitioned else reader.option("recursiveFileLookup", "true")
+    return reader.format(table_format(table)).load(folders).select(*[F.col(f"`{c}`") for c in schema.names])
 
 
 @dataclass(frozen=True)
@@ -76,11 +134,16 @@ class Generation:
         """The raw table's rows and then each later load, as a stream. It can
         start before the first load."""
         return (spark.readStream.schema(RAW_WITH_COMMIT)
-                .option("recursiveFileLookup", "true").parquet(self.table))
+                .option("recursiveFileLookup", "true").format(table_format(self.table)).load(self.table))
 
     def has_stream_loads(self, spark: SparkSession) -> bool:
         """Whether a topic load added rows; its loads are named by commit id."""
-        return any(n.removeprefix("load=").isdigit() for n in list_names(spark, self.table))
+        return any(name.isdigit() for name in committed_loads(spark, self.table))
+
+    @property
+    def metrics(self) -> str:
+        """What each micro-batch of the topic load read."""
+        return f"{self.path}/load_metrics"
 
     @property
     def offsets(self) -> str:
@@ -108,10 +171,10 @@ class RawStore:
             return self.reset(spark)
         return Generation(f"{self.root}/{gens[-1]}")
 
-    def reset(self, spark: SparkSession) -> Generation:
+    def reset(self, spark: SparkSession, file_format: str = "parquet") -> Generation:
         """Start a new empty generation: an empty raw table with no loader
         or reader checkpoints."""
-        name = f"gen-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        name = f"gen-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + ("" if file_format == "parquet" else f".{file_format}")
         gen = Generation(f"{self.root}/{name}")
         make_folder(spark, gen.table)
         return gen

@@ -67,13 +67,14 @@ def start_file_sink(
     query_name: str | None = None,
     table_name: str | None = None,
     guard: bool = True,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
-    """Append a stream to a Parquet table (by location, or by catalog name
+    """Append a stream to a table of files (by location, or by catalog name
     when ``table_name`` is given, a table that lies at ``location``) with
     exactly-once commits."""
     if guard:
         guard_pair(df.sparkSession, location, checkpoint)
-    w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    w = df.writeStream.format(file_format).outputMode("append").option("checkpointLocation", checkpoint)
     if partition_by:
         w = w.partitionBy(*partition_by)
     if query_name:

@@ -11,14 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelog.functions.envelope import strict_long
 from tidelog.functions.times import epoch_ms
+from tidelog.session import list_names
 from tidelog.sources.tables import read_table
-from tidelog.streaming.runner import DEFAULT_TRIGGER
+from tidelog.streaming.runner import DEFAULT_TRIGGER, guard_pair
 from tidelog.operators.rows import good_records
 
 WATERMARK_DELAY = "5 seconds"
@@ -39,7 +42,9 @@ def start_changelog(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Run an aggregation in update mode, appending each batch's changed
-    rows with ``_batch_id`` to the changelog at ``location``."""
+    rows with ``_batch_id`` to the changelog at ``location``. A changelog whose
+    checkpoint was lost is refused, since its counts would start from zero."""
+    guard_pair(updates.sparkSession, location, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(location)
@@ -67,6 +72,53 @@ def host_counts(decoded: DataFrame) -> DataFrame:
     )
 
 
+def ack_times(events: DataFrame) -> DataFrame:
+    """Running state of order requests, from order events with their place in
+    the topic: per message id the earliest request and the earliest
+    acknowledgement, and the latest time seen. Other log types only move the
+    clock, under a null id. Ids are never dropped, since an acknowledgement may
+    reach the topic at any time and still withdraws its alert."""
+    seen = events.where(F.col("time").isNotNull() & F.col("qd_number").isNotNull())
+    kind, time = F.col("log_type"), F.col("time")
+    request = F.struct("time", "kafka_partition", "kafka_offset", "source_host", "cap_acc")
+    return seen.groupBy(F.when(kind.isin("recv", "send"), F.col("qd_number")).alias("message_id")).agg(
+        F.min(F.when(kind == "recv", request)).alias("request"),
+        F.min(F.when(kind == "send", time)).alias("ack_ms"),
+        F.max("time").alias("seen_ms"),
+    )
+
+
+def overdue_requests(state: DataFrame, timeout_ms: int = 5000) -> DataFrame:
+    """Alerts as ``ack_times`` stands: requests that were not acknowledged in
+    time. A request is due once the topic's latest time is past its timeout."""
+    now = state.agg(F.max("seen_ms")).scalar()
+    due = F.col("request.time") + F.lit(timeout_ms).cast("long")
+    late = F.col("ack_ms").isNull() | (F.col("ack_ms") > due)
+    open_ = state.where(F.col("message_id").isNotNull() & F.col("request").isNotNull() & (due <= now) & late)
+    return open_.select("message_id", "request.source_host", "request.cap_acc", F.col("request.time").alias("request_ms"), "ack_ms")
+
+
+class NoSuchState(LookupError):
+    """The checkpoint doesn't hold the state that was asked for."""
+
+
+def counts_from_checkpoint(spark: SparkSession, checkpoint: str, batch: int | None = None) -> DataFrame:
+    """The state of ``host_counts`` after a finished micro-batch (by default the
+    last), read from the checkpoint of a stopped job alone and left unchanged."""
+    done = [int(n) for n in list_names(spark, f"{checkpoint}/commits") if n.isdigit()]
+    if not done or (batch is not None and batch not in done):
+        raise NoSuchState(f"{checkpoint} has no finished micro-batch {'' if batch is None else batch}")
+    reader = spark.read.format("statestore").option("batchId", max(done) if batch is None else batch)
+    try:
+        held = reader.load(checkpoint)
+        key, value = held.schema["key"].dataType.names, held.schema["value"].dataType.names
+    except (AnalysisException, Py4JJavaError, KeyError) as missing:
+        raise NoSuchState(f"{checkpoint} holds no such state") from missing
+    if key != ["source_host"] or len(value) != 2:
+        raise NoSuchState(f"{checkpoint} holds the state of another job")
+    return held.select("key.source_host", F.col("value")[value[0]].alias("records"), F.col("value")[value[1]].alias("last_seen_ms"))
+
+
 def host_minute_counts(decoded: DataFrame, watermark: str | None = None) -> DataFrame:
     """Records per host per one-minute event-time window. With no
     watermark, late records still update their window and nothing is

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tidelog.functions import envelope
 from tidelog.operators import masking
 from tidelog.operators.commits import UnknownCommit
+from tidelog.operators.lines import payload_columns
+from tidelog.operators.row_code import HeaderFields
 from tidelog.plans import jobs
 from tidelog.schemas import RAW_WITH_COMMIT, TOPIC_RECORD
 from tidelog.session import list_files
 from tidelog.sources.topic import records_stream
-from tidelog.streaming import lake, rebuild, refine, state
+from tidelog.streaming import compaction, lake, lateness, rebuild, refine, state
 from tidelog.streaming.compaction import merge_small_files
 from tidelog.streaming.ingest import ingest_records
 from tidelog.streaming.lake import RawStore, publish
@@ -107,8 +109,6 @@ def test_tail_gets_no_merged_row_again(spark, table, scratch):
 
 
 def test_stopped_merge_changes_nothing(spark, table, monkeypatch):
-    from tidelog.streaming import compaction
-
     def crash(*_):
         raise OSError("made-up crash")
 
@@ -243,16 +243,15 @@ def test_masked_export_changes_only_accounts(spark, data_root):
             return {k: token(v) if k in masking.ACCOUNT_KEYS and isinstance(v, str) and v.strip() else change(v) for k, v in value.items()}
         return [change(v) for v in value] if isinstance(value, list) else value
 
-    def payload(log):
-        return json.loads(log[log.index("{", log.rindex("]", 0, log.index("{"))) : log.rindex("}") + 1])
+    want = sorted(json.dumps(change(payload_of(r.log))) for r in readable(raw).collect())
+    assert want == sorted(json.dumps(payload_of(r.log)) for r in readable(masked).collect()) and len(want) > 100
 
-    want = sorted(json.dumps(change(payload(r.log))) for r in readable(raw).collect())
-    assert want == sorted(json.dumps(payload(r.log)) for r in readable(masked).collect()) and len(want) > 100
 
+def payload_of(log):
+    return json.loads(log[log.index("{") : log.rindex("}") + 1])
 
-def readable(rows):
-    from tidelog.operators.lines import payload_columns
 
+def readable(rows):
     return payload_columns(rows, ["log"]).where("fields IS NOT NULL")
 
 
@@ -261,3 +260,34 @@ def test_each_batch_of_a_load_is_measured(spark, data_root):
     decoded = jobs._decoded(spark, f"{data_root}/odd")
     lag = F.when(~F.col("is_bad"), F.unix_millis("kafka_ts") - envelope.strict_long(F.col("AGENT_TIMESTAMP")))
     assert tuple(got) == tuple(decoded.agg(F.count("*"), F.count_if("is_bad"), F.max("kafka_ts"), F.max(lag)).first())
+
+
+def test_late_records_are_set_aside_once(spark, scratch):
+    source, split = f"{scratch}/topic", lateness.LateSplit(f"{scratch}/split")
+
+    def arrive(offset, *times):
+        topic(spark, source, offset, [json.dumps({"AGENT_TIMESTAMP": str(t), "SOURCE_HOST": "h"}) for t in times] + ["bad", "{}"])
+        finish(split.start(envelope.decode(records_stream(spark, source), "value", keep=["kafka_partition", "kafka_offset"]), available_now=True))
+
+    arrive(0, 100_000, 1)
+    arrive(10, 95_000, 94_999, 200_000, 94_999)
+    arrive(20, 100_000, 195_000)
+    late = sorted((r.kafka_offset, r.late_ms, int(r.watermark.timestamp())) for r in split.late_records(spark).collect())
+    assert late == [(11, 1, 95), (13, 1, 95), (20, 95_000, 195)]
+    assert sorted(r.kafka_offset for r in split.on_time_records(spark).collect()) == [0, 1, 10, 12, 21]
+
+
+def test_row_code_in_sql_lists_payload_values(spark, data_root):
+    def values(path, value):
+        if isinstance(value, str):
+            yield "/".join(path), value
+        elif isinstance(value, (dict, list)):
+            for key, part in value.items() if isinstance(value, dict) else enumerate(value):
+                yield from values([*path, str(key)], part)
+
+    raw = readable(spark.read.parquet(f"{data_root}/odd/ods_lines.parquet")).collect()
+    want = sorted(found for r in raw for found in values([], payload_of(r.log)))
+    got = jobs.row_code_in_sql(spark, f"{data_root}/odd")
+    assert sorted((r.path, r.value) for r in got.collect()) == want
+    header = jobs.row_code_in_sql(spark, f"{data_root}/odd", HeaderFields)
+    assert sorted(map(str, header.collect())) == sorted(map(str, jobs.row_process(spark, f"{data_root}/odd").collect()))

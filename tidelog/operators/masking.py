@@ -64,16 +64,20 @@ def mask_accounts(raw: DataFrame, secret: str, keys: Sequence[str] = ACCOUNT_KEY
     wanted = frozenset(keys)
 
     @pandas_udf("string")
-    def masked(payload: pd.Series) -> pd.Series:
+    def masked(log: pd.Series, header: pd.Series, payload: pd.Series) -> pd.Series:
         token = token_maker(secret)
-        return payload.map(lambda text: None if text is None else mask_payload(text, wanted, token))
-
-    log, payload = F.col("log"), F.col("_payload")
-    split = raw.withColumn("_header", loglines.header_text(log))
-    split = split.withColumn("_payload", loglines.payload_text(log, F.col("_header")))
-    split = split.withColumn("_readable", loglines.payload_fields(payload).isNotNull())
-    split = split.withColumn("_masked", masked(F.when(F.col("_readable"), payload)))
-    begin = F.length("_header") + F.instr(F.substr(log, F.length("_header") + 1), "{")
-    whole = F.concat(F.substr(log, F.lit(1), begin - 1), F.col("_masked"), F.substr(log, begin + F.length(payload)))
-    hidden = F.when(log.contains("{"), F.when(F.col("_readable"), whole)).otherwise(log)
-    return split.select(*[hidden.alias(c) if c == "log" else F.col(f"`{c}`") for c in raw.columns])
+
+        def line(text: str | None, length: float, found: str | None) -> str | None:
+            if text is None or "{" not in text:
+                return text
+            if found is None:
+                return None
+            begin = text.index("{", int(length))
+            return text[:begin] + mask_payload(found, wanted, token) + text[begin + len(found) :]
+
+        return pd.Series([line(*row) for row in zip(log, header, payload)], dtype=object)
+
+    header, payload = F.col("_header"), F.col("_payload")
+    parsed = raw.withColumn("_header", loglines.header_text(F.col("log"))).withColumn("_payload", loglines.payload_text(F.col("log"), header))
+    readable = F.when(loglines.payload_fields(payload).isNotNull(), payload)
+    return parsed.withColumn("log", masked("log", F.length(header), readable)).select(*[F.col(f"`{c}`") for c in raw.columns])

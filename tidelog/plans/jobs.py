@@ -37,6 +37,7 @@ from tidelog.operators import (
     topic_profiles,
     validation,
 )
+from tidelog.operators.row_code import PayloadValues, register_row_code
 from tidelog.schemas import LOAD_METRICS, QUARANTINE, RAW, RAW_NAMES, RAW_WITH_COMMIT, TOPIC_RECORD
 from tidelog.session import cut_lineage, job_folder
 from tidelog.sources.tables import read_stream, read_table, table_path
@@ -535,6 +536,14 @@ def row_process(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_to_table(row_process_rows(_raw_stream(spark, tables_dir)), "row_process")
 
 
+def row_code_in_sql(spark: SparkSession, tables_dir: str, code: type = PayloadValues) -> DataFrame:
+    """Row code called from SQL on the raw stream; by default it lists every
+    payload value with its path."""
+    register_row_code(spark, "line_code", code)
+    query = "SELECT found.* FROM ods_lines_coded AS l, LATERAL line_code(l.`index`, l.log) AS found"
+    return _run_to_table(refine.stream_sql(_raw_stream(spark, tables_dir), "ods_lines_coded", query), "row_code")
+
+
 def row_process_rows(raw: DataFrame) -> DataFrame:
     """The per-row user code applied to raw rows: five rows per header."""
     return row_code.header_rows(raw)

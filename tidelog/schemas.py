@@ -142,3 +142,21 @@ LOAD_METRICS = _struct(
         ("max_lag_ms", T.LongType()),
     ]
 )
+
+# Records judged by the event-time watermark: those on time, and those behind it
+# with how late they were. Partitions are 64-bit, as some topics number them so.
+RAW_WITH_EVENT_TIME = _struct(
+    [("kafka_partition", T.LongType()), ("kafka_offset", T.LongType())]
+    + [(f.name, f.dataType) for f in RAW.fields]
+    + [("event_time", T.TimestampType())]
+)
+LATE_RECORD = _struct(
+    [
+        ("kafka_partition", T.LongType()),
+        ("kafka_offset", T.LongType()),
+        ("source_host", T.StringType()),
+        ("event_time", T.TimestampType()),
+        ("watermark", T.TimestampType()),
+        ("late_ms", T.LongType()),
+    ]
+)

@@ -111,12 +111,13 @@ def counts_from_checkpoint(spark: SparkSession, checkpoint: str, batch: int | No
     reader = spark.read.format("statestore").option("batchId", max(done) if batch is None else batch)
     try:
         held = reader.load(checkpoint)
-        key, value = held.schema["key"].dataType.names, held.schema["value"].dataType.names
+        host, *others = held.schema["key"].dataType.names
+        value = held.schema["value"].dataType.names
     except (AnalysisException, Py4JJavaError, KeyError) as missing:
         raise NoSuchState(f"{checkpoint} holds no such state") from missing
-    if key != ["source_host"] or len(value) != 2:
+    if host.lower() != "source_host" or others or value != ["count", "max"]:
         raise NoSuchState(f"{checkpoint} holds the state of another job")
-    return held.select("key.source_host", F.col("value")[value[0]].alias("records"), F.col("value")[value[1]].alias("last_seen_ms"))
+    return held.select(F.col("key")[host].alias("source_host"), F.col("value.count").alias("records"), F.col("value.max").alias("last_seen_ms"))
 
 
 def host_minute_counts(decoded: DataFrame, watermark: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tidelog.operators import sequence, topic_profiles
 from tidelog.functions import envelope, loglines, times
 from tidelog.functions.regex import RegexRule, count_groups, regex_columns
 from tidelog.operators import lines, order_events as oe, records
@@ -188,3 +189,17 @@ def test_decimal_text(spark):
     df = spark.createDataFrame([("700",), ("700.000",), (" 1.5 ",), (" ",), ("7x",), (None,), ("1e3",)], "t string")
     got = [r[0] for r in df.select(loglines.decimal_text(F.col("t"))).collect()]
     assert [None if v is None else str(v) for v in got] == ["700.000", "700.000", "1.500", None, None, None, None]
+
+
+def test_sessions_of_times_outside_the_calendar(spark):
+    times = ["0", "300000", "600001", "99999999999999999", str(2**63 - 1), str(-(2**63)), "x", None]
+    raw = spark.createDataFrame([("h", t) for t in [*times, "0"]], "source_host string, agent_timestamp string")
+    got = sorted((r.session_start, r.session_end, r.lines) for r in sequence.activity_sessions(raw).collect())
+    far = [(t, t, 1) for t in (99999999999999999, 2**63 - 1)]
+    assert got == [(-(2**63), -(2**63), 1), (0, 300000, 3), (600001, 600001, 1), *far]
+
+
+def test_text_around_an_envelope_has_no_keys(spark):
+    rows = [("{\"x\":\"1\"} junk }",), ("{\"y\":\"1\"}",)]
+    topic = spark.createDataFrame(rows, "value string").withColumn("kafka_ts", F.lit(None).cast("timestamp"))
+    assert [r.envelope_key for r in topic_profiles.unknown_envelope_keys(topic).collect()] == ["y"]

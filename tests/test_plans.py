@@ -2,6 +2,8 @@
 projections, scans read only the columns they need, and reads of the
 partitioned order-event table prune partitions."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tidelog.operators import order_events as oe, records, sequence
@@ -38,13 +40,14 @@ def test_partitioned_events_prune_on_topic(spark, data_root):
     assert one.count() == want
 
 
-def test_sessions_merge_before_shuffle(spark, data_root):
+def test_sessions_are_found_per_hour_first(spark, data_root):
     raw = spark.read.parquet(table_path(f"{data_root}/sf0.001", "ods_lines"))
     out = sequence.activity_sessions(raw)
     p = plan(out)
-    # Sessions per (host, hour) first, then merged per host.
-    assert p.count("MergingSessions") >= 2
-    assert "hashpartitioning(source_host#" in p and "bucket" in p
+    # Runs per (host, hour) first, then joined per host: a busy host is many tasks.
+    windows = re.findall(r"windowspecdefinition\((source_host#\d+(?:, bucket#\d+L)?), s#", p)
+    assert "bucket" in windows[-1] and "bucket" not in windows[0]
+    assert re.search(r"hashpartitioning\(source_host#\d+, bucket#", p)
     ref = jobs.host_activity_sessions(spark, f"{data_root}/sf0.001")
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, ref.collect()))
 

@@ -92,10 +92,12 @@ def to_stored(events: DataFrame) -> DataFrame:
 
 
 def from_stored(stored: DataFrame) -> DataFrame:
-    """Stored order events with an empty topic apart from a null one. To read one
-    topic only, filter the stored rows: then other folders aren't opened."""
-    topic = F.coalesce("topic", F.when(F.col("topic_is_empty"), F.lit("")))
-    return stored.withColumn("topic", topic).drop("topic_is_empty")
+    """Stored order events with an empty topic apart from a null one. The folder
+    that both share is read on its own, so a filter on ``topic`` still decides
+    which of the other folders are opened."""
+    empty = F.when(F.col("topic_is_empty"), F.lit(""))
+    shared = stored.where("topic IS NULL").withColumn("topic", empty)
+    return stored.where("topic IS NOT NULL").unionByName(shared).drop("topic_is_empty")
 
 
 def send_result_rows(lines: DataFrame) -> DataFrame:

@@ -13,13 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
-# shuffle sizes at run time and splits skewed partitions; streaming session
-# windows merge inside each partition before their shuffle.
+# shuffle sizes at run time and splits skewed partitions.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 

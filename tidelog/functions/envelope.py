@@ -40,11 +40,13 @@ def sole_object(text: Column, kind: str, options: dict[str, str]) -> Column:
     parsed once, as a list's first element. A second one carries a checksum of
     the text: it is read only if the text didn't close the list early."""
     kind = kind.replace("struct<", f"struct<`{END_KEY}`:string,", 1)
-    mark = F.xxhash64(text).cast("string")
-    closed = F.concat(F.lit("["), text, F.lit(f',{{"{END_KEY}":"'), mark, F.lit('"}]'))
-    parsed = F.struct(F.from_json(closed, f"array<{kind}>", options).alias("found"), mark.alias("mark"))
+    mark = lambda t: F.xxhash64(t).cast("string")
+    closed = lambda t: F.concat(F.lit("["), t, F.lit(f',{{"{END_KEY}":"'), mark(t), F.lit('"}]'))
+    parse = lambda t: F.struct(F.from_json(closed(t), f"array<{kind}>", options).alias("found"), mark(t).alias("mark"))
     whole = lambda p: (F.size(p["found"]) == 2) & (F.get(p["found"], 1)[END_KEY] == p["mark"])
-    return F.get(F.transform(F.array(parsed), lambda p: F.when(whole(p), F.get(p["found"], 0))), 0)
+    # Lambdas work out the text, and what is parsed from it, once each.
+    parsed = F.transform(F.array(text), parse)
+    return F.get(F.transform(parsed, lambda p: F.when(whole(p), F.get(p["found"], 0))), 0)
 
 
 def strict_int(text: Column) -> Column:

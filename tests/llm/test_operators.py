@@ -222,10 +222,9 @@ def test_vectors_of_every_size_take_part(spark):
     assert got == {(i, j) for i, found in best.items() for j in found}
 
 
-def test_neighbours_have_high_recall(vectors, spark, monkeypatch):
+def test_neighbours_have_high_recall(vectors, spark):
     x, table = vectors
     index = neighbours.CollisionIndex(x, float(np.linalg.norm(x, axis=1).max()))
-    monkeypatch.setattr(neighbours, "FEWEST", 150)
     hits = 0
     for i, (found, _) in zip(range(0, 700, 20), index.nearest(x[::20], 21)):
         best = np.argsort(-(x @ x[i]))[:21]
@@ -237,6 +236,28 @@ def test_neighbours_have_high_recall(vectors, spark, monkeypatch):
     assert neighbours.nearest_neighbours(nothing, table).count() == neighbours.nearest_neighbours(table, nothing).count() == 0
 
 
+def test_rows_that_share_an_id_are_one_vector(spark):
+    made = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.1]), (2, [5.0, -9.0]), (3, [0.0, 1.0]), (None, [1.0, 0.0]), (None, None)]
+    table = spark.createDataFrame(made, "vec_id long, embedding array<double>").repartition(3)
+    got = near_vectors.near_duplicate_vectors(table).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (None, 0, None, True)]
+    got = neighbours.nearest_neighbours(table, table, k=5).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 2), (3, 2, 1)]
+
+
+def test_ties_leave_a_block_in_order_of_rows():
+    index = neighbours.CollisionIndex(np.ones((3000, 8)), 8**0.5)
+    (found, score), = index.nearest(np.ones((1, 8)), 21)
+    assert found.tolist() == list(range(21)) and set(score) == {8.0}
+
+
+def test_suffixes_are_sorted_by_their_bytes():
+    data = np.frombuffer(b"abcabd\0\0abcab\0\0\0", np.uint8)
+    start, context = np.array([0, 3, 8, 5, 13, 0]), np.array([1, 1, 1, 1, 1, 2])
+    order, equal = repeats._suffix_order(data, start, context, 3)
+    assert order.tolist() == [4, 0, 2, 1, 3, 5] and equal.tolist() == [False, True, False, False, False]
+
+
 @pytest.mark.parametrize("uneven", ["one", "all"])
 def test_recall_holds_for_vectors_of_uneven_length(spark, uneven):
     draw = np.random.default_rng(8)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidelog.llm.arrow import map_column, smallest_linked, sorted_groups
-from tidelog.llm.vectors import by_size, matrix, usable_vectors
+from tidelog.llm.vectors import by_size, matrix, one_for_each_id, usable_vectors
 from tidelog.operators.components import component_labels
 from tidelog.session import cut_lineage
 
@@ -94,8 +94,9 @@ class _Join:
                 continue
             size, nth = divmod(tile["nth"][0].as_py(), _SIZE)
             blocks = self.blocks(size)
-            mine, theirs = (matrix(x["vector"]) for x in (asks, offers))
-            mine, theirs = (x / np.linalg.norm(x, axis=1)[:, None] @ blocks.axes for x in (mine, theirs))
+            given_a, given_b = (matrix(x["vector"]) for x in (asks, offers))
+            norm_a, norm_b = (np.linalg.norm(x, axis=1) for x in (given_a, given_b))
+            mine, theirs = given_a / norm_a[:, None] @ blocks.axes, given_b / norm_b[:, None] @ blocks.axes
             id_a, id_b, n_b = asks["id"].to_numpy(), offers["id"].to_numpy(), offers["n"].to_numpy()
             block = slice(blocks.starts[nth], blocks.ends[nth])
             # One product gives a's square - 2ab + b's square, that is, squared distances.
@@ -111,7 +112,8 @@ class _Join:
                     apart = np.add.reduceat((mine[a] - theirs[b]) ** 2, blocks.starts, axis=1) <= blocks.budgets
                     linked = (apart.argmax(axis=1) == nth) & apart[:, nth] & (id_a[a] != id_b[b])
                     a, b = a[linked], b[linked]
-                    linked = np.einsum("ij,ij->i", mine[a], theirs[b]) >= self.cosine
+                    # Rotated components are rounded, so the vectors as given decide.
+                    linked = np.einsum("ij,ij->i", given_a[a], given_b[b]) / (norm_a[a] * norm_b[b]) >= self.cosine
                     a, b = a[linked], b[linked]
                     links += np.bincount(a, n_b[b], len(links)).astype(np.int64)
                     pairs.append((a, b))
@@ -129,19 +131,19 @@ class _Join:
 def near_duplicate_vectors(
     vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding", tile: int = TILE
 ) -> DataFrame:
-    """One row for each vector: its id, ``n_links`` (other vectors whose cosine
+    """One row for each id: the id, ``n_links`` (other vectors whose cosine
     with it is at least ``cosine``), ``component_id`` (the smallest id that
     links lead to, its own included) and ``kept`` (whether that is its own).
 
     Null, zero and non-finite vectors link with nothing, and others only with
-    vectors that have as many components. Ids are unique; a null id gets a row without
-    links."""
-    usable = usable_vectors(vectors, id_column, vector_column)
+    vectors that have as many components. Rows that share an id count once, with the
+    smallest of their vectors. Null ids share a row without links."""
+    usable = one_for_each_id(usable_vectors(vectors, id_column, vector_column))
     classes = usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     classes = cut_lineage(classes.select("id", "n", "vector"))
     members = usable.join(classes.select("vector", F.col("id").alias("class"), "n"), "vector").select("id", "class", "n")
     sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()
-    ids = vectors.select(F.col(f"`{id_column}`").cast("long").alias("id"))
+    ids = vectors.select(F.col(f"`{id_column}`").cast("long").alias("id")).distinct()
     if not len(sample):
         return ids.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     axes = {size: rotation(x / np.linalg.norm(x, axis=1)[:, None], BLOCK) for size, _, x in by_size(sample["vector"])}

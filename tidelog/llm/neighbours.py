@@ -12,8 +12,8 @@ component that brings all to the same length.
 
 One long vector would make that component outweigh the others. The index is
 therefore cut into ranges of vector length, and each block is padded to its own
-longest vector only. Large ranges are cut further by a hash of the id. Queries meet every block in
-batches of bounded size, and a block returns only its best few for each query.
+longest vector only. Large ranges are cut further by a hash of the id. Queries meet every block,
+whose index is built once for many of them, and a block returns only its best few for each query.
 """
 
 from __future__ import annotations
@@ -22,19 +22,20 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidelog.llm.vectors import usable_vectors
+from tidelog.llm.arrow import sorted_groups
+from tidelog.llm.vectors import matrix, one_for_each_id, usable_vectors
 
 RANGE = 1.1  # longest by shortest vector of a range
 _MOST = 10_000  # ranges on either side of length one
 LINES = 112  # projections of each vector
 BLOCK = 8_192  # vectors in a block of the index, on average
-BATCH = 4_096  # queries that a block answers at a time
-CANDIDATES = 0.12  # share of a block that is verified at least
-FEWEST = 1_500  # vectors of a block that are verified at least
+BATCH = 16_384  # queries, on average, for which a block's index is built once
+STRIP = 1_024  # queries whose stretches are held at a time
+VERIFIED = 16.6  # vectors verified at least, as a multiple of the square root of a block's vectors
 OFTEN = 0.55  # share of the lines on which those must collide with the query
 WIDTHS = (1.0, 1.4, 2.0, 3.0, 6.0)  # half the stretch, in units of the longest vector
 
@@ -60,16 +61,15 @@ class CollisionIndex:
         low = np.array([np.searchsorted(s, x) for s, x in zip(self.sorted, at.T - reach)], np.uint16)
         return low, np.array([np.searchsorted(s, x, "right") for s, x in zip(self.sorted, at.T + reach)], np.uint16) - low
 
-    def nearest(self, queries: np.ndarray, k: int, share: float = CANDIDATES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def nearest(self, queries: np.ndarray, k: int, verified: float = VERIFIED) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query the rows and products of the ``k`` best verified
-        vectors and of any that tie with the last."""
+        vectors, best first and ties in order of their rows."""
         n, lines = len(self.vectors), len(self.sorted)
-        wanted = min(n, max(FEWEST, int(share * n)) + k)
+        wanted = min(n, math.ceil(verified * math.sqrt(n)) + k)
         at = queries @ self.lines[:-1] * (self.longest / np.linalg.norm(queries, axis=1))[:, None]
         low, size = self._stretches(at, WIDTHS[0])
         for i, query in enumerate(queries):
-            found = np.arange(n)
-            for width in WIDTHS if wanted < n else ():
+            for width in WIDTHS:
                 a, b = (low[:, i], size[:, i]) if width == WIDTHS[0] else (x[:, 0] for x in self._stretches(at[i : i + 1], width))
                 count = np.zeros(n, np.uint8)
                 for rank, first, length in zip(self.rank, a, b):
@@ -78,13 +78,13 @@ class CollisionIndex:
                 threshold = np.flatnonzero(as_often >= wanted)[-1]
                 if threshold >= OFTEN * lines:
                     break
-            if wanted < n:
-                found = np.flatnonzero(count >= threshold)
+            found = np.flatnonzero(count >= threshold)
             product = self.vectors[found] @ query
             if len(found) > k:
                 best = product >= np.partition(product, len(found) - k)[len(found) - k]
                 found, product = found[best], product[best]
-            yield found, product
+            best = np.argsort(-product, kind="stable")[:k]
+            yield found[best], product[best]
 
 
 def _range(vector: str) -> Column:
@@ -102,7 +102,7 @@ def place_ranges(counts: dict[int, int], block: int) -> tuple[dict[int, list[int
     ranges, sizes, blocks, held = {}, {}, 0, 0
     for key, n in sorted(counts.items()):
         size = key // (2 * _MOST + 1)
-        if size in sizes and held + n <= min(FEWEST, block):
+        if size in sizes and held + n <= min(VERIFIED**2, block):
             ranges[key], held = [blocks - 1, 1], held + n
         else:
             ranges[key], held = [blocks, -(-n // block)], n
@@ -123,13 +123,14 @@ def nearest_neighbours(
     largest inner product: ``query_id``, ``rank`` from 1, the vector's id and
     ``score``. Ties go to the smaller id. A query's own id is no candidate.
 
-    Both tables have the same two columns, and ids are unique in each; other
-    columns play no part. Null, zero and non-finite vectors are left out.
+    Both tables have the same two columns; other columns play no part. Rows
+    that share an id count once, with the smallest of their vectors. Null,
+    zero and non-finite vectors are left out.
     Only vectors with as many components as the query are candidates. Fewer candidates than ``k``
     are all returned."""
     if block > 1 << 15:  # blocks vary a little in size, and ranks have 16 bits
         raise ValueError("a block may have 32768 vectors on average at most")
-    index, asked = (usable_vectors(x, id_column, vector_column) for x in (vectors, queries))
+    index, asked = (one_for_each_id(usable_vectors(x, id_column, vector_column)) for x in (vectors, queries))
     index = index.withColumn("range", _range("vector"))
     ranges, sizes = place_ranges({r["range"]: r["count"] for r in index.groupBy("range").count().collect()}, block)
     batches = max(1, -(-asked.count() // BATCH))
@@ -139,17 +140,26 @@ def nearest_neighbours(
     asked = asked.withColumn("at", _lookup(sizes, F.size("vector"))).where("at is not null")
     asked = asked.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(batches)).alias("batch"), F.explode(F.sequence(F.col("at")[0], F.col("at")[1])).alias("block"))
 
-    def search(some: pd.DataFrame, ask: pd.DataFrame) -> pd.DataFrame:
-        parts = [pd.DataFrame({"query_id": [], "id": [], "score": []}).astype({"query_id": "int64", "id": "int64"})]
-        if len(some) and len(ask):
-            ids = some["id"].to_numpy()
-            rows = np.stack(some["vector"]).astype(float)
-            answers = CollisionIndex(rows, float(np.linalg.norm(rows, axis=1).max())).nearest(np.stack(ask["vector"]).astype(float), k + 1)
-            parts += [pd.DataFrame({"query_id": q, "id": ids[found], "score": score}) for q, (found, score) in zip(ask["id"], answers)]
-        return pd.concat(parts)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's vectors, then the queries that it answers."""
+        held = index = ids = None
+        for group in sorted_groups(batches, [*keys, "asks"]):
+            place = [group[c][0].as_py() for c in keys]
+            if not group["asks"][0].as_py():
+                rows = matrix(group["vector"])
+                held, ids, index = place, group["id"].to_numpy(), CollisionIndex(rows, float(np.linalg.norm(rows, axis=1).max()))
+            elif place == held:
+                for at in range(0, len(group), STRIP):
+                    strip = group.slice(at, STRIP)
+                    found, scores = zip(*index.nearest(matrix(strip["vector"]), k + 1))
+                    query = np.repeat(strip["id"].to_numpy(), [len(x) for x in found])
+                    yield pa.RecordBatch.from_pydict({"query_id": query, "id": ids[np.concatenate(found)], "score": np.concatenate(scores)})
 
     keys = ["block", "batch"]
-    found = index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, id long, score double")
+    columns = ["id", "vector", *keys]
+    both = index.select(*columns, F.lit(False).alias("asks")).union(asked.select(*columns, F.lit(True).alias("asks")))
+    met = both.repartition(*keys).sortWithinPartitions(*keys, "asks", "id")
+    found = met.mapInArrow(search, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.where("query_id != id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")

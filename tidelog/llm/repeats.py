@@ -9,7 +9,8 @@ needs:
    never looked at again. A phrase that shares its context with no other one
    holds no repeat.
 2. The dictionary: of the rest, the first copy of each distinct phrase, the
-   suffixes are compared among phrases with the same context, in corpus order.
+   suffixes are sorted by their bytes among phrases with the same context. Of
+   equal ones, all but the first in corpus order are repeats.
 3. Both give spans, which are cut out of the documents.
 
 Only fixed-size phrase records and the few phrases in doubt are sorted, not
@@ -173,8 +174,9 @@ def _quote(length: int):
 
 def _compare(length: int):
     """Phrases in doubt, in order of context and place, to the windows that
-    an earlier phrase of the same context has. Windows already seen are kept
-    for the context at hand only."""
+    an earlier phrase of the same context has. The suffixes of a batch are
+    sorted by their first ``length`` bytes, which are a window. A context that
+    goes on in the next batch leaves hashes of its windows behind."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, before, seen = None, (None,) * 4, np.zeros(0, np.int64)
@@ -198,18 +200,17 @@ def _compare(length: int):
             row = np.repeat(np.arange(len(batch)), count)
             step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
             window = offsets[row] + step
-            text = Spans(gram_hashes(data)).hash(window, window + length)
-            key = text ^ (context[row] * _SPREAD)
-            distinct, first = np.unique(key, return_index=True)
-            again = np.ones(len(key), bool)
-            again[first] = False
-            if context[0] == last:
-                again |= (context[row] == last) & np.isin(key, seen)
-            else:
+            order, equal = _suffix_order(data, window, context[row], length)
+            again = np.zeros(len(row), bool)
+            again[order[1:]] = equal
+            if context[0] != last:
                 seen = seen[:0]
+            goes_on = np.flatnonzero(~again & ((context[row] == last) | (context[row] == context[-1])))
+            hashes = Spans(gram_hashes(data)).hash(window[goes_on], window[goes_on] + length)
+            again[goes_on] = (context[row[goes_on]] == last) & np.isin(hashes, seen)
             if context[-1] != last:
                 last, seen = context[-1], seen[:0]
-            seen = np.union1d(seen, distinct[context[row[first]] == last])
+            seen = np.union1d(seen, hashes[context[row[goes_on]] == last])
             if again.any():
                 row, step = row[again], step[again]
                 start = ((place[row] >> _COUNT) & ((1 << _START) - 1)) + step
@@ -218,6 +219,16 @@ def _compare(length: int):
     return run
 
 
+def _suffix_order(data: np.ndarray, start: np.ndarray, context: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of ``data`` at ``start`` in order of context, first
+    ``length`` bytes and row, and which of them, from the second on, have the
+    context and bytes of the one before."""
+    suffixes = np.lib.stride_tricks.sliding_window_view(data, length)[start].view(f"S{length}").ravel()
+    order = np.lexsort((suffixes, context))
+    suffixes, context = suffixes[order], context[order]
+    return order, (suffixes[1:] == suffixes[:-1]) & (context[1:] == context[:-1])
+
+
 def _inside(data: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Which places between ``low`` and ``high`` lie inside a UTF-8 character."""
     inside = (at > low) & (at < high)

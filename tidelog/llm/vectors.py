@@ -20,6 +20,11 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     return rows.where(finite & F.exists("vector", lambda x: x != 0))
 
 
+def one_for_each_id(vectors: DataFrame) -> DataFrame:
+    """``(id, vector)`` with one row for each id, the smallest of its vectors."""
+    return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of vectors of one length as the rows of a matrix, in
     double precision."""

@@ -7,15 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidelog.functions import envelope
-from tidelog.operators import masking
+from tidelog.operators import masking, topic_profiles
 from tidelog.operators.commits import UnknownCommit
 from tidelog.operators.lines import payload_columns
 from tidelog.operators.row_code import HeaderFields
 from tidelog.plans import jobs
-from tidelog.schemas import RAW_WITH_COMMIT, TOPIC_RECORD
+from tidelog.schemas import QUARANTINE, RAW_WITH_COMMIT, TOPIC_RECORD
 from tidelog.session import list_files
 from tidelog.sources.topic import records_stream
-from tidelog.streaming import compaction, lake, lateness, rebuild, refine, state
+from tidelog.streaming import compaction, lake, lateness, rebuild, refine, sites, state
 from tidelog.streaming.compaction import merge_small_files
 from tidelog.streaming.ingest import ingest_records
 from tidelog.streaming.lake import RawStore, publish
@@ -291,3 +291,41 @@ def test_row_code_in_sql_lists_payload_values(spark, data_root):
     assert sorted((r.path, r.value) for r in got.collect()) == want
     header = jobs.row_code_in_sql(spark, f"{data_root}/odd", HeaderFields)
     assert sorted(map(str, header.collect())) == sorted(map(str, jobs.row_process(spark, f"{data_root}/odd").collect()))
+
+
+def test_each_line_of_two_sites_is_loaded_once(spark, scratch):
+    stores = {name: RawStore(f"{scratch}/{name}") for name in ("near", "far")}
+    merged = RawStore(f"{scratch}/merged").current(spark)
+    said = lambda *places, **keys: [json.dumps({"LOG": f"made up {p}", "SOURCE_HOST": "h", "FILE_PATH": "f", "POSITION": p} | keys) for p in places]
+
+    def load(*names):
+        for name in names:
+            sites.start_site_load(records_stream(spark, f"{scratch}/{name}-topic"), stores[name], available_now=True).await_termination()
+        sites.start_merged_load(spark, stores, merged, available_now=True).await_termination()
+        return sorted((r.position or "", r.log) for r in merged.rows(spark).collect())
+
+    unnamed = said(None)  # without a position it is no line, so both sites' records stay
+    topic(spark, f"{scratch}/near-topic", 0, said("1", "2", "2") + unnamed + ["{broken"])
+    first = load("near")  # the other site is down
+    assert first == [("", "made up None"), ("1", "made up 1"), ("2", "made up 2")]
+    topic(spark, f"{scratch}/far-topic", 0, said("2", "3") + unnamed)
+    both = load("near", "far")
+    assert both == sorted(first + [("", "made up None"), ("3", "made up 3")])
+    assert load("near", "far") == both
+    stores["near"].reset(spark)  # read from its start again, with one new line
+    topic(spark, f"{scratch}/near-topic", 5, said("4"))
+    assert load("near") == sorted(both + [("4", "made up 4")])
+    assert lake.loaded_rows(spark, stores["near"].current(spark).quarantine, QUARANTINE).count() == 1
+
+
+def test_two_site_load_has_the_lines_of_both_tables(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    got = jobs.two_site_load(spark, tables)
+    decoded = [envelope.decode(spark.read.parquet(f"{tables}/{name}*"), "value", keep=["kafka_offset"])
+               for name in ("gateway_messages", "mirror_messages")]
+    rows = decoded[0].unionByName(decoded[1])
+    rows = topic_profiles.good_records(rows).select(*envelope.raw_columns())
+    ident = ["source_host", "file_path", "position"]
+    unnamed = " or ".join(f"{c} is null" for c in ident)
+    assert got.count() == rows.where(f"not ({unnamed})").select(*ident).distinct().count() + rows.where(unnamed).count()
+    assert got.exceptAll(rows).count() == 0

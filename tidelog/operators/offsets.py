@@ -29,19 +29,23 @@ def consumer_lag(offsets: DataFrame, topic: DataFrame) -> DataFrame:
     ends = topic.groupBy("topic", "kafka_partition").agg(
         (F.max("kafka_offset") + 1).alias("end_offset")
     )
-    # Records behind each position: an equi-join by partition with a test of
-    # the offset. Spark picks the join from the positions' size at run time.
-    positions = latest.select("topic", "kafka_partition", "group_id", "committed_offset")
-    behind = (
-        topic.select("topic", "kafka_partition", "kafka_offset")
-        .join(positions, ["topic", "kafka_partition"])
-        .where(F.col("kafka_offset") >= F.col("committed_offset"))
-        .groupBy("group_id", "topic", "kafka_partition")
-        .agg(F.count(F.lit(1)).alias("records_behind"))
-    )
-    out = latest.join(ends, ["topic", "kafka_partition"], "left").join(
-        behind, ["group_id", "topic", "kafka_partition"], "left"
+    # Each record is counted once, by how many of its partition's positions it
+    # has reached. A position's records are those that reached it or a later one.
+    partition = ["topic", "kafka_partition"]
+    positions = latest.groupBy(*partition).agg(F.sort_array(F.collect_set("committed_offset")).alias("positions"))
+    reached = F.size(F.filter("positions", lambda p: p <= F.col("kafka_offset")))
+    counts = (
+        topic.select(*partition, "kafka_offset")
+        .join(positions, partition)
+        .groupBy(*partition, reached.alias("reached"))
+        .agg(F.count(F.lit(1)).alias("records"))
+        .groupBy(*partition)
+        .agg(F.collect_list(F.struct("reached", "records")).alias("counts"))
     )
+    out = latest.join(ends, partition, "left").join(positions, partition).join(counts, partition, "left")
+    nth = F.array_position("positions", F.col("committed_offset"))
+    out = out.withColumn("records_behind", F.aggregate(
+        F.filter("counts", lambda c: c["reached"] >= nth), F.lit(0).cast("bigint"), lambda n, c: n + c["records"]))
     return out.select(
         "group_id",
         "kafka_partition",

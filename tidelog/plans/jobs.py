@@ -42,7 +42,7 @@ from tidelog.schemas import LOAD_METRICS, QUARANTINE, RAW, RAW_NAMES, RAW_WITH_C
 from tidelog.session import cut_lineage, job_folder
 from tidelog.sources.tables import read_stream, read_table, table_path
 from tidelog.sources.topic import records_batch, records_stream
-from tidelog.streaming import ingest, loads, rebuild, refine, state
+from tidelog.streaming import ingest, loads, rebuild, refine, sites, state
 from tidelog.streaming.lake import RawStore, loaded_rows, merge_into
 from tidelog.streaming.runner import finish, start_file_sink
 
@@ -594,6 +594,20 @@ def lake_rebuild(spark: SparkSession, tables_dir: str, file_format: str = "parqu
     return refine.read_order_events(spark, events)
 
 
+def two_site_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic and its mirror at a second site in one raw table, each collected
+    line once, even if one of the two lost it."""
+    folder = job_folder(spark, "two_site_load")
+    stores = {name: RawStore(f"{folder}/{name}") for name in ("gateway_messages", "mirror_messages")}
+    copies = {name: read_stream(spark, table_path(tables_dir, name), _table(spark, tables_dir, name).schema,
+                                partitions=input_partitions(spark)) for name in stores}
+    for q in [sites.start_site_load(copies[name], store, available_now=True) for name, store in stores.items()]:
+        q.await_termination()
+    q = sites.start_merged_load(spark, stores, RawStore(f"{folder}/merged").current(spark), available_now=True)
+    q.await_termination()
+    return q.generation.rows(spark).select(*RAW_NAMES)
+
+
 def load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each micro-batch of a topic load read: records, bad ones, the newest
     broker time and the longest delay since collection."""

@@ -4,6 +4,7 @@ words, with nulls, empty texts, copies and clashing column names."""
 
 import os
 import random
+import struct
 
 import numpy as np
 import pytest
@@ -133,6 +134,24 @@ def test_pieces_match_the_library_and_decode(docs, rows, none):
     assert pieces.encode_texts(none, file).count() == 0
 
 
+def unigram_model(pieces_):
+    """A model file with made-up pieces and scores, written field by field."""
+    field = lambda number, data: bytes([number << 3 | 2, len(data)]) + data
+    entry = lambda name, score, kind: field(1, field(1, name.encode()) + b"\x15" + struct.pack("<f", score) + bytes([3 << 3, kind]))
+    return entry("<unk>", 0, 2) + b"".join(entry(n, s, 1) for n, s in pieces_.items()) + field(2, b"\x18\x01") + field(3, field(1, b"identity"))
+
+
+@pytest.mark.parametrize("digits", [0, 1, 9])  # rounded scores make ties
+def test_unigram_pieces_match_the_library(digits):
+    draw = random.Random(digits)
+    names = {"".join(draw.choices("abcde▁", k=draw.randint(1, 5))) for _ in range(300)} - {"d"} | set("abc▁")
+    model = unigram_model({n: round(-3 - len(n) * draw.uniform(0.5, 2), digits) for n in sorted(names)})
+    own, codec = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.PieceCodec(model)
+    for n in [*range(1, 60), 400, 5000, 20_000]:
+        text = "".join(draw.choices("abcde xä", weights=[9, 9, 9, 3, 9, 5, 1, 1], k=n))
+        assert codec.encode(text).tolist() == own.encode(text)
+
+
 def test_streaming_commits_equal_the_whole_path():
     with open(tokenizer("piece_bpe_32k.model"), "rb") as file:
         codec = pieces.PieceCodec(file.read())

@@ -4,22 +4,26 @@ The pass keeps, for every position of a window, the piece that ends there on
 the best path. For a BPE model that piece is unique: it is the one that merges
 would leave next to the piece before it, so following the back pointers gives
 exactly the merged result. For a unigram model it is the piece with the best
-total score. No piece is longer than the longest of the vocabulary, so only
+total score, kept in single precision as the library does, the longest on a tie. No piece is longer than the longest of the vocabulary, so only
 that many back pointers can still be followed. When they all lead to one
 boundary, everything before it is final: its ids are committed and the window
 moves on. Memory therefore doesn't grow with the text.
 
 Where the vocabulary has no piece that goes on over a space, or from a letter
-to a sign, all paths meet at every word's bounds; words are encoded alone then
-and remembered by the task.
+to a sign, all paths meet at every word's bounds; a BPE model encodes words alone
+then, and the task remembers them. It needs pieces for single bytes, since unknown
+letters in a row are one id. Rounded totals depend on all text before, so a unigram
+model always encodes whole texts.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 import re
 from array import array
 from collections.abc import Iterator
+from ctypes import c_float
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +45,12 @@ class PieceCodec:
         usable = [i for i in range(size) if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i))]
         self.ids = {self.names[i]: i for i in usable}
         self.score = [m.get_score(i) for i in range(size)]
-        self.worst = min(self.score) - 10  # of a letter that no piece has
+        self.worst = c_float(min(self.score) - 10).value  # of a letter that no piece has
         self.longest = max(map(len, self.ids), default=1)
         self.bytes = {int(self.names[i][3:5], 16): i for i in range(size) if m.is_byte(i)}
         self.raw = [bytes([int(n[3:5], 16)]) if m.is_byte(i) else b"" if m.is_control(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(self.names)]
         self.by_merges = b"\x18\x02" in self._trainer(model)
-        self.alone = not any(SPACE in n.lstrip(SPACE) for n in self.ids)
+        self.alone = self.by_merges and bool(self.bytes) and not any(SPACE in n.lstrip(SPACE) for n in self.ids)
         self.words = re.compile("{0}*(?:[{1}]+|[^{1}{0}]+)|{0}+".format(SPACE, re.escape(self._company()))).findall
         self.known: dict[str, bytes] = {}
         self.fits: dict[int, bool] = {}
@@ -134,8 +138,8 @@ class PieceCodec:
         """Ids of a normalized text, committed as soon as they are final."""
         find, fits, score, longest, merges = self.ids.get, self.fits.get, self.score, self.longest, self.by_merges
         # By position from base: the piece that ends there (-1: an unknown
-        # letter), its length, and for a unigram model the path's score.
-        base, last, step, total = 0, [-1], [0], [0.0]
+        # letter, -2: none), its length, and for a unigram model the path's score.
+        base, last, step, total = 0, [-2], [0], [0.0]
         for end in range(1, len(text) + 1):
             best, length, at = -1, 1, end - base
             if merges:
@@ -150,11 +154,16 @@ class PieceCodec:
                             best, length = piece, end - start
                             break
             else:
-                top = total[-1] + self.worst
-                for size in range(1, min(longest, at) + 1):
+                top = -math.inf
+                for size in range(min(longest, at), 0, -1):
                     piece = find(text[end - size : end])
-                    if piece is not None and total[at - size] + score[piece] > top:
-                        best, length, top = piece, size, total[at - size] + score[piece]
+                    if piece is not None:
+                        path = c_float(total[at - size] + score[piece]).value
+                        if path > top:
+                            best, length, top = piece, size, path
+                unknown = c_float(total[-1] + self.worst).value
+                if text[end - 1] not in self.ids and unknown > top:
+                    best, length, top = -1, 1, unknown
                 total.append(top)
             last.append(best)
             step.append(length)
@@ -179,7 +188,7 @@ class PieceCodec:
                 found.append(last[at])
             elif self.bytes:
                 found.extend(self.bytes[b] for b in reversed(text[base + at - 1].encode()))
-            elif at == 1 or last[at - 1] >= 0:  # unknown letters in a row are one id
+            elif last[at - 1] != -1:  # unknown letters in a row are one id
                 found.append(self.model.unk_id())
             at -= step[at]
         return found[::-1]

@@ -115,6 +115,13 @@ def test_fingerprint_tiles_lose_no_link(spark):
     assert set(label.values()) == {0}
 
 
+def test_fingerprint_keys_are_not_sent_through_the_driver(spark, scratch):
+    spark.range(1000).selectExpr("id", "xxhash64(id) AS bits").write.parquet(f"{scratch}/nodes")
+    # The file is small enough to broadcast; its rows times 31 keys may not be.
+    links = simhash.near_links(spark.read.parquet(f"{scratch}/nodes"), 4)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_token_counts_match_the_library(docs, rows, none):
     own = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     want = {i: (len((t or "").encode()), len(own.encode(t or "", add_special_tokens=False).ids)) for i, t, *_ in rows}

@@ -81,7 +81,8 @@ def near_links(nodes: DataFrame, distance: int, tile: int = TILE) -> DataFrame:
     buckets = keyed.groupBy("nth", "key").count().where("count > 1")
     parts = F.ceil(F.col("count") / tile).cast("int")
     mine = F.pmod(F.xxhash64("bits"), "parts").cast("int")
-    dealt = keyed.join(buckets, ["nth", "key"]).withColumn("parts", parts).withColumn("mine", mine)
+    # Spark takes the exploded keys for as small as the nodes and would send them all through the driver.
+    dealt = keyed.hint("merge").join(buckets, ["nth", "key"]).withColumn("parts", parts).withColumn("mine", mine)
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tiles = ["nth", "key", "low", "high"]
     dealt = dealt.select("id", "bits", "nth", "key", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))

@@ -141,6 +141,28 @@ def test_pieces_match_the_library_and_decode(docs, rows, none):
     assert pieces.encode_texts(none, file).count() == 0
 
 
+def test_words_with_equal_first_letters_share_work(monkeypatch):
+    class Counted(dict):
+        asked = 0
+
+        def get(self, key):
+            self.asked += 1
+            return super().get(key)
+
+    with open(tokenizer("piece_bpe_32k.model"), "rb") as file:
+        codec = pieces.PieceCodec(file.read())
+    monkeypatch.setattr(pieces, "REMEMBERED", 40)
+    words = [f"onth{a}{b}" for a in "aeinorst" for b in "aeinorst"]
+    codec.ids = Counted(codec.ids)
+    alone = [i for w in words for i in codec.stream(pieces.SPACE + w)]
+    each, codec.ids.asked = codec.ids.asked, 0
+    assert codec.encode(" ".join(words)).tolist() == alone == codec.model.encode(" ".join(words))
+    assert codec.ids.asked < each / 2
+    codec.ids.asked = 0
+    codec.encode(" ".join(words[:10]))  # no longer among the latest 40
+    assert not codec.ids.asked
+
+
 def unigram_model(pieces_):
     """A model file with made-up pieces and scores, written field by field."""
     field = lambda number, data: bytes([number << 3 | 2, len(data)]) + data

@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame
 from tidelog.llm.arrow import map_column, texts
 
 SPACE = "▁"  # stands for a space in pieces
-REMEMBERED = 100_000  # words that a task remembers at a time
+REMEMBERED = 100_000  # words that a task remembers at a time, and as many older ones
+HEAD = 5  # first letters of a word
 _NEVER = 1 << 60
 
 
@@ -53,6 +54,8 @@ class PieceCodec:
         self.alone = self.by_merges and bool(self.bytes) and not any(SPACE in n.lstrip(SPACE) for n in self.ids)
         self.words = re.compile("{0}*(?:[{1}]+|[^{1}{0}]+)|{0}+".format(SPACE, re.escape(self._company()))).findall
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # what was known before that
+        self.heads: dict[str, tuple] = {}  # the pass over the first letters of words
         self.fits: dict[int, bool] = {}
         if self.by_merges:
             self.left, self.right = {}, {}
@@ -136,37 +139,12 @@ class PieceCodec:
 
     def stream(self, text: str) -> Iterator[int]:
         """Ids of a normalized text, committed as soon as they are final."""
-        find, fits, score, longest, merges = self.ids.get, self.fits.get, self.score, self.longest, self.by_merges
+        longest, go_on = self.longest, self._by_merges if self.by_merges else self._by_scores
         # By position from base: the piece that ends there (-1: an unknown
         # letter, -2: none), its length, and for a unigram model the path's score.
         base, last, step, total = 0, [-2], [0], [0.0]
-        for end in range(1, len(text) + 1):
-            best, length, at = -1, 1, end - base
-            if merges:
-                start, first = end, max(base, end - longest)
-                while start > first:
-                    start -= 1
-                    piece = find(text[start:end])
-                    if piece is not None:
-                        before = last[start - base]
-                        fit = before < 0 or fits(before << 32 | piece)
-                        if fit or fit is None and self._fit(before, piece):
-                            best, length = piece, end - start
-                            break
-            else:
-                top = -math.inf
-                for size in range(min(longest, at), 0, -1):
-                    piece = find(text[end - size : end])
-                    if piece is not None:
-                        path = c_float(total[at - size] + score[piece]).value
-                        if path > top:
-                            best, length, top = piece, size, path
-                unknown = c_float(total[-1] + self.worst).value
-                if text[end - 1] not in self.ids and unknown > top:
-                    best, length, top = -1, 1, unknown
-                total.append(top)
-            last.append(best)
-            step.append(length)
+        while base + len(last) <= len(text):
+            go_on(text, base, min(len(text), base + max(8 * longest, len(last))), last, step, total)
             if len(last) > 8 * longest:
                 # Positions that a later piece can still start from, followed back until they meet.
                 alive = set(range(len(last) - longest, len(last)))
@@ -181,6 +159,40 @@ class PieceCodec:
                     last, step, total = last[meet:], step[meet:], total[meet:]
         yield from self._trace(text, base, last, step, len(last) - 1)
 
+    def _by_merges(self, text: str, base: int, until: int, last: list[int], step: list[int], total: list[float] | None = None) -> None:
+        """Go on with the pass to position ``until`` with a BPE model."""
+        find, fits, longest = self.ids.get, self.fits.get, self.longest
+        for end in range(base + len(last), until + 1):
+            for start in range(end - 1, max(base, end - longest) - 1, -1):
+                piece = find(text[start:end])
+                if piece is not None:
+                    before = last[start - base]
+                    if before < 0 or (fit := fits(before << 32 | piece)) or fit is None and self._fit(before, piece):
+                        last.append(piece)
+                        step.append(end - start)
+                        break
+            else:
+                last.append(-1)
+                step.append(1)
+
+    def _by_scores(self, text: str, base: int, until: int, last: list[int], step: list[int], total: list[float]) -> None:
+        """Go on with the pass to position ``until`` with a unigram model."""
+        find, score, longest = self.ids.get, self.score, self.longest
+        for end in range(base + len(last), until + 1):
+            best, length, at, top = -1, 1, end - base, -math.inf
+            for size in range(min(longest, at), 0, -1):
+                piece = find(text[end - size : end])
+                if piece is not None:
+                    path = c_float(total[at - size] + score[piece]).value
+                    if path > top:
+                        best, length, top = piece, size, path
+            unknown = c_float(total[-1] + self.worst).value
+            if text[end - 1] not in self.ids and unknown > top:
+                best, length, top = -1, 1, unknown
+            total.append(top)
+            last.append(best)
+            step.append(length)
+
     def _trace(self, text: str, base: int, last: list[int], step: list[int], at: int) -> list[int]:
         found: list[int] = []
         while at > 0:
@@ -194,13 +206,36 @@ class PieceCodec:
         return found[::-1]
 
     def _word(self, word: str) -> bytes:
-        if len(self.known) > REMEMBERED:
+        """The ids of a word that isn't among the latest. Words with the same
+        first letters share the pass over them."""
+        ids = self.older.get(word)
+        if ids is None:
+            if len(word) > 8 * self.longest:
+                ids = array("i", self.stream(word)).tobytes()
+            else:
+                last, step = map(list, self._head(word[:HEAD]))
+                self._by_merges(word, 0, len(word), last, step)
+                ids = array("i", self._trace(word, 0, last, step, len(word))).tobytes()
+        if len(self.known) >= REMEMBERED:
+            self.older = self.known.copy()
             self.known.clear()
-        ids = self.known[word] = array("i", self.stream(word)).tobytes()
+        self.known[word] = ids
         return ids
 
+    def _head(self, letters: str) -> tuple[tuple[int, ...], tuple[int, ...]]:
+        found = self.heads.get(letters)
+        if found is None:
+            last, step = [-2], [0]
+            self._by_merges(letters, 0, len(letters), last, step)
+            if len(self.heads) >= REMEMBERED:
+                self.heads.clear()
+            found = self.heads[letters] = tuple(last), tuple(step)
+        return found
+
     def forget(self) -> None:
         self.known.clear()
+        self.older.clear()
+        self.heads.clear()
         self.fits.clear()
 
     def encode(self, text: str) -> np.ndarray:

@@ -14,6 +14,7 @@ import sentencepiece
 
 import corpus_pipeline
 from tidelog.llm import language, mixing, near_vectors, neighbours, pieces, repeats, sharding, simhash, tokens, urls
+from tidelog.llm.arrow import returning_memory
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, row string"
 
@@ -141,6 +142,22 @@ def test_pieces_match_the_library_and_decode(docs, rows, none):
     assert pieces.encode_texts(none, file).count() == 0
 
 
+def test_tasks_return_free_memory():
+    def resident():
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    def run(batches):
+        blocks = [b"x" * 60_000 for _ in range(5000)]
+        held.append(blocks[-1])  # all others become free below it
+        yield from batches
+
+    held = []
+    before = resident()
+    assert list(returning_memory(run)(iter([1, 2]))) == [1, 2]
+    assert resident() < before + 100
+
+
 def test_words_with_equal_first_letters_share_work(monkeypatch):
     class Counted(dict):
         asked = 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,6 +13,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, after which free memory goes back to the system. Python workers
+    outlive their tasks and would keep what the largest batch took."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+            if trim:
+                trim(0)
+
+    return task
+
+
 def map_column(
     rows: DataFrame, column: str, prepare: Callable[[], Callable[[pa.Array], list]], result: str, keep: bool = True,
     finish: Callable[[], None] | None = None,
@@ -38,7 +55,7 @@ def map_column(
             finish()
 
     # ``value`` could also be the name of a result.
-    mapped = packed.mapInArrow(run, T.StructType([*[packed.schema[c] for c in front], *results])).toDF(*front, *[f"r{i}" for i in range(len(results))])
+    mapped = packed.mapInArrow(returning_memory(run), T.StructType([*[packed.schema[c] for c in front], *results])).toDF(*front, *[f"r{i}" for i in range(len(results))])
     kept = {c: F.col(f"row.c{i}") for i, c in enumerate(others)} | ({column: F.col("value")} if stays else {})
     by_name = {c.lower(): kept[c].alias(c) for c in kept}
     return mapped.select(*[by_name[c.lower()] for c in rows.columns if c.lower() in by_name],

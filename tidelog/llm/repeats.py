@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidelog.llm.arrow import pieces, raw_bytes
+from tidelog.llm.arrow import pieces, raw_bytes, returning_memory
 from tidelog.llm.phrases import GRAM, Spans, gram_hashes, phrases
 
 PORTION = 1 << 20  # bytes that a task parses at a time
@@ -299,11 +299,11 @@ def remove_repeats(documents: DataFrame, length: int = 100, id_column: str = "do
         tag = F.shiftright("place", _START + _COUNT).cast("int").alias("tag")
         return spans.groupBy("id", tag).agg(F.collect_list(F.struct("place", "context", "n")).alias("spans"))
 
-    parsed = docs.select("id", "tag", "text").mapInArrow(_parse(length), _PHRASES)
-    spans = parsed.repartition("context").sortWithinPartitions("context", "phrase", "id", "place").mapInArrow(_settle, _FOUND)
-    doubts = docs.join(by_document(spans), ["id", "tag"]).mapInArrow(_quote(length), _DOUBTS)
-    repeats = doubts.repartition("context").sortWithinPartitions("context", "id", "place", "n").mapInArrow(_compare(length), _FOUND)
+    parsed = docs.select("id", "tag", "text").mapInArrow(returning_memory(_parse(length)), _PHRASES)
+    spans = parsed.repartition("context").sortWithinPartitions("context", "phrase", "id", "place").mapInArrow(returning_memory(_settle), _FOUND)
+    doubts = docs.join(by_document(spans), ["id", "tag"]).mapInArrow(returning_memory(_quote(length)), _DOUBTS)
+    repeats = doubts.repartition("context").sortWithinPartitions("context", "id", "place", "n").mapInArrow(returning_memory(_compare(length)), _FOUND)
     result = "kept binary, removed array<struct<start: long, end: long>>"
     schema = T.StructType([docs.schema["row"], *T.StructType.fromDDL(result)])
-    cut = docs.join(by_document(repeats), ["id", "tag"], "left").mapInArrow(_cut(length, characters), schema)
+    cut = docs.join(by_document(repeats), ["id", "tag"], "left").mapInArrow(returning_memory(_cut(length, characters)), schema)
     return cut.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(others)], "kept", "removed")

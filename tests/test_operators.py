@@ -3,12 +3,15 @@ here, including a hot key that holds most rows and odd rows (NULLs,
 repeats)."""
 
 import datetime as dt
+import gc
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tidelog.operators import components, orders, sequence
 from tidelog.operators.ranking import top_k_per_group
+from tidelog.operators.row_process import header_field_rows
 
 
 def test_with_previous_matches_sorted_scan(spark):
@@ -161,3 +164,23 @@ def test_changed_and_missing_lines(spark):
         "0": "loaded", "1": "changed", "2": "missing", "3": "loaded"}
     row = reconciliation(states).first()
     assert row[2:] == (4, 3, 1, 1)
+
+
+def test_row_code_leaves_no_batch_to_the_garbage_collector():
+    def held():
+        return sum(type(o) in (pd.DataFrame, pd.Series) for o in gc.get_objects())
+
+    # Made-up lines; only the first of each batch has a header.
+    lines = ["[20240102 093000123] [ 10.0.0.1:99] [recv] [410] [ m1] {}", "no header", None]
+    gc.collect()
+    before = held()
+    gc.disable()
+    try:
+        out = [list(f.itertuples(index=False, name=None)) for f in header_field_rows()(
+            pd.DataFrame({"index": ["7", "8", None], "log": lines}) for _ in range(20))]
+        after = held()
+    finally:
+        gc.enable()
+    assert out == [[("7", "time", "20240102 093000123"), ("7", "peer", "10.0.0.1:99"), ("7", "log_type", "recv"),
+                    ("7", "function_no", "410"), ("7", "message_id", "m1")]] * 20
+    assert after <= before

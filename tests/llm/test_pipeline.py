@@ -9,6 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tidelog.llm import simhash
 
 EXTRA = ["score", "lang_pred", "bits", "kept", "removed", "row", "value", "size", "copies"]  # names that stages use inside
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in EXTRA)
@@ -53,6 +54,19 @@ def test_each_group_keeps_one_text(spark):
     assert sorted(map(tuple, got.collect())) == [(0, a), (1, b)]
 
 
+def test_fingerprint_keys_stay_off_the_driver(spark, docs, monkeypatch):
+    """A fingerprint has many keys, which together may not fit a broadcast."""
+    plans, label = [], simhash.component_labels
+
+    def seen(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return label(links)
+
+    monkeypatch.setattr(simhash, "component_labels", seen)
+    corpus_pipeline.one_of_similar(spark, docs, "")
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+
+
 def test_mix_repeats_rows_by_source(spark, docs):
     got = corpus_pipeline.target_weights(spark, docs, "")
     words = lambda rows: {r[0]: r[1] for r in rows.groupBy("source").agg(F.sum(F.size(F.split("text", " ")))).collect()}

@@ -2,11 +2,13 @@
 libraries and held-out labels, on small rows made up here: texts of random
 words, with nulls, empty texts, copies and clashing column names."""
 
+import itertools
 import os
 import random
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -274,6 +276,35 @@ def test_vector_links_match_brute_force(vectors, spark):
     assert near_vectors.near_duplicate_vectors(spark.createDataFrame([], table.schema)).count() == 0
 
 
+@pytest.mark.parametrize("parts", [2, 3, 4])
+def test_tiles_compare_each_pair_of_a_cell_once(parts):
+    draw = np.random.default_rng(parts)
+    part, home, seen = draw.integers(0, parts, 40), draw.random(40) < 0.6, np.zeros((40, 40), int)
+    for low, high in itertools.combinations(range(parts), 2):
+        rows = np.array(sorted(np.flatnonzero((part == low) | (part == high)), key=lambda i: (part[i], not home[i])))
+        for a, last_a, b, last_b in near_vectors._spans(low, high, parts, part[rows], home[rows]):
+            for i, j in itertools.product(range(a, last_a), range(b, last_b)):
+                seen[rows[i], rows[j]] += i < j
+    assert (seen + seen.T == ((home[:, None] | home) & ~np.eye(40, dtype=bool))).all()
+
+
+def test_long_vectors_are_copied_into_two_subspaces():
+    join = near_vectors._Join({}, 0.95)
+    assert len(join.leads(pa.array([[1.0] * 768]))[0][0]) == 2
+
+
+def test_links_of_a_large_group_of_near_vectors():
+    draw = np.random.default_rng(3)
+    x = np.concatenate([1 + 0.01 * draw.standard_normal((1500, 24)), -1 + 0.01 * draw.standard_normal((2, 24))])
+    rows = pa.RecordBatch.from_pydict({
+        "id": np.arange(1502)[::-1], "n": np.ones(1502, int), "vector": x.tolist(), "nth": np.full(1502, 24 * near_vectors._SIZE),
+        "cell": np.zeros(1502, int), "low": np.zeros(1502, int), "high": np.ones(1502, int), "parts": np.full(1502, 2),
+        "part": np.arange(1502) // 751, "home": np.ones(1502, bool)})
+    (found,) = near_vectors._Join({}, 0.95).compare(iter([rows]))
+    got = {i: (label, links) for i, label, links in zip(*found.to_pydict().values())}
+    assert got == {i: (2, 1499) for i in range(2, 1502)} | {0: (0, 1), 1: (0, 1)}
+
+
 def test_vectors_of_every_size_take_part(spark):
     draw = np.random.default_rng(9)
     made = {i: draw.standard_normal(40 if i % 3 else 20) for i in range(90)}

@@ -107,6 +107,13 @@ def test_header_parse_and_bom(spark):
     assert all(r.time_text is None and r.message_id is None for r in out[1:])
 
 
+def test_payload_lies_between_the_outer_braces(spark):
+    rests = {"": None, "{": None, "}": None, "}{": None, "F{}": "{}", "é{ü}}😀": "{ü}}", "}{a{b}c}\r\n": "{a{b}c}", None: None}
+    lines = [(None if rest is None else "[{x}]" + rest, "[{x}]", text) for rest, text in rests.items()] + [("{}", None, None)]
+    df = spark.createDataFrame(lines, "log string, header string, text string")
+    assert [r.got for r in df.select(loglines.payload_text(F.col("log"), F.col("header")).alias("got")).collect()] == [x[2] for x in lines]
+
+
 def test_order_event_with_cut_off_payload(spark):
     head = "[20240304 090007179] [ 192.0.2.8] [recv] [10470101] [m1]  FR"
     df = raw(spark, [head + '{"625":"00","8920":"70000001"', head + '{"625":"00","8920":"70000001"}\r\r\n'])

@@ -31,6 +31,11 @@ def test_refine_plan_has_no_shuffle_and_prunes_columns(spark, data_root):
     assert "ReadSchema: struct<index:string,log:string>" in times
 
 
+def test_payload_is_cut_out_of_a_line_once(spark, data_root):
+    raw = spark.read.parquet(table_path(f"{data_root}/sf0.001", "ods_lines"))
+    assert plan(oe.order_events(raw)).count("substr(log#") == 1
+
+
 def test_partitioned_events_prune_on_topic(spark, data_root):
     events = jobs.partitioned_append(spark, f"{data_root}/sf0.001")
     one = events.where(F.col("topic") == "ordgw")

Cut the payload out of a log line once

Symptom: lake_rebuild works out the same pieces of every message and log line again and again, at 42.9 CPU seconds for 163,309 records.
Evidence: The payload's text stood in the plan as ten cuts and three reversals of the line, which Spark doesn't share inside the JSON step. Every good record also went through three patterns over its whole text. Rows are not read twice: topic, raw table and order events are scanned once each.
Fix: Cut the rest of the line once and find both braces in it. Accept good records by their parse and last character; only bad ones reach the patterns.
Effect: at 1 GB of input CPU 589 -> 482 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2521 -> 1684 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.80 -> 21.80 GB, longest task 49 -> 29 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 611 -> 457 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -70,11 +70,7 @@ def parse_envelope(value: Column) -> Column:
 
 def is_json_object(value: Column, parsed: Column) -> Column:
     """True when the text parses as one JSON object and nothing follows it."""
-    return (
-        ~is_blank(value)
-        & parsed.isNotNull()
-        & value.rlike(r"\}\s*$")
-    )
+    return parsed.isNotNull() & F.endswith(F.rtrim(value, F.lit(WHITE_SPACE)), F.lit("}"))
 
 
 def envelope_columns(value: Column) -> tuple[list[Column], Column, Column]:
@@ -132,12 +128,12 @@ def quarantine_reason(value: Column, parsed: Column | None = None) -> Column:
     """Why a record cannot be decoded: null, empty, not_json or not_object;
     NULL for decodable records. ``parsed`` is the envelope, if already parsed."""
     parsed = parse_envelope(value) if parsed is None else parsed
-    # Only bad records reach the second parse: CASE evaluates lazily.
+    # Only bad records reach the patterns and the second parse: CASE evaluates lazily.
     as_variant = F.try_parse_json(value)
     return (
-        F.when(value.isNull(), F.lit("null"))
+        F.when(is_json_object(value, parsed), F.lit(None).cast("string"))
+        .when(value.isNull(), F.lit("null"))
         .when(is_blank(value), F.lit("empty"))
-        .when(is_json_object(value, parsed), F.lit(None).cast("string"))
         .when(as_variant.isNull(), F.lit("not_json"))
         # An object followed by more text is not JSON either.
         .when(F.schema_of_variant(as_variant).startswith("OBJECT"), F.lit("not_json"))

@@ -98,12 +98,13 @@ def _pattern_regex(pattern: str) -> str:
 
 def payload_text(log: Column, header: Column) -> Column:
     """The text from the first '{' after the header to the last '}'."""
-    rest = F.substr(log, F.length(header) + 1)
-    first = F.instr(rest, "{")
-    last_from_end = F.instr(F.reverse(rest), "}")
-    last = F.length(rest) - last_from_end + 1
-    ok = header.isNotNull() & (first > 0) & (last_from_end > 0) & (last > first)
-    return F.when(ok, F.substring(rest, first, last - first + 1))
+
+    def between(rest: Column) -> Column:
+        first, last = F.instr(rest, "{"), F.length(rest) - F.length(F.substring_index(rest, "}", -1))
+        return F.when((first > 0) & (last > first), F.substring(rest, first, last - first + 1))
+
+    # Its parts ask for the rest of the line several times; a lambda cuts it out once.
+    return F.get(F.transform(F.array(F.substr(log, F.length(header) + 1)), between), 0)
 
 
 def payload_fields(payload: Column) -> Column:

@@ -276,6 +276,17 @@ def test_vector_links_match_brute_force(vectors, spark):
     assert near_vectors.near_duplicate_vectors(spark.createDataFrame([], table.schema)).count() == 0
 
 
+def test_ascii_texts_are_cut_and_counted_as_others():
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    library = Tokenizer.from_str(definition)
+    counter = tokens.TokenCounter(definition, tokens.whole_tokens(library))
+    pairs = ["".join(pair) for pair in itertools.product(map(chr, range(128)), repeat=2)]
+    assert [counter.ascii_words(p) for p in pairs] == [counter.any_words(p) for p in pairs]
+    odd = ["", " ", "we'll  see\x1c 12ab", "qzxv qzxv  qzxvé", "\r\n\t x", "½ 中文 <|endoftext|>zzqj", *pairs[::50]]
+    assert counter.count(odd) == [len(library.encode(text, add_special_tokens=False).ids) for text in odd]
+
+
 @pytest.mark.parametrize("parts", [2, 3, 4])
 def test_tiles_compare_each_pair_of_a_cell_once(parts):
     draw = np.random.default_rng(parts)

Cut ASCII texts and merge unknown words at less cost

Symptom: document_tokens takes 644 CPU seconds a GB, nearly all of it in Python.
Evidence: On 6,000 texts about a third of the time went into the pattern that cuts words, a third into encoding unknown words one by one, and a tenth into looking for them among all words.
Fix: Cut ASCII texts with the standard library's pattern, encode the unknown words of a portion as one list, and find them by a set difference.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 582 -> 492 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 46 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5396 -> 4138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 127 -> 93 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 284 -> 199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from tidelog.llm.arrow import map_column, portions, raw_bytes, texts
 # How byte-level BPE cuts a text: contractions, then runs of letters, digits
 # and other signs with the space before them, then white space.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same cuts for ASCII texts, which the standard library's patterns find faster.
+ASCII_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 REMEMBERED = 300_000  # pre-tokens that a task remembers at a time
 
 
@@ -45,7 +48,18 @@ class TokenCounter:
         self.known = dict(self.whole)
         added = sorted((t["content"] for t in json.loads(definition)["added_tokens"]), key=len, reverse=True)
         self.added = regex.compile("|".join(map(regex.escape, added)) or r"(?!)")
-        self.words = regex.compile(PRE_TOKEN).findall
+        self.any_words = regex.compile(PRE_TOKEN).findall
+        self.ascii_words = re.compile(ASCII_PRE_TOKEN, re.ASCII).findall
+
+    def words(self, text: str) -> list[str]:
+        """The text's pre-tokens."""
+        return self.ascii_words(text) if text.isascii() else self.any_words(text)
+
+    def merged(self, words: list[str]) -> list[int]:
+        """The number of tokens of each pre-token. They are encoded as one list,
+        whose tokens name their pre-token."""
+        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.bincount(encoded.word_ids, minlength=len(words)).tolist()
 
     def count(self, run: list[str]) -> list[int]:
         cut = []
@@ -53,13 +67,13 @@ class TokenCounter:
             parts = self.added.split(text)
             words = self.words(parts[0]) if len(parts) == 1 else [w for part in parts for w in self.words(part)]
             cut.append((words, len(parts) - 1))
-        new = list({w for words, _ in cut for w in words if w not in self.known})
+        distinct = set().union(*(words for words, _ in cut))
+        new = list(distinct.difference(self.known))
         if len(self.known) + len(new) > REMEMBERED + len(self.whole):
             self.known = dict(self.whole)
-            new = list({w for words, _ in cut for w in words if w not in self.known})
+            new = list(distinct.difference(self.known))
         if new:
-            encoded = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.known.update(zip(new, (len(e.ids) for e in encoded)))
+            self.known.update(zip(new, self.merged(new)))
         return [sum(map(self.known.__getitem__, words)) + special for words, special in cut]
 
 
